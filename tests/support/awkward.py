@@ -173,9 +173,11 @@ def _metric_samples(random: Random) -> Iterator[tuple]:
         for seconds, is_up, readings in _target_story(random, 170):
             extra = [("up", {}, float(is_up)), ("up", {"probe": "x"}, 0.0), ("", {}, 1.0), ("a/b=%", {}, -1.0)]
             for metric, labels, value in extra + (readings if is_up else []):
-                for _ in range(random.choice((1,) * 30 + (2, 3))):
-                    value = random.choice((value,) * 400 + (value + 2, -1.0, *SPECIAL_NUMBERS))
-                    yield metric, job, instance, _shuffled_labels(random, labels), *_times(random, seconds), value
+                for resend in range(random.choice((1,) * 60 + (2, 3))):
+                    odds = 3 if resend else 400
+                    sent = random.choice((value,) * odds + (value + 2, -1.0, *SPECIAL_NUMBERS))
+                    series = metric, job, instance, _shuffled_labels(random, labels)
+                    yield *series, *_times(random, seconds), sent
 
 
 ODD_LINES = (

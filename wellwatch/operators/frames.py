@@ -17,10 +17,14 @@ def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Colum
 
     This is an aggregate rather than a window, so a key's rows are reduced before the shuffle.
     """
-    payload = [name for name in rows.columns if name not in keys]
-    winner = F.max(F.struct(F.struct(*order).alias("_rank"), *payload))
-    winners = rows.groupBy(*keys).agg(winner.alias("_winner"))
-    return winners.select(*keys, "_winner.*").select(*rows.columns)
+    winners = rows.groupBy(*keys).agg(F.max(standing(rows, keys, order)).alias("_winner"))
+    return winners.selectExpr(*[name if name in keys else f"_winner.{name}" for name in rows.columns])
+
+
+def standing(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> Column:
+    """A struct that sorts by `order` and holds every column except the keys."""
+    included = {*keys, *(name for name in order if isinstance(name, str))}
+    return F.struct(*order, *[name for name in rows.columns if name not in included])
 
 
 def shuffle_partitions(rows: DataFrame) -> int:

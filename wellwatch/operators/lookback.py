@@ -3,66 +3,71 @@
 A window over a whole series would send a hot series, and all of its history, to one task. Series are
 cut into slices of time instead. Rows near the end of a slice are copied into the next, so that every
 slice can answer its own ticks alone and one shuffle is enough.
+
+The bookkeeping is integer arithmetic on microseconds, and is written as SQL expressions.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wellwatch.functions.clock import MICROSECOND, ceil_time, floor_time, shifted
-from wellwatch.operators.grid import Grid, explode_times
+from wellwatch.functions.clock import micros
+from wellwatch.operators.grid import Grid
+from wellwatch.operators.slices import Slices
 
 # A slice is this many times as long as the look back, so one row in twelve is copied.
 REACHES_PER_SLICE = 12
 
 
-@dataclass(frozen=True)
 class Lookback:
     """The closed range `[tick - reach, tick]` of each key at each tick of a grid.
 
-    Rows must be unique in `keys` and `ts`. Call `split` first and pass its result to the rest.
+    Call `split` first and pass its result to one of the other methods.
     """
 
-    keys: Sequence[str]
-    grid: Grid
-    reach: timedelta
+    def __init__(self, keys: Sequence[str], grid: Grid, reach: timedelta) -> None:
+        self.slices = Slices(keys)
+        self._visible = grid.extended_back(reach)
+        self._reach, self._step = micros(reach), micros(grid.step)
+        self._width = max(self._reach, self._step) * REACHES_PER_SLICE
 
-    def split(self, rows: DataFrame) -> DataFrame:
-        """Put each row into every slice with a tick that can see it."""
-        visible = rows.filter(self.grid.extended_back(self.reach).contains(F.col("ts")))
-        first = floor_time(self.grid.clip_start(F.col("ts")), self._width)
-        last = self.grid.clip_end(shifted("ts", self.reach))
-        sliced = explode_times(visible, first, last, self._width, "_slice")
-        return sliced.withColumn("_hash", F.xxhash64(*self.keys, "_slice"))
+        # The times between which ticks see a row: at all, within its slice, and as the latest one.
+        self._from = "_at" if grid.start is None else f"greatest(_at, {micros(grid.start)})"
+        self._until = f"least(_at + {self._reach}, {micros(grid.end)})"
+        self._slice_from = f"greatest({self._from}, _slice)"
+        self._slice_until = f"least({self._until}, _slice + {self._width - 1})"
+        self._latest_until = f"least({self._slice_until}, _next - 1)"
 
-    @property
-    def within_slice(self) -> WindowSpec:
-        """An unordered window over one key's rows in one slice."""
-        return Window.partitionBy(*self._slice_key)
+    def split(self, rows: DataFrame, ties: Sequence[str] = ()) -> DataFrame:
+        """Put each row into every slice with a tick that can see it.
 
-    @property
-    def in_order(self) -> WindowSpec:
-        """A window over one key's rows in one slice, ordered by time."""
-        return self.within_slice.orderBy("ts")
+        Rows must be unique in their keys and `ts`, unless `ties` says which of them comes first.
+        """
+        slice_starts = _multiples(self._width, f"{self._from} - {self._width - 1}", self._until)
+        copies = (
+            rows.filter(self._visible.contains(F.col("ts")))
+            .selectExpr("*", "unix_micros(ts) AS _at")
+            .selectExpr("*", f"explode({slice_starts}) AS _slice")
+        )
+        return self.slices.prepare(copies, ties)
 
     def reigns(self, sliced: DataFrame) -> DataFrame:
         """Add `first_tick` and `last_tick`, between which a row is the latest one in range.
 
         Rows that are the latest at no tick are left out.
         """
+        last = f"{self._latest_until} - pmod({self._latest_until}, {self._step})"
         return (
-            sliced.withColumn("_next", F.lead("ts").over(self.in_order))
-            .withColumns(
-                {
-                    "first_tick": ceil_time(self._seen_from(), self.grid.step),
-                    "last_tick": floor_time(self._latest_until(), self.grid.step),
-                }
+            self._with_next(sliced)
+            .selectExpr(
+                "*",
+                f"timestamp_micros({_round_up(self._slice_from, self._step)}) AS first_tick",
+                f"timestamp_micros({last}) AS last_tick",
             )
-            .filter(F.col("first_tick") <= F.col("last_tick"))
-            .drop("_hash", "_slice", "_next")
+            .filter("first_tick <= last_tick")
+            .drop("_at", "_slice", "_hash", "_next")
         )
 
     def range_ends(self, sliced: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -71,66 +76,55 @@ class Lookback:
         The results are named `first_<column>` and `last_<column>`. A row is repeated only for the
         ticks at which it is one of the two ends, so the work does not grow with the reach.
         """
-        numbered = sliced.withColumns(
-            {
-                "_previous": F.lag("ts").over(self.in_order),
-                "_next": F.lead("ts").over(self.in_order),
-                "_number": F.row_number().over(self.in_order),
-            }
-        )
-        roles = numbered.withColumn("_is_last", F.explode(F.lit([False, True])))
-        is_last = F.col("_is_last")
-        previous_gone = F.when(~is_last, shifted("_previous", self.reach + MICROSECOND))
-        stretches = roles.withColumns(
-            {
-                "_from": F.greatest(self._seen_from(), previous_gone),
-                "_until": F.when(is_last, self._latest_until()).otherwise(self._seen_until()),
-            }
-        )
-        ends = explode_times(stretches, ceil_time("_from", self.grid.step), "_until", self.grid.step)
+        previous_gone = f"greatest({self._slice_from}, _previous + {self._reach + 1})"
+        as_first = _multiples(self._step, previous_gone, self._slice_until)
+        as_last = _multiples(self._step, self._slice_from, self._latest_until)
+        ends = [
+            f"max(IF({role}, {name}, NULL)) AS {end}_{name}"
+            for end, role in (("first", "NOT _is_last"), ("last", "_is_last"))
+            for name in columns
+        ]
         return (
-            ends.groupBy(*self._slice_key, "tick")
-            .agg(
-                (F.max("_number") - F.min("_number") + 1).alias("n_samples"),
-                *[F.max(F.when(~is_last, F.col(name))).alias(f"first_{name}") for name in columns],
-                *[F.max(F.when(is_last, F.col(name))).alias(f"last_{name}") for name in columns],
+            self._with_next(
+                sliced,
+                f"lag(_at) {self.slices.over()} AS _previous",
+                f"row_number() {self.slices.over()} AS _number",
             )
+            .selectExpr("*", "explode(array(false, true)) AS _is_last")
+            .selectExpr("*", f"explode(IF(_is_last, {as_last}, {as_first})) AS _tick")
+            .groupBy(*self.slices.partition, F.timestamp_micros("_tick").alias("tick"))
+            .agg(F.expr("max(_number) - min(_number) + 1 AS n_samples"), *map(F.expr, ends))
             .drop("_hash", "_slice")
         )
 
-    def aggregate(self, sliced: DataFrame, **aggregates: Column) -> DataFrame:
-        """For each key and tick with rows in range: the named aggregates of their `value`.
+    def aggregate(self, sliced: DataFrame, **aggregates: str) -> DataFrame:
+        """For each key and tick with rows in range: the named SQL aggregates of their `value`.
 
         The rows' times must be ticks.
         """
-        followed = sliced.withColumn("_next", F.lead("ts").over(self.in_order))
-        filled = explode_times(followed, "ts", self._latest_until(), self.grid.step).withColumn(
-            "value", F.when(F.col("tick") == F.col("ts"), F.col("value"))
+        filled = (
+            self._with_next(sliced)
+            .selectExpr("*", f"explode({_multiples(self._step, '_at', self._latest_until)}) AS _tick")
+            .withColumn("value", F.expr("IF(_tick = _at, value, NULL)"))
         )
         # Ticks are consecutive until a whole reach has passed without a row, so counting rows back
         # can overshoot only into ticks without a value.
-        in_range = self.within_slice.orderBy("tick").rowsBetween(-(self.reach // self.grid.step), 0)
+        in_range = self.slices.over(f"_tick ROWS {self._reach // self._step} PRECEDING")
         return (
-            filled.withColumns({name: column.over(in_range) for name, column in aggregates.items()})
-            .filter(F.col("tick") >= self.grid.clip_start(F.col("_slice")))
-            .select(*self.keys, "tick", *aggregates)
+            filled.withColumns({name: F.expr(f"{sql} {in_range}") for name, sql in aggregates.items()})
+            .filter(f"_tick >= {self._slice_from}")
+            .selectExpr(*self.slices.keys, "timestamp_micros(_tick) AS tick", *aggregates)
         )
 
-    @property
-    def _width(self) -> timedelta:
-        return max(self.reach, self.grid.step) * REACHES_PER_SLICE
+    def _with_next(self, sliced: DataFrame, *more: str) -> DataFrame:
+        return sliced.selectExpr("*", f"lead(_at) {self.slices.over()} AS _next", *more)
 
-    @property
-    def _slice_key(self) -> list[str]:
-        # The leading hash lets sorts compare one number instead of long, nearly equal texts.
-        return ["_hash", *self.keys, "_slice"]
 
-    def _seen_from(self) -> Column:
-        return self.grid.clip_start(F.greatest("ts", "_slice"))
+def _round_up(value: str, step: int) -> str:
+    return f"({value}) + pmod(-({value}), {step})"
 
-    def _seen_until(self) -> Column:
-        slice_end = shifted("_slice", self._width - MICROSECOND)
-        return self.grid.clip_end(F.least(shifted("ts", self.reach), slice_end))
 
-    def _latest_until(self) -> Column:
-        return F.least(self._seen_until(), shifted("_next", -MICROSECOND))
+def _multiples(step: int, low: str, high: str) -> str:
+    """The multiples of `step` from `low` through `high` as an array; null if there are none."""
+    first = _round_up(low, step)
+    return f"IF({first} <= {high}, sequence({first}, {high}, {step}L), NULL)"

@@ -1,21 +1,22 @@
 """From samples to vectors.
 
-Samples have the columns `metric, job, instance, label_text, ts, value`, with one row per series and
-`ts`; a null value marks the end of a series. A vector has `tick` in place of `ts` and holds the value
-of every series at every tick of a grid.
+Samples have the columns `metric, job, instance, label_text, ts, value`; a null value marks the end
+of a series. If they also have `received_at` they may hold resends, which are settled on the way.
+A vector has `tick` in place of `ts` and holds the value of every series at every tick of a grid.
 """
 
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wellwatch.functions.clock import MINUTE, micros, micros_between
+from wellwatch.functions.clock import HOUR, MINUTE, floor_time, micros
 from wellwatch.functions.labels import label, whole_text
 from wellwatch.functions.numbers import is_finite
 from wellwatch.operators.grid import Grid, explode_times
 from wellwatch.operators.lookback import Lookback
+from wellwatch.operators.slices import Slices
 
 TARGET = ("job", "instance")
 SERIES = ("metric", *TARGET, "label_text")
@@ -45,76 +46,90 @@ def exclude_label(samples: DataFrame, name: str, pattern: str) -> DataFrame:
 def instant_values(samples: DataFrame, grid: Grid, lookback: timedelta = LOOKBACK) -> DataFrame:
     """Each series' latest sample within `lookback` of each tick, unless that is an end marker."""
     ranges = Lookback(SERIES, grid, lookback)
-    reigns = ranges.reigns(ranges.split(samples.select(*SERIES, "ts", "value")))
-    live = reigns.filter(F.col("value").isNotNull())
-    return explode_times(live, "first_tick", "last_tick", grid.step).select(
-        *SERIES, "tick", F.col("ts").alias("sample_ts"), "value"
-    )
+    reigns = ranges.reigns(ranges.split(samples, _resend_order(samples))).filter("value IS NOT NULL")
+    ticks = explode_times(reigns, "first_tick", "last_tick", grid.step)
+    return ticks.selectExpr(*SERIES, "tick", "ts AS sample_ts", "value")
 
 
 def rate(samples: DataFrame, grid: Grid, window: timedelta = RATE_WINDOW) -> DataFrame:
     """Each counter's growth per second over the `window` that ends at each tick.
 
-    A fall is a restart from zero, and the value before it is added back. Only finite samples count,
+    A fall is a restart from zero, and the value lost in it is added back. Only finite samples count,
     and a tick needs two of them. Take rates before any sum, because a sum hides restarts.
     """
     ranges = Lookback(SERIES, grid, window)
-    sliced = ranges.split(samples.filter(is_finite("value")).select(*SERIES, "ts", "value"))
-    before = F.lag("value").over(ranges.in_order)
-    so_far = ranges.in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    with_losses = sliced.withColumn("lost", F.when(F.col("value") < before, before).otherwise(0.0))
-    with_losses = with_losses.withColumn("lost", F.sum("lost").over(so_far))
-
-    first, last = F.col("first_value"), F.col("last_value")
-    first_lost, last_lost = F.col("first_lost"), F.col("last_lost")
-    across_restarts = (last + last_lost) - (first + first_lost)
-    increase = F.when(first_lost == last_lost, last - first).otherwise(across_restarts)
-    ends = with_rate_edges(ranges.range_ends(with_losses, ["ts", "value", "lost"]), window)
-    return ends.select(*SERIES, "tick", extrapolated_rate(first, increase, window).alias("value"))
-
-
-def with_rate_edges(range_ends: DataFrame, window: timedelta) -> DataFrame:
-    """Keep the ranges with two samples and add the microseconds that `extrapolated_rate` needs.
-
-    `span` lies between the first and the last sample; `head` and `tail` lead to the window's edges.
-    An edge that is 1.1 sample distances away, or more, means that the series began or ended inside
-    the window, and only half a distance is assumed for it.
+    in_order, so_far = ranges.slices.over(), ranges.slices.over("ts ROWS UNBOUNDED PRECEDING")
+    with_losses = (
+        ranges.split(samples, _resend_order(samples))
+        .filter(is_finite("value"))
+        .selectExpr("*", f"lag(value) {in_order} AS previous")
+        .selectExpr("*", f"sum(IF(value < previous, previous, 0)) {so_far} AS lost")
+    )
+    # Without a restart in range, earlier losses are left out so that they cost no precision.
+    increases = ranges.range_ends(with_losses, ["ts", "value", "lost"]).selectExpr(
+        "*",
+        """IF(first_lost = last_lost,
+              last_value - first_value,
+              (last_value + last_lost) - (first_value + first_lost)) AS increase""",
+    )
+    return extrapolate(increases, window).selectExpr(*SERIES, "tick", "value")
+
+
+def extrapolate(increases: DataFrame, window: timedelta) -> DataFrame:
+    """Add `value`: the `increase` between two range ends, stretched to the window, per second.
+
+    An edge of the window that is 1.1 sample distances away, or more, means that the series began or
+    ended inside it, and only half a distance is assumed. Nor is a count stretched back below zero.
     """
-    span = micros_between("first_ts", "last_ts")
-    gaps = F.col("n_samples") - 1
-
-    def toward_edge(distance: Column) -> Column:
-        return F.when(distance * gaps * 10 >= span * 11, span / gaps / 2).otherwise(distance)
-
-    return range_ends.filter(gaps > 0).withColumns(
-        {
-            "span": span,
-            "head": toward_edge(micros(window) - micros_between("first_ts", "tick")),
-            "tail": toward_edge(micros_between("last_ts", "tick")),
-        }
+
+    def toward_edge(distance: str) -> str:
+        return f"IF(({distance}) * gaps * 10 >= span * 11, span / gaps / 2, {distance})"
+
+    return (
+        increases.filter("n_samples > 1")
+        .selectExpr("*", "n_samples - 1 AS gaps", "unix_micros(last_ts) - unix_micros(first_ts) AS span")
+        .selectExpr(
+            "*",
+            toward_edge(f"unix_micros(first_ts) - unix_micros(tick) + {micros(window)}") + " AS head",
+            toward_edge("unix_micros(tick) - unix_micros(last_ts)") + " AS tail",
+            "IF(increase > 0 AND first_value >= 0, span * (first_value / increase), NULL) AS since_zero",
+        )
+        .selectExpr("*", "(span + least(head, since_zero) + tail) / span AS stretch")
+        .selectExpr("*", f"increase * stretch / {window.total_seconds()}D AS value")
     )
 
 
-def extrapolated_rate(first_value: Column, increase: Column, window: timedelta) -> Column:
-    """An increase stretched to the window's edges, per second, but never back below a count of 0."""
-    span = F.col("span").cast("double")
-    since_zero = F.when((increase > 0) & (first_value >= 0), span * first_value / increase)
-    covered = span + F.least("head", since_zero) + F.col("tail")
-    return increase * (covered / span) / window.total_seconds()
+def hourly_steps(samples: DataFrame) -> DataFrame:
+    """The finite samples, with the `previous` value and `previous_ts` within their series and hour.
+
+    `is_last` marks each hour's last sample. The result is partitioned as `Slices(SERIES)`.
+    """
+    slices = Slices(SERIES)
+    hours = slices.prepare(samples.withColumn("_slice", floor_time("ts", HOUR)), _resend_order(samples))
+    return hours.filter(is_finite("value")).selectExpr(
+        "*",
+        f"lag(value) {slices.over()} AS previous",
+        f"lag(ts) {slices.over()} AS previous_ts",
+        f"lead(ts) {slices.over()} IS NULL AS is_last",
+    )
 
 
 def over_time(
-    vector: DataFrame, keys: Sequence[str], grid: Grid, window: timedelta, **aggregates: Column
+    vector: DataFrame, keys: Sequence[str], grid: Grid, window: timedelta, **aggregates: str
 ) -> DataFrame:
-    """Named aggregates of a vector's `value` over the closed `window` that ends at each tick.
+    """Named SQL aggregates of a vector's `value` over the closed `window` that ends at each tick.
 
     A tick needs no value of its own, so rows go on through gaps and after a series has ended.
     """
     ranges = Lookback(keys, grid, window)
-    points = vector.select(*keys, F.col("tick").alias("ts"), "value")
-    return ranges.aggregate(ranges.split(points), **aggregates)
+    return ranges.aggregate(ranges.split(vector.selectExpr(*keys, "tick AS ts", "value")), **aggregates)
 
 
 def max_over_time(vector: DataFrame, keys: Sequence[str], grid: Grid, window: timedelta) -> DataFrame:
     """The greatest value of a vector over the closed `window` that ends at each tick."""
-    return over_time(vector, keys, grid, window, value=F.max("value"))
+    return over_time(vector, keys, grid, window, value="max(value)")
+
+
+def _resend_order(samples: DataFrame) -> list[str]:
+    """Of rows for one sample, the one that landed first wins; on a tie, the greatest value."""
+    return ["received_at", "value DESC NULLS LAST"] if "received_at" in samples.columns else []

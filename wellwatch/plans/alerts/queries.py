@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wellwatch.plans.alerts import causes, rules, tuning
 from wellwatch.plans.alerts.evaluation import evaluate_rules
 from wellwatch.plans.samples import availability
-from wellwatch.plans.samples.queries import read_history
+from wellwatch.plans.samples.queries import read_grid, read_history, read_samples
 
 
 def alert_api_down(spark: SparkSession, source: str) -> DataFrame:
@@ -30,7 +30,8 @@ def alert_api_recovered(spark: SparkSession, source: str) -> DataFrame:
 
 def outage_episodes(spark: SparkSession, source: str) -> DataFrame:
     """Every outage of every target, with its recovery and whether the down alert caught it."""
-    return availability.outage_episodes(*read_history(spark, source), rules.API_DOWN.hold)
+    stored, grid = read_samples(spark, source), read_grid(spark, source)
+    return availability.outage_episodes(stored, grid, rules.API_DOWN.hold)
 
 
 def alert_threshold_sweep(spark: SparkSession, source: str) -> DataFrame:

@@ -44,8 +44,9 @@ class AlertRule:
             raise ValueError(f"{self.name}: hold must not be negative")
         if self.severity not in SEVERITIES:
             raise ValueError(f"{self.name}: severity must be one of {SEVERITIES}")
-        if not template_fields(self.summary + self.description) <= {"job", "instance"}:
-            raise ValueError(f"{self.name}: texts may mention only {{job}} and {{instance}}")
+        for text in (self.summary, self.description):
+            if not isinstance(text, str) or not template_fields(text) <= {"job", "instance"}:
+                raise ValueError(f"{self.name}: {text!r} is not a text over {{job}} and {{instance}}")
 
 
 # The shipped rules. Their descriptions are the texts that the on-call team receives.

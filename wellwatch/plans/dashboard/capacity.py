@@ -46,9 +46,9 @@ def container_sizing(samples: DataFrame, grid: Grid) -> DataFrame:
     )
 
 
-def memory_trend(samples: DataFrame, grid: Grid) -> DataFrame:
+def memory_trend(stored: DataFrame, grid: Grid) -> DataFrame:
     """The least-squares line through each container's memory use, and its height an hour ahead."""
-    memory = reading.container_samples(samples, metrics.MEMORY_BYTES).filter(is_finite("value"))
+    memory = reading.container_samples(stored, metrics.MEMORY_BYTES).filter(is_finite("value"))
     # Hours are counted from the end of the data, as hours since the epoch would cost precision.
     hour = elapsed(time_literal(grid.end), "ts", HOUR)
     slope = F.regr_slope("value", hour)

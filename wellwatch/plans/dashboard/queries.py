@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wellwatch.plans.dashboard import board, capacity, panels
-from wellwatch.plans.samples.queries import read_history
+from wellwatch.plans.samples.queries import read_grid, read_history, read_samples
 from wellwatch.plans.samples.reading import bucket_rates, request_rates
 
 
@@ -75,4 +75,4 @@ def container_sizing(spark: SparkSession, source: str) -> DataFrame:
 
 def memory_growth_trend(spark: SparkSession, source: str) -> DataFrame:
     """Each container's memory trend, projected an hour ahead to spot leaks."""
-    return capacity.memory_trend(*read_history(spark, source))
+    return capacity.memory_trend(read_samples(spark, source), read_grid(spark, source))

@@ -1,6 +1,7 @@
 """Typical decline curves, found by clustering the shape of each well's first months."""
 
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -51,15 +52,15 @@ def _assign(profiles: DataFrame, clusters: int) -> DataFrame:
     if clusters < 2:
         return profiles.withColumn("cluster_id", F.lit(0))
     kmeans = KMeans(
-        featuresCol="profile",
         predictionCol="cluster_id",
         k=clusters,
         initSteps=clusters,
         tol=_SETTLED_DISTANCE,
         maxIter=_MAX_ITERATIONS,
     )
+    points = profiles.withColumn("features", array_to_vector("profile"))
     for seed in range(_MAX_SEEDS):
-        model = kmeans.setSeed(seed).fit(profiles)
+        model = kmeans.setSeed(seed).fit(points)
         if all(model.summary.clusterSizes):
-            return model.transform(profiles)
+            return model.transform(points)
     raise RuntimeError(f"k-means left one of {clusters} clusters empty under {_MAX_SEEDS} seeds")

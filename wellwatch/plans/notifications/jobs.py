@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellwatch.operators.grid import Grid
-from wellwatch.plans.alerts.evaluation import evaluate_rules
-from wellwatch.plans.alerts.jobs import history_table
+from wellwatch.plans.alerts.evaluation import evaluate_rules, history_table
 from wellwatch.plans.alerts.rules import RULES, AlertRule
 from wellwatch.plans.notifications import firing, routing
 from wellwatch.plans.notifications.queries import read_reports

@@ -64,10 +64,10 @@ def sketched_series_counts(sketches: DataFrame) -> DataFrame:
     return merged.select("grain", "job", "hour_start", "n_rows", "n_series")
 
 
-def histogram_faults(samples: DataFrame) -> DataFrame:
+def histogram_faults(stored: DataFrame) -> DataFrame:
     """The latency histogram snapshots that are incomplete or contradict themselves."""
     snapshot = ["ts", *LABELLED_TARGET]
-    finite = samples.filter(is_finite("value"))
+    finite = stored.filter(is_finite("value"))
     buckets = with_bound(select_series(finite, metrics.LATENCY_BUCKETS)).withColumns(
         {"label_text": without_label("le"), "within": F.when(F.col("bound").isNotNull(), F.col("value"))}
     )

@@ -38,17 +38,17 @@ def hourly_availability(samples: DataFrame, grid: Grid) -> DataFrame:
     )
 
 
-def outage_episodes(samples: DataFrame, grid: Grid, alert_hold: timedelta) -> DataFrame:
+def outage_episodes(stored: DataFrame, grid: Grid, alert_hold: timedelta) -> DataFrame:
     """Each stretch of failed scrapes of a target, its recovery, and when an alert first fired on it.
 
     Failed scrapes belong to the same outage exactly if the same sample is the next one to end them.
     """
     failed = F.col("value").eqNullSafe(0.0)
-    health = health_samples(samples).select(*TARGET, "ts", "value")
+    health = health_samples(stored).select(*TARGET, "ts", "value")
     ending = F.when(~failed, F.struct("ts", (F.col("value") == 1).alias("recovered")))
     failures = Timeline.by_time(TARGET).following(health, ending=ending).filter(failed)
 
-    down = compare_filter(target_health(samples, grid), "==", 0)
+    down = compare_filter(target_health(stored, grid), "==", 0)
     alerted = (
         hold_for(down, TARGET, F.lit(micros(alert_hold)), grid)
         .filter(F.col("state") == FIRING)

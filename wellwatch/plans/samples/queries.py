@@ -6,7 +6,7 @@ from wellwatch.operators import series
 from wellwatch.operators.grid import Grid
 from wellwatch.plans.metrics import is_counter
 from wellwatch.plans.samples import audits, availability, reading, summaries
-from wellwatch.plans.samples.store import stored_samples
+from wellwatch.plans.samples.store import sample_history, stored_samples
 from wellwatch.sources.inputs import read_input
 
 
@@ -15,10 +15,14 @@ def read_samples(spark: SparkSession, source: str) -> DataFrame:
     return stored_samples(read_input(spark, source, "metric_samples"))
 
 
+def read_grid(spark: SparkSession, source: str) -> Grid:
+    """The grid through the latest landed sample."""
+    return Grid.through(read_input(spark, source, "metric_samples"))
+
+
 def read_history(spark: SparkSession, source: str) -> tuple[DataFrame, Grid]:
-    """The settled samples, and the grid that runs through the latest of them."""
-    landed = read_input(spark, source, "metric_samples")
-    return stored_samples(landed), Grid.through(landed)
+    """The samples as the operators on series take them, and the grid through the latest one."""
+    return sample_history(read_input(spark, source, "metric_samples"))
 
 
 def select_series(spark: SparkSession, source: str) -> DataFrame:
@@ -59,7 +63,8 @@ def last_not_null(spark: SparkSession, source: str) -> DataFrame:
 
 def counter_resets(spark: SparkSession, source: str) -> DataFrame:
     """Process restarts: the moments at which a target's counters fell."""
-    return summaries.counter_resets(read_samples(spark, source))
+    samples, _ = read_history(spark, source)
+    return summaries.counter_resets(samples)
 
 
 def target_availability(spark: SparkSession, source: str) -> DataFrame:

@@ -49,9 +49,9 @@ def with_bound(buckets: DataFrame) -> DataFrame:
     return buckets.withColumn("bound", label("le")).withColumn("bound", parse_bound(F.col("bound")))
 
 
-def named_selections(samples: DataFrame) -> DataFrame:
+def named_selections(stored: DataFrame) -> DataFrame:
     """The samples of four common selectors, each marked with its `selector`."""
-    live = samples.filter(F.col("value").isNotNull())
+    live = stored.filter(F.col("value").isNotNull())
     forecasts = select_series(live, metrics.REQUESTS, handler=metrics.FORECAST_HANDLER)
     host_links = select_series(live, metrics.RECEIVED_BYTES, id=metrics.HOST_ID)
     selections = {
@@ -98,9 +98,7 @@ def mean_latency(samples: DataFrame, grid: Grid) -> DataFrame:
 def recent_downtime(samples: DataFrame, grid: Grid, memory: timedelta = DOWNTIME_MEMORY) -> DataFrame:
     """For each target and tick: whether, and on how many ticks, it was down within `memory`."""
     down = compare_bool(target_health(samples, grid.extended_back(memory)), "==", 0)
-    counts = over_time(
-        down, TARGET, grid, memory, down_ticks=F.sum("value"), seen_ticks=F.count("value")
-    )
+    counts = over_time(down, TARGET, grid, memory, down_ticks="sum(value)", seen_ticks="count(value)")
     return counts.select(
         *TARGET,
         "tick",

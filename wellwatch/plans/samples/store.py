@@ -3,19 +3,24 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wellwatch.functions.clock import moment
 from wellwatch.functions.labels import label_text_from_map
 from wellwatch.operators.frames import greatest_per_key
-from wellwatch.operators.series import SERIES
-from wellwatch.sources.merged import MergedTable
-from wellwatch.sources.tables import Table, with_day
+from wellwatch.operators.grid import Grid
+from wellwatch.operators.series import SERIES, TARGET
+from wellwatch.sources.merged import Conflicts, MergedTable
+from wellwatch.sources.tables import Table
 
 # Time comes first because it tells rows apart soonest when they are sorted for aggregation.
 SAMPLE_KEY = ("ts", *SERIES)
 
+# A snapshot has thousands of samples at most. Far more rows than that must be copies.
+MAX_ROWS_PER_SNAPSHOT = 50_000
 
-def precedence() -> list[Column]:
+
+def precedence() -> list[Column | str]:
     """Of rows for one sample, the one that landed first wins; on a tie, the greatest value."""
-    return [-F.unix_micros("received_at"), F.col("value")]
+    return [-F.unix_micros("received_at"), "value"]
 
 
 def identified_samples(landed: DataFrame) -> DataFrame:
@@ -29,30 +34,25 @@ def stored_samples(landed: DataFrame) -> DataFrame:
     return greatest_per_key(identified_samples(landed), SAMPLE_KEY, precedence())
 
 
-def conflicting_samples(identified: DataFrame) -> DataFrame:
-    """The distinct rows that lose to a row with another value."""
-    verdicts = identified.groupBy(*SAMPLE_KEY).agg(
-        F.max(F.struct(*precedence())).getField("value").alias("stored_value"),
-        (F.min(F.struct("value")) != F.max(F.struct("value"))).alias("disputed"),
-    )
-    return (
-        identified.join(verdicts.filter("disputed"), list(SAMPLE_KEY))
-        .filter(~F.col("value").eqNullSafe(F.col("stored_value")))
-        .select(*identified.columns)
-        .distinct()
-    )
-
+def sample_history(landed: DataFrame) -> tuple[DataFrame, Grid]:
+    """Landed rows as input for the operators on series, and the grid through the latest of them.
 
-def series_table(path: str, time: str = "ts") -> Table:
-    """A table of series that can be read by day and metric, with each series' rows together."""
-    return Table(path, ["day", "metric"], ["job", "instance", "label_text", time])
+    Those operators settle resends while they sort, which saves a shuffle but sends all copies of a
+    sample to one task. So a narrow first pass measures the largest snapshot, and only if it is
+    swollen with copies are these collapsed beforehand.
+    """
+    snapshots = landed.groupBy("ts", F.xxhash64(*TARGET)).count()
+    latest, largest = snapshots.selectExpr("unix_micros(max(ts))", "max(count)").first()
+    settle = stored_samples if (largest or 0) > MAX_ROWS_PER_SNAPSHOT else identified_samples
+    return settle(landed), Grid(moment(latest or 0))
 
 
-def write_by_day_and_metric(rows: DataFrame, path: str, time: str = "ts") -> DataFrame:
-    """Replace the content of a `series_table` and return the rows as they read back."""
-    return series_table(path, time).replace(with_day(rows, time)).drop("day")
+def series_table(path: str, time: str = "ts") -> Table:
+    """A table of series that can be read by day and metric, and within these by time."""
+    return Table(path, ["day", "metric"], [time], cluster_time=time)
 
 
-def sample_store(path: str) -> MergedTable:
+def sample_store(path: str, conflicts_path: str) -> MergedTable:
     """The lasting store into which loads of identified samples, with their `day`, are merged."""
-    return MergedTable(series_table(path), SAMPLE_KEY, precedence(), range_column="ts")
+    conflicts = Conflicts("value", Table(conflicts_path, ["day"]))
+    return MergedTable(series_table(path), SAMPLE_KEY, precedence(), conflicts)

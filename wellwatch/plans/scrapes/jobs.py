@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wellwatch.plans.samples.store import stored_samples, write_by_day_and_metric
+from wellwatch.plans.samples.store import series_table, stored_samples
 from wellwatch.plans.scrapes import export, ingest
+from wellwatch.sources import files
 from wellwatch.sources.inputs import input_path, read_input
-from wellwatch.sources.tables import Table
+from wellwatch.sources.tables import Table, with_day
 from wellwatch.sources.workspace import output_folder
 
 
@@ -18,7 +19,7 @@ def ingest_scrapes(spark: SparkSession, source: str, output: str | None = None)
     landed = read_input(spark, source, "scrapes")
     Table(f"{output}/malformed_lines").replace(ingest.malformed_lines(landed))
     samples = ingest.ingest_scrapes(ingest.distinct_scrapes(landed))
-    return write_by_day_and_metric(samples, f"{output}/samples")
+    return series_table(f"{output}/samples").replace(with_day(samples, "ts")).drop("day")
 
 
 def export_metric_snapshots(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -26,8 +27,8 @@ def export_metric_snapshots(spark: SparkSession, source: str, output: str | None
 
     Writes `scrapes.parquet`, which makes the output folder an input folder for `ingest_scrapes`.
     """
-    snapshots = export.export_snapshots(stored_samples(read_input(spark, source, "metric_samples")))
-    table = Table(input_path(output_folder(spark, output), "scrapes"))
-    if table.path == input_path(source.rstrip("/"), "scrapes"):
+    output = output_folder(spark, output)
+    if files.is_same(spark, source, output):
         raise ValueError("the output folder must not be the input folder, whose scrapes it would replace")
-    return table.replace(snapshots).drop("received_at")
+    snapshots = export.export_snapshots(stored_samples(read_input(spark, source, "metric_samples")))
+    return Table(input_path(output, "scrapes")).replace(snapshots).drop("received_at")

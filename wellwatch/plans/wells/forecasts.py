@@ -14,8 +14,6 @@ from wellwatch.operators.frames import spread
 from wellwatch.operators.joins import lookup_join
 from wellwatch.sources.workspace import materialize
 
-DOCUMENT_SCHEMA = "request_id bigint, id_well string, data array<struct<date:string,prod:double>>"
-
 # Each forecast horizon and the first day index that belongs to it.
 HORIZONS = {"week": 0, "month": 7, "longer": 30}
 

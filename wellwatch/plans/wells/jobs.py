@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellwatch.operators.frames import union_all
-from wellwatch.plans.wells import activity, catalog, forecasts, readings, requests
+from wellwatch.plans.wells import activity, answers, catalog, readings, requests
 from wellwatch.plans.wells.queries import read_catalog, read_requests
 from wellwatch.sources.inputs import DEFAULT_LOADS, read_input, split_into_loads
 from wellwatch.sources.merged import MergedTable, with_bucket
@@ -28,14 +28,14 @@ def load_well_catalog(spark: SparkSession, source: str, output: str | None = Non
 def answer_well_requests(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Validate the requests for active wells and list the wells that are active on their dates.
 
-    Writes `well_responses`, `rejected_well_requests` and `active_wells`. The last holds each date's
+    Writes `well_responses`, `rejected_well_requests` and `well_lists`. The last holds each date's
     list once, however many requests asked for it. Returns the responses.
     """
     output = output_folder(spark, output)
     asked = read_requests(spark, source, "well_requests")
     validated = materialize(requests.validate_well_requests(asked))
     lists = activity.active_wells_by_date(validated, read_catalog(spark, source)).drop("n_requests")
-    lists = Table(f"{output}/active_wells", sort_by=["query_date", "id_well"]).replace(lists)
+    lists = Table(f"{output}/well_lists", sort_by=["query_date", "id_well"]).replace(lists)
     rejected = validated.filter(~requests.is_accepted()).drop("query_date")
     Table(f"{output}/rejected_well_requests").replace(rejected)
     return Table(f"{output}/well_responses").replace(activity.well_responses(validated, lists))
@@ -50,28 +50,13 @@ def answer_forecast_requests(
     """
     output = output_folder(spark, output)
     asked = read_requests(spark, source, "forecast_requests")
-    documents, rejections = split_forecast_answers(asked, read_catalog(spark, source))
-    return combine_forecast_answers(
+    documents, rejections = answers.split_answers(asked, read_catalog(spark, source))
+    return answers.combine_answers(
         Table(f"{output}/forecasts", file_format="json").replace(documents),
         Table(f"{output}/rejected_forecast_requests").replace(rejections),
     )
 
 
-def split_forecast_answers(asked: DataFrame, wells: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The documents of the accepted requests, and the rejections of the others."""
-    validated = materialize(requests.validate_forecast_requests(asked, wells))
-    rejections = validated.filter(~requests.is_accepted())
-    return (
-        forecasts.forecast_documents(validated.filter(requests.is_accepted())),
-        rejections.select("request_id", "id_well", "status_code", "detail"),
-    )
-
-
-def combine_forecast_answers(documents: DataFrame, rejections: DataFrame) -> DataFrame:
-    """Documents and rejections as one table with a row per request."""
-    return union_all([rejections, documents.withColumn("status_code", F.lit(requests.ACCEPTED))])
-
-
 def merge_well_updates(
     spark: SparkSession, source: str, output: str | None = None, loads: int = DEFAULT_LOADS
 ) -> DataFrame:

@@ -75,10 +75,10 @@ def forecast_backtest(spark: SparkSession, source: str) -> DataFrame:
 
 
 def field_production_outlook(
-    spark: SparkSession, source: str, start: date = PLANNING_START, end: date = PLANNING_END
+    spark: SparkSession, source: str, first_day: date = PLANNING_START, last_day: date = PLANNING_END
 ) -> DataFrame:
     """The daily production of the whole catalog, counting only the wells active on each day."""
-    return outlook.field_outlook(read_catalog(spark, source), start, end)
+    return outlook.field_outlook(read_catalog(spark, source), first_day, last_day)
 
 
 def well_depletion(spark: SparkSession, source: str) -> DataFrame:

@@ -7,6 +7,17 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+STARTUP_DEFAULTS = {
+    "spark.app.name": "wellwatch",
+    "spark.ui.enabled": "false",
+    # A stream checkpoints in every batch, so Spark must drop the checkpoints that are done with.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One batch of the monitoring chain generates more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every expression doubles the time that it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # File sizes say little about rows that are exploded later, so broadcast by measured size only.
@@ -22,8 +33,8 @@ SQL_DEFAULTS = {
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Return a session in which `SQL_DEFAULTS` fill what `settings` and the cluster leave unset."""
-    spark = SparkSession.builder.appName("wellwatch").config(map=dict(settings or {})).getOrCreate()
+    """Return a session with `settings`. `SQL_DEFAULTS` fill only what the cluster leaves unset."""
+    spark = SparkSession.builder.config(map={**STARTUP_DEFAULTS, **(settings or {})}).getOrCreate()
     for key, value in SQL_DEFAULTS.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)

@@ -14,6 +14,8 @@ def with_settings(
     defaults: Defaults, settings: Mapping[str, object], adjustable: Collection[str]
 ) -> Defaults:
     """A copy of a dataclass with `settings` applied. A name ending in `_s` sets a duration."""
+    if not isinstance(settings, Mapping):
+        raise ValueError(f"expected a table of settings, not {settings!r}")
     changes = {}
     for name, value in settings.items():
         if name not in adjustable:

@@ -19,6 +19,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_same(spark: SparkSession, one: str, other: str) -> bool:
+    """Whether two spellings name the same path."""
+    first, second = (system.makeQualified(path) for system, path in (_locate(spark, one), _locate(spark, other)))
+    return first.equals(second)
+
+
 def read_marker(spark: SparkSession, path: str) -> str:
     """The text of a marker file; empty if there is none."""
     file_system, location = _locate(spark, path)

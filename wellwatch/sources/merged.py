@@ -6,6 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wellwatch.functions.clock import moment, time_literal
+from wellwatch.operators.frames import standing
+from wellwatch.operators.joins import lookup_join
 from wellwatch.sources import files
 from wellwatch.sources.tables import Table
 from wellwatch.sources.workspace import materialize
@@ -23,6 +26,14 @@ def with_bucket(rows: DataFrame, *key: str) -> DataFrame:
     return rows.withColumn("bucket", F.pmod(F.xxhash64(*key), buckets).cast("int"))
 
 
+@dataclass(frozen=True)
+class Conflicts:
+    """Where to set aside the rows that lose their key to a row with another value in `column`."""
+
+    column: str
+    table: Table
+
+
 @dataclass(frozen=True)
 class MergedTable:
     """A partitioned table that keeps, for each key, the row with the greatest `precedence`.
@@ -30,33 +41,31 @@ class MergedTable:
     Keeping a maximum is idempotent and commutative. Loads may therefore be cut anywhere, come in any
     order and be replayed, and a merge that was stopped halfway is completed by running it again.
     The key must determine the partition, and only one merge may run at a time.
-
-    `range_column` names a key column by which loads are clustered, such as a time. Only the stored
-    rows within a load's range of it are read.
     """
 
     table: Table
     key: Sequence[str]
     precedence: Sequence[Column | str] = ()
-    range_column: str | None = None
-
-    def rivals(self, load: DataFrame) -> DataFrame:
-        """The stored rows that may share a key with a row of `load`."""
-        spark = load.sparkSession
-        self._finish_rewrite(spark)
-        stored = self.table.read(spark, load.schema)
-        if not files.exists(spark, self.table.path):
-            return stored
-        return stored.filter(self._footprint(load))
+    conflicts: Conflicts | None = None
 
     def merge(self, load: DataFrame) -> None:
         """Append the new keys of `load`, and rewrite only partitions in which a row is beaten."""
-        changes = materialize(self._changes(load))
-        outdated = self._partitions_of(changes.filter("_replaces"))
-        changes = changes.drop("_replaces")
+        spark = load.sparkSession
+        self._finish_rewrite(spark)
+        contest = self._rivals(load).withColumn("_stored", F.lit(True))
+        contest = contest.unionByName(load.withColumn("_stored", F.lit(False)))
+        verdicts = materialize(self._verdicts(contest))
+        outdated, any_disputed = verdicts.select(
+            F.collect_set(F.when(F.expr("_known AND NOT _stored"), self._partition_name())),
+            F.bool_or("_disputed"),
+        ).first()
+        if any_disputed:
+            self._set_aside_losers(contest.drop("_stored"), verdicts.filter("_disputed"))
+
+        changes = verdicts.filter("NOT _stored").select(*load.columns)
         in_outdated = self._partition_name().isin(outdated)
         if outdated:
-            stored = self.table.read(load.sparkSession, load.schema).filter(in_outdated)
+            stored = self.table.read(spark, load.schema).filter(in_outdated)
             incoming = changes.filter(in_outdated)
             self._rewrite(stored.join(incoming, list(self.key), "left_anti").unionByName(incoming))
         self.table.append(changes.filter(~in_outdated))
@@ -67,35 +76,47 @@ class MergedTable:
             self.merge(load)
         return self.table.read(loads[0].sparkSession, loads[0].schema)
 
-    def _changes(self, load: DataFrame) -> DataFrame:
-        """The rows of `load` that win their key, and whether each replaces a stored row."""
-        payload = [name for name in load.columns if name not in self.key]
-        stored = self.rivals(load).withColumn("_stored", F.lit(True))
-        contest = stored.unionByName(load.withColumn("_stored", F.lit(False)))
-        standing = F.struct(F.struct(*self.precedence).alias("_rank"), "_stored", *payload)
+    def _rivals(self, load: DataFrame) -> DataFrame:
+        """The stored rows in the partitions, and the range of clustered time, that `load` touches."""
+        spark, time = load.sparkSession, self.table.cluster_time
+        stored = self.table.read(spark, load.schema)
+        if not files.exists(spark, self.table.path):
+            return stored
+        ends = [F.unix_micros(end(time)) for end in (F.min, F.max) if time]
+        partitions, *times = load.select(F.collect_set(self._partition_name()), *ends).first()
+        if time and partitions:
+            stored = stored.filter(F.col(time).between(*[time_literal(moment(end)) for end in times]))
+        return stored.filter(self._partition_name().isin(partitions))
+
+    def _verdicts(self, contest: DataFrame) -> DataFrame:
+        """The winner of each key that the load changes or disputes. On a tie the stored row stays."""
+        disputed = F.lit(False)
+        if self.conflicts:
+            value = F.col(self.conflicts.column)
+            some_null = F.count(value).between(1, F.count("*") - 1)
+            disputed = some_null | ~F.min(value).eqNullSafe(F.max(value))
         return (
             contest.groupBy(*self.key)
-            .agg(F.max(standing).alias("winner"), F.max("_stored").alias("_replaces"))
-            .filter(~F.col("winner._stored"))
-            .select(*self.key, "winner.*", "_replaces")
-            .select(*load.columns, "_replaces")
+            .agg(
+                F.max(standing(contest, self.key, [*self.precedence, "_stored"])).alias("winner"),
+                F.max("_stored").alias("_known"),
+                disputed.alias("_disputed"),
+            )
+            .select(*self.key, "winner.*", "_known", "_disputed")
+            .filter("_disputed OR NOT _stored")
         )
 
+    def _set_aside_losers(self, contest: DataFrame, disputed: DataFrame) -> None:
+        """Runs before the table changes, so that a stop in between loses no displaced row."""
+        value = F.col(self.conflicts.column)
+        winning = disputed.select(*self.key, value.alias("_winning"))
+        losers = lookup_join(contest, winning, self.key).filter(~value.eqNullSafe(F.col("_winning")))
+        distinct_rows = MergedTable(self.conflicts.table, key=contest.columns)
+        distinct_rows.merge(materialize(losers.select(*contest.columns)))
+
     def _partition_name(self) -> Column:
         return F.concat_ws("/", *[F.col(name).cast("string") for name in self.table.partition_by])
 
-    def _partitions_of(self, rows: DataFrame) -> list[str]:
-        return rows.select(F.collect_set(self._partition_name())).first()[0]
-
-    def _footprint(self, load: DataFrame) -> Column:
-        """A filter that prunes the table to the partitions and the range that `load` touches."""
-        if self.range_column is None:
-            return self._partition_name().isin(self._partitions_of(load))
-        at = F.unix_micros(self.range_column)
-        names, *ends = load.select(F.collect_set(self._partition_name()), F.min(at), F.max(at)).first()
-        low, high = (F.timestamp_micros(F.lit(end).cast("bigint")) for end in ends)
-        return self._partition_name().isin(names) & F.col(self.range_column).between(low, high)
-
     @property
     def _rewrite_marker(self) -> str:
         return f"{self.table.path}/_rewrites/pending"

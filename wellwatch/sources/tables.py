@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from wellwatch.functions.clock import utc_date
+from wellwatch.functions.clock import MINUTE, floor_time, utc_date
 from wellwatch.sources import files
 
+CLUSTER_WIDTH = 10 * MINUTE
+
 
 def with_day(rows: DataFrame, time: str) -> DataFrame:
     """Add the partition column `day`, the UTC day of `time`."""
@@ -25,11 +27,17 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 
 @dataclass(frozen=True)
 class Table:
-    """A folder of files, split into `partition_by` subfolders and ordered by `sort_by` inside."""
+    """A folder of files, split into `partition_by` subfolders and ordered by `sort_by` inside.
+
+    Rows are rebalanced on the way, which gathers a small partition into one file and splits a hot one
+    into many. With `cluster_time`, each of those holds narrow ranges of that column.
+    """
 
     path: str
     partition_by: Sequence[str] = ()
     sort_by: Sequence[str] = ()
+    cluster_time: str | None = None
+    rebalance: bool = True
     file_format: str = "parquet"
 
     def is_written(self, spark: SparkSession) -> bool:
@@ -73,8 +81,10 @@ class Table:
         return rows
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        if self.partition_by:
-            # Rebalancing gathers a small partition into one file and splits a hot one into many.
+        if self.cluster_time:
+            clustered = rows.withColumn("_cluster", floor_time(self.cluster_time, CLUSTER_WIDTH))
+            rows = clustered.hint("rebalance", *self.partition_by, "_cluster").drop("_cluster")
+        elif self.partition_by and self.rebalance:
             rows = rows.hint("rebalance", *self.partition_by)
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
