@@ -18,6 +18,8 @@ BAD_DATES = (None, "", "2026-02-30", "0000-01-01", "2026-003-1", "2026-03-15\n",
 TARGETS = [(job, f"m{number}:80") for job in ("api", "API", "") for number in (1, 2)]
 HANDLERS = ("/api/v1/forecast", "/health", 'a"b\\n,le=', None)
 CONTAINER = "/docker/0123456789abcdef"
+ODD_SERIES = (("up", {"probe": "x"}, 0.0), ("", {}, 1.0), ("a/b=%", {}, -1.0))
+SEVERITIES = ("critical", "warning", "warning", "Warning", None)
 
 # Seconds between a series' rows. Most keep it on a 15-second beat; some test a boundary.
 PAUSES = (15,) * 40 + (0.000001, 7.5, 14.999999, 16.5, 22.5, 30, 60, 285, 300, 315, 1800, 7500)
@@ -145,7 +147,8 @@ def _target_story(random: Random, count: int) -> Iterator[tuple[float, bool, lis
                 growth.append(("http_requests_total", {"handler": handler, "status": status}, load * share))
             fast = 3 if is_bad_spell else 19
             for le, share in (("0.1", 2), (one, fast), ("5", 20), ("+Inf", 20), ("Inf", 50)):
-                growth.append(("http_request_duration_seconds_bucket", {"handler": handler, "le": le}, load * share))
+                bucket = {"handler": handler, "le": le}
+                growth.append(("http_request_duration_seconds_bucket", bucket, load * share))
             growth.append(("http_request_duration_seconds_count", {"handler": handler}, load * 20))
             growth.append(("http_request_duration_seconds_sum", {"handler": handler}, load * 1.25))
         for labels in ({"id": CONTAINER, "name": "x\ny"}, {"id": CONTAINER + "0"}, {"id": CONTAINER + "\n"}):
@@ -171,7 +174,7 @@ def _shuffled_labels(random: Random, labels: dict) -> list[tuple]:
 def _metric_samples(random: Random) -> Iterator[tuple]:
     for job, instance in TARGETS[1:]:
         for seconds, is_up, readings in _target_story(random, 170):
-            extra = [("up", {}, float(is_up)), ("up", {"probe": "x"}, 0.0), ("", {}, 1.0), ("a/b=%", {}, -1.0)]
+            extra = [("up", {}, float(is_up)), *ODD_SERIES]
             for metric, labels, value in extra + (readings if is_up else []):
                 for resend in range(random.choice((1,) * 60 + (2, 3))):
                     odds = 3 if resend else 400
@@ -204,7 +207,8 @@ ODD_LINES = (
 def _scrapes(random: Random) -> Iterator[tuple]:
     def line(metric: str, labels: dict, value: float) -> str:
         escapes = str.maketrans({"\\": "\\\\", '"': '\\"', "\n": "\\n"})
-        pairs = [f'{name}="{(text or "").translate(escapes)}"' for name, text in _shuffled_labels(random, labels)]
+        entries = _shuffled_labels(random, labels)
+        pairs = [f'{name}="{(text or "").translate(escapes)}"' for name, text in entries]
         return f"{metric}{{{','.join(pairs)}}} {value}"
 
     for job, instance in TARGETS[1:5]:
@@ -217,11 +221,14 @@ def _scrapes(random: Random) -> Iterator[tuple]:
 def _alert_updates(random: Random) -> Iterator[tuple]:
     moods = {
         "steady": (("firing",) * 200 + ("resolved",), (60, 60, 120, 285)),
-        "flapping": (("firing", "firing", "resolved", "pending", "Firing"), (0, 1, 15, 30, 45, 200, 300, 315, 900)),
+        "flapping": (
+            ("firing", "firing", "resolved", "pending", "Firing"),
+            (0, 1, 15, 30, 45, 200, 300, 315, 900),
+        ),
     }
     for job, instance in [*TARGETS, ("api", None), ("api", ""), ("db", ":80"), ("db", "m3")]:
         for alertname in ("Down", "Slow", "Full"):
-            for severity in random.sample(("critical", "warning", "warning", "Warning", None), random.randrange(3)):
+            for severity in random.sample(SEVERITIES, random.randrange(3)):
                 states, pauses = moods["steady" if alertname == "Full" else "flapping"]
                 for seconds in _walk(random, random.choice((1, 5, 90)), pauses):
                     description = random.choice((None, "é.", f"{instance} {seconds}."))

@@ -79,7 +79,7 @@ def stated_result(name: str, folder: str) -> pa.Table:
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Equal columns, types and rows in any order, with doubles equal up to rounding noise."""
-    actual, expected = (side.toArrow() if isinstance(side, DataFrame) else side for side in (actual, expected))
+    actual, expected = _as_arrow(actual), _as_arrow(expected)
     assert actual.column_names == expected.column_names
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"
     actual, expected = _sorted(actual), _sorted(expected)
@@ -87,6 +87,10 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         _assert_same_values(actual[name].combine_chunks(), expected[name].combine_chunks(), name)
 
 
+def _as_arrow(rows: DataFrame | pa.Table) -> pa.Table:
+    return rows.toArrow() if isinstance(rows, DataFrame) else rows
+
+
 def _sorted(table: pa.Table) -> pa.Table:
     """Sorted by all scalar columns; doubles, which may carry noise, only break ties."""
     scalars = [field for field in table.schema if not pa.types.is_nested(field.type)]

@@ -1,12 +1,11 @@
 """Alert rules, their settings, their causes, and the messages that they lead to."""
 
-from dataclasses import replace
 from itertools import accumulate
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support.tables import at, rows_of, tick, write_input
+from tests.support.tables import rows_of, tick, write_input
 from wellwatch.functions.clock import MINUTE
 from wellwatch.plans import metrics
 from wellwatch.plans.alerts import jobs as alert_jobs
@@ -30,7 +29,8 @@ def reports(first, last, instance="m1:80", severity="warning"):
     """Reports of an alert that fires from tick `first` through tick `last`."""
     states = {number: "firing" for number in range(first, last + 1, 4)} | {last + 1: "resolved"}
     alert = "api", "Slow", instance, severity
-    return [(tick(n), tick(n), *alert, state, tick(0), 1.0, "", f"{instance}.") for n, state in states.items()]
+    details = tick(0), 1.0, "", f"{instance}."
+    return [(tick(number), tick(number), *alert, state, *details) for number, state in states.items()]
 
 
 @pytest.fixture
@@ -62,11 +62,13 @@ def test_an_outage_and_a_single_failed_scrape(spark, outage):
 
 def test_neither_exactly_five_percent_nor_an_idle_service_raises_an_alert(spark, tmp_path):
     rows = []
-    for job, growth in (("edge", {"2xx": 19, "5xx": 1}), ("idle", {"2xx": 0, "5xx": 0}), ("clean", {"2xx": 5})):
+    growths = {"edge": {"2xx": 19, "5xx": 1}, "idle": {"2xx": 0, "5xx": 0}, "clean": {"2xx": 5}}
+    for job, growth in growths.items():
         for status, step in growth.items():
             rows += series(metrics.REQUESTS, {"status": status}, [900 + step * n for n in range(40)], job=job)
     source = write_input(tmp_path, "metric_samples", rows)
-    assert rows_of(error_ratio(spark, source).select("job", "band").distinct()) == [("edge", "red"), ("idle", None)]
+    bands = error_ratio(spark, source).select("job", "band").distinct()
+    assert rows_of(bands) == [("edge", "red"), ("idle", None)]
     assert alert_high_error_rate(spark, source).isEmpty()
 
 
@@ -129,7 +131,8 @@ def test_a_critical_member_mutes_the_warnings_of_its_group(spark, tmp_path):
 
 def test_a_route_sets_receiver_and_timing(spark, tmp_path):
     route = routing.Route("pager", wait=2 * MINUTE, interval=MINUTE, repeat=2 * MINUTE)
-    outbox = jobs.route_notifications(spark, write_input(tmp_path, "alert_updates", reports(0, 19)), route=route)
+    source = write_input(tmp_path, "alert_updates", reports(0, 19))
+    outbox = jobs.route_notifications(spark, source, route=route)
     expected = [(tick(8), "firing", "pager"), (tick(16), "firing", "pager"), (tick(20), "resolved", "pager")]
     assert rows_of(outbox, "tick", "status", "receiver") == expected
 
@@ -146,9 +149,10 @@ def test_the_chain_resumes_after_its_last_finished_stage(spark, outage, tmp_path
     monkeypatch.setattr(ingest, "ingest_scrapes", stop)
     monkeypatch.setattr(jobs, "evaluate_rules", stop)
     outbox = jobs.scrapes_to_notifications(spark, outage, output).filter("alertname = 'APIDown'")
-    assert rows_of(outbox, "tick", "title") == [(tick(106), "[FIRING] APIDown"), (tick(126), "[RESOLVED] APIDown")]
+    expected = [(tick(106), "[FIRING] APIDown"), (tick(126), "[RESOLVED] APIDown")]
+    assert rows_of(outbox, "tick", "title") == expected
 
-    rerouted = jobs.scrapes_to_notifications(spark, outage, output, route=replace(routing.ROUTE, receiver="pager"))
+    rerouted = jobs.scrapes_to_notifications(spark, outage, output, route=routing.Route("pager"))
     assert rows_of(rerouted.filter("alertname = 'APIDown'"), "receiver") == [("pager",)] * 2
 
 
@@ -170,8 +174,9 @@ def test_planted_causes_rank_first(spark, tmp_path):
             for metric, labels, values in counters:
                 rows += series(metric, labels | {"handler": handler}, values, instance)
     for digit, agent, in_trouble in (("a", "m2:90", 9), ("b", "m2:90", 1), ("c", "far:90", 9)):
-        rows += series(metrics.CPU_SECONDS, {"id": "/docker/" + digit * 12}, counter(1, in_trouble), agent, "hosts")
-    rows.append((metrics.MEMORY_BYTES, "hosts", "m2:90", {"id": "/docker/" + "a" * 12}, at(0), at(0), float("nan")))
+        container = {"id": "/docker/" + digit * 12}
+        rows += series(metrics.CPU_SECONDS, container, counter(1, in_trouble), agent, "hosts")
+        rows += series(metrics.MEMORY_BYTES, container, ["nan"], agent, "hosts")
 
     ranked = rank_alert_causes(spark, write_input(tmp_path, "metric_samples", rows * 2))
     suspects = rows_of(ranked.filter("score > 0.3"), "alertname", "kind", "place", "cause")

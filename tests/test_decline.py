@@ -40,7 +40,8 @@ def log_fall(days, decline, shape):
 def least_log_error_on_a_grid(days, prod):
     declines = np.append(np.geomspace(1e-6, 1, 400), 0)[:, None]
     shapes = (0, 0.001, 0.01, *np.linspace(0.05, 1, 20))
-    return min((np.log(prod) + log_fall(days, declines, shape)).var(axis=1).min() for shape in shapes) * len(days)
+    variances = [(np.log(prod) + log_fall(days, declines, shape)).var(axis=1) for shape in shapes]
+    return np.min(variances) * len(days)
 
 
 def check_line(days, prod, base, decline, error):
@@ -120,7 +121,8 @@ def test_predictions_do_not_see_the_held_out_days(spark, awkward_tables, tmp_pat
     altered = landed.withColumn("prod", F.when(held_out, 1.0).otherwise(F.col("prod")))
     altered.write.parquet(f"{tmp_path}/well_readings.parquet")
     assert rows_of(jobs.predict_well_production(spark, str(tmp_path)).drop("actual")) == rows_of(predicted)
-    assert {count for _, count in predicted.filter("predicted >= 0").groupBy("id_well").count().collect()} == {30}
+    days_per_well = predicted.filter("predicted >= 0").groupBy("id_well").count()
+    assert {count for _, count in days_per_well.collect()} == {30}
 
 
 @pytest.mark.parametrize("tables", ["recorded_tables", "awkward_tables"])
@@ -132,7 +134,8 @@ def test_clusters_are_settled_and_repeatable(spark, request, tables):
         if all(map(len, periods)):
             expected[id_well] = [period.mean() / periods[0].mean() for period in periods[1:]]
 
-    ids, shapes, clusters, centroids = map(np.array, zip(*rows_of(queries.cluster_decline_profiles(spark, folder))))
+    clustered = rows_of(queries.cluster_decline_profiles(spark, folder))
+    ids, shapes, clusters, centroids = map(np.array, zip(*clustered))
     assert list(ids) == sorted(expected)
     np.testing.assert_allclose(shapes, [expected[id_well] for id_well in ids], rtol=1e-9)
     assert set(clusters) == {0, 1, 2, 3}
@@ -140,12 +143,14 @@ def test_clusters_are_settled_and_repeatable(spark, request, tables):
     np.testing.assert_allclose(centroids, means[clusters])
     distances = np.linalg.norm(shapes[:, None] - means, axis=2)
     assert np.all(distances[np.arange(len(ids)), clusters] <= distances.min(axis=1) + 0.001)
-    assert rows_of(queries.cluster_decline_profiles(spark, folder), "id_well", "cluster_id") == [*zip(ids, clusters)]
+    again = queries.cluster_decline_profiles(spark, folder)
+    assert rows_of(again, "id_well", "cluster_id") == list(zip(ids, clusters))
 
 
 @pytest.mark.parametrize("levels", [[1, 1, 1], [1, 1, 2, 3], [1, 1.000001, 1.000002, 9000] + [1] * 50])
 def test_few_distinct_profiles_get_a_cluster_each(spark, levels):
     rows = [(str(number), [float(level)] * 5) for number, level in enumerate(levels)]
-    clustered = profiles.cluster_profiles(spark.createDataFrame(rows, "id_well string, profile array<double>"))
+    shapes = spark.createDataFrame(rows, "id_well string, profile array<double>")
+    clustered = profiles.cluster_profiles(shapes)
     pairs = clustered.select("cluster_id", "profile").distinct()
     assert sorted(cluster for cluster, _ in pairs.collect()) == list(range(len(set(levels))))

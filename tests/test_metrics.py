@@ -30,7 +30,7 @@ def test_counters_add_up_to_the_served_requests(spark, tmp_path):
     mix = {("/wells", 200): 40, ("/forecast", 200): 40, ("/wells", 403): 20, (None, 500): 15}
     uncounted = {("/metrics", 200): 9, ("/wells", None): 2}
     served = [kind for kind, count in (mix | uncounted).items() for _ in range(count)]
-    log = [(n, at(n), at(n), "api", "m:1", handler, "GET", code, 0.1) for n, (handler, code) in enumerate(served)]
+    log = [(n, at(n), at(n), "api", "m:1", route, "GET", code, 0.1) for n, (route, code) in enumerate(served)]
     output = str(tmp_path / "out")
     traffic_jobs.instrument_request_log(spark, write_input(tmp_path, "request_log", log * 2), output)
 
@@ -41,7 +41,8 @@ def test_counters_add_up_to_the_served_requests(spark, tmp_path):
         ('handler="/wells",method="GET",status="4xx"', 20),
         ('handler="none",method="GET",status="5xx"', 15),
     ]
-    assert rows_of(spark.read.parquet(f"{output}/rejected_requests"), "reject_reason") == [("status_code",)] * 2
+    rejected = spark.read.parquet(f"{output}/rejected_requests")
+    assert rows_of(rejected, "reject_reason") == [("status_code",)] * 2
 
 
 def test_request_samples_and_their_rates(spark, small_tables, tmp_path):
@@ -93,7 +94,7 @@ def test_exported_snapshots_parse_back_to_their_samples(spark, awkward_tables, t
 
 
 def test_export_never_replaces_the_scrapes_of_its_input(spark, awkward_tables):
-    with pytest.raises(ValueError, match="input folder"):
+    with pytest.raises(FileExistsError):
         scrape_jobs.export_metric_snapshots(spark, awkward_tables, f"file:{awkward_tables}/")
 
 
@@ -107,7 +108,8 @@ def test_a_resend_that_landed_earlier_displaces_the_stored_sample(spark, tmp_pat
         source = write_input(tmp_path / str(day), "metric_samples", rows)
         stored = sample_jobs.merge_sample_store(spark, source, output, loads=1)
     assert rows_of(stored, "received_at", "value") == [(at(5), None)]
-    assert rows_of(spark.read.parquet(f"{output}/conflicting_samples"), "received_at", "value") == [(at(9), 1)]
+    displaced = spark.read.parquet(f"{output}/conflicting_samples")
+    assert rows_of(displaced, "received_at", "value") == [(at(9), 1)]
 
 
 def test_downsampling_one_day_again_replaces_only_that_day(spark, small_tables, tmp_path):
@@ -133,7 +135,8 @@ def test_backfilled_rates_are_the_true_rates_and_stay_so(spark, small_tables, tm
 
 def test_a_refresh_replaces_the_previous_one(spark, small_tables, tmp_path):
     refresh_dashboard(spark, small_tables, str(tmp_path))
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/headlines"), stated_result("dashboard_headlines", small_tables))
+    headlines = spark.read.parquet(f"{tmp_path}/headlines")
+    assert_same_rows(headlines, stated_result("dashboard_headlines", small_tables))
 
     earlier = refresh_dashboard(spark, small_tables, str(tmp_path), end=at(3610))
     expected = total_requests(spark, small_tables).filter(F.col("tick") <= at(3600))
@@ -163,7 +166,11 @@ def test_latency_sketches_of_awkward_rows(spark, awkward_tables):
 
 def test_latency_sketches_of_large_groups_merge_across_runs(spark):
     observed = spark.range(120_000).selectExpr(
-        "id", "'api' AS job", "'/' AS handler", "timestamp_millis(id * 50) AS ts", "exp(randn(1)) AS duration_s"
+        "id",
+        "'api' AS job",
+        "'/' AS handler",
+        "timestamp_millis(id * 50) AS ts",
+        "exp(randn(1)) AS duration_s",
     )
     runs = [reports.latency_sketches(observed.filter(f"id % 2 = {run}")) for run in (0, 1)]
     assert_within_rank_error(reports.sketched_percentiles(runs[0].unionByName(runs[1])), observed)
@@ -186,6 +193,8 @@ def test_series_sketches_count_a_series_once_across_hours(spark):
         "timestamp_millis(0) AS received_at",
         "1D AS value",
     )
-    counts = rows_of(audits.sketched_series_counts(audits.series_sketches(landed)), "grain", "n_rows", "n_series")
+    estimates = audits.sketched_series_counts(audits.series_sketches(landed))
+    overall = 150_000, pytest.approx(60_000, rel=0.03)
     hourly = ("hour", 50_000, pytest.approx(50_000, rel=0.03))
-    assert counts == [("all", 150_000, pytest.approx(60_000, rel=0.03)), *[hourly] * 3, ("job", *counts[0][1:])]
+    expected = [("all", *overall), hourly, hourly, hourly, ("job", *overall)]
+    assert rows_of(estimates, "grain", "n_rows", "n_series") == expected

@@ -87,7 +87,8 @@ def test_merged_spans_are_the_runs_of_covered_ticks(spark):
 def test_overlap_join_gives_each_overlapping_pair_once(spark):
     left, right = random_spans(seed=2, count=80), random_spans(seed=3, count=80)
     ends = ("since", "until")
-    joined = overlap_join(span_frame(spark, left), TICK_SPAN, span_frame(spark, right, ends), ends, ["key"], MINUTE)
+    left_frame, right_frame = span_frame(spark, left), span_frame(spark, right, ends)
+    joined = overlap_join(left_frame, TICK_SPAN, right_frame, ends, ["key"], MINUTE)
     expected = [
         (key, *map(tick, (first, last, since, until)))
         for key, first, last in left
@@ -160,7 +161,8 @@ def test_histogram_quantiles(spark):
 
 def test_hold_follows_runs_across_hours(spark):
     met_at = [*range(3), *range(10, 15), *range(238, 720), *range(721, 731)]
-    met = spark.createDataFrame([("a", tick(n), float(n)) for n in met_at], "key string, tick timestamp, value double")
+    rows = [("a", tick(number), float(number)) for number in met_at]
+    met = spark.createDataFrame(rows, "key string, tick timestamp, value double")
     states = hold_for(met, ["key"], F.lit(micros(MINUTE)), Grid(tick(730)))
     summary = states.groupBy("active_at", "state").agg(F.min("tick"), F.max("tick"), F.count("value"))
     assert rows_of(summary) == [

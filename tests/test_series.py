@@ -72,7 +72,8 @@ def test_resends_are_settled_alike_before_and_while_sorting(spark, awkward_table
 
 
 def test_only_whole_container_ids_are_containers(spark):
-    ids = ["/docker/0123456789abcdef", "/", "/docker/abc", "/docker/0123456789abcdef/child", "/docker/0123456789ABC"]
+    whole = "/docker/0123456789abcdef"
+    ids = [whole, f"{whole}/child", "/", "/docker/abc", "/docker/0123456789ABC"]
     memory = samples(spark, [({"id": name}, 0, 1) for name in ids], "container_memory_usage_bytes")
     assert rows_of(panels.container_memory(memory, Grid(at(0))), "short_id") == [("0123456789ab",)]
 
@@ -80,7 +81,8 @@ def test_only_whole_container_ids_are_containers(spark):
 def test_patterns_match_whole_values_and_missing_labels_are_empty(spark):
     links = samples(spark, [({"interface": name}, 0, 1) for name in ("eth0", "flow0", "lo", "dummy0", "")])
     links = vectors.with_labels(links, "interface")
-    assert rows_of(series.match_label(links, "interface", "lo|.*dummy.*"), "interface") == [("dummy0",), ("lo",)]
+    virtual = series.match_label(links, "interface", "lo|.*dummy.*")
+    assert rows_of(virtual, "interface") == [("dummy0",), ("lo",)]
     assert series.exclude_label(links, "interface", "lo|.*dummy.*").count() == 3
     assert rows_of(series.select_series(links, "m_total", interface=""), "label_text") == [("",)]
 

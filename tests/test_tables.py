@@ -77,10 +77,20 @@ def test_a_finished_version_is_not_computed_again(spark, loads, tmp_path):
     assert rows_of(table.ensure(spark, "two", lambda: loads[2])) == LOADS[2]
 
 
+def test_a_folder_that_someone_else_wrote_is_never_replaced(loads, tmp_path):
+    notes = tmp_path / "table" / "notes.txt"
+    notes.parent.mkdir()
+    notes.write_text("keep")
+    with pytest.raises(FileExistsError):
+        Table(str(notes.parent)).replace(loads[0])
+    assert notes.read_text() == "keep"
+
+
 def test_loads_follow_each_other_and_add_up_to_the_table(spark, awkward_tables):
     landed = read_input(spark, awkward_tables, "request_log")
     parts = split_into_loads(landed, 4)
-    ends = [time for part in parts for time in part.selectExpr("min(received_at)", "max(received_at)").first()]
+    ranges = [part.selectExpr("min(received_at)", "max(received_at)").first() for part in parts]
+    ends = [end for first_and_last in ranges for end in first_and_last]
     assert len(parts) == 4
     assert ends == sorted(set(ends))
     assert_same_rows(union_all(parts), landed)

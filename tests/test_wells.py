@@ -25,6 +25,10 @@ def numbered(parameters):
     return [(number, at(0), at(0), *request) for number, request in enumerate(parameters)]
 
 
+def outcomes_of(validated):
+    return [outcome[1:] for outcome in rows_of(validated, "request_id", "status_code", "detail")]
+
+
 def forecast(spark, wells, *parameters):
     asked = input_frame(spark, "forecast_requests", numbered([(True, *parameters)]))
     days = forecasts.forecast(requests.validate_forecast_requests(asked, wells))
@@ -40,7 +44,7 @@ def test_well_requests_are_refused_for_the_first_reason(spark):
         (True, "2026-3-5"): (200, None),
     }
     validated = requests.validate_well_requests(input_frame(spark, "well_requests", numbered(outcomes)))
-    assert [row[1:] for row in rows_of(validated, "request_id", "status_code", "detail")] == [*outcomes.values()]
+    assert outcomes_of(validated) == list(outcomes.values())
 
 
 def test_forecast_requests_are_refused_for_the_first_reason(spark, wells):
@@ -53,12 +57,15 @@ def test_forecast_requests_are_refused_for_the_first_reason(spark, wells):
         (True, "broken", good, good): (404, "No existe el pozo broken"),
         (True, "north", bad, bad): (400, "Formato de fecha inválido en date_start. Use YYYY-MM-DD"),
         (True, "north", good, ""): (400, "Formato de fecha inválido en date_end. Use YYYY-MM-DD"),
-        (True, "north", "2026-03-20", good): (400, "La fecha de inicio no puede ser posterior a la fecha de fin"),
+        (True, "north", "2026-03-20", good): (
+            400,
+            "La fecha de inicio no puede ser posterior a la fecha de fin",
+        ),
         (True, "north", good, good): (200, None),
     }
     asked = input_frame(spark, "forecast_requests", numbered(outcomes))
     validated = requests.validate_forecast_requests(asked, wells)
-    assert [row[1:] for row in rows_of(validated, "request_id", "status_code", "detail")] == [*outcomes.values()]
+    assert outcomes_of(validated) == list(outcomes.values())
 
 
 def test_both_ends_of_the_active_period_count(spark, wells):

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from wellwatch.functions.clock import DAY, floor_time, micros
+from wellwatch.functions.clock import MINUTE, floor_time, micros
 from wellwatch.operators.frames import shuffle_partitions, union_all
 from wellwatch.operators.grid import explode_times
 from wellwatch.operators.timeline import Timeline, time_position
@@ -16,6 +16,7 @@ BROADCAST_LIMIT_BYTES = 32 * 2**20
 HOT_KEY_SHARE = 0.002
 
 _BYTES_PER_FIELD = 8
+_AS_OF_SLICE = 5 * MINUTE
 
 
 def lookup_join(
@@ -87,7 +88,7 @@ def as_of_join(
             versions.select(*keys, version_order.alias("_order"), payload.alias("_version")),
         ]
     )
-    timeline = Timeline(keys, F.col("_order"), 2 * micros(DAY))
+    timeline = Timeline(keys, F.col("_order"), 2 * micros(_AS_OF_SLICE))
     return (
         timeline.previous(mixed, _in_force=F.col("_version"))
         .filter(F.col("_version").isNull() & F.col("_in_force").isNotNull())

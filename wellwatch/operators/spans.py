@@ -32,11 +32,20 @@ def merge_spans(
 def merge_tick_spans(
     spans: DataFrame, keys: Sequence[str], slack: timedelta, sums: Sequence[str] = ()
 ) -> DataFrame:
-    """`merge_spans` on `first_tick` and `last_tick`, sliced by hour."""
+    """`merge_spans` on `first_tick` and `last_tick`, for keys with one span at a time."""
     hour = floor_time("first_tick", HOUR)
     return merge_spans(spans, keys, TICK_SPAN, slack=slack, slice_by=hour, sums=sums)
 
 
+def covered_ticks(spans: DataFrame, keys: Sequence[str], slack: timedelta) -> DataFrame:
+    """`merge_tick_spans` for keys with any number of spans at a time.
+
+    Only the longest span of each starting tick is kept, which bounds a slice by its ticks.
+    """
+    longest = spans.groupBy(*keys, "first_tick").agg(F.max("last_tick").alias("last_tick"))
+    return merge_tick_spans(longest, keys, slack)
+
+
 def _merge(
     spans: DataFrame,
     keys: Sequence[str],

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wellwatch.plans.alerts import causes, rules, tuning
+from wellwatch.plans.alerts import causes, restarts, rules, tuning
 from wellwatch.plans.alerts.evaluation import evaluate_rules
 from wellwatch.plans.samples import availability
 from wellwatch.plans.samples.queries import read_grid, read_history, read_samples
@@ -44,5 +44,10 @@ def rank_alert_causes(spark: SparkSession, source: str) -> DataFrame:
     return causes.rank_causes(*read_history(spark, source))
 
 
+def restart_impact(spark: SparkSession, source: str) -> DataFrame:
+    """Every restart of an instance, and whether it failed more afterwards, as a cue to roll back."""
+    return restarts.restart_impact(*read_history(spark, source))
+
+
 def _history_of(rule: rules.AlertRule, spark: SparkSession, source: str) -> DataFrame:
     return evaluate_rules(*read_history(spark, source), [rule]).drop("summary")

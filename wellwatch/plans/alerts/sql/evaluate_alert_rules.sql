@@ -1,6 +1,8 @@
 -- uses: alert_conditions, stored_samples
 WITH numbered AS (
-    SELECT *, epoch(tick) - 15 * row_number() OVER (PARTITION BY job, alertname, instance ORDER BY tick) AS run
+    SELECT *, epoch(tick) - 15 * row_number() OVER (
+        PARTITION BY job, alertname, instance ORDER BY tick
+    ) AS run
     FROM alert_conditions
 ), held AS (
     SELECT *, min(tick) OVER one_run AS active_at, tick = max(tick) OVER one_run AS is_last,

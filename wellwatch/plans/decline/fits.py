@@ -53,21 +53,31 @@ def fit_each(
 
 
 def linear_fit(producing: DataFrame) -> DataFrame:
-    """The least-squares line of each well, from sums that are formed before the shuffle."""
+    """The least-squares line of each well, its `rmse`, and the `standard_error` of its decline.
+
+    Residuals get a pass of their own. Taking them from the variances would lose half the digits
+    of a close fit.
+    """
     prod, day = F.col("prod"), F.unix_date("prod_date")
     slope = F.regr_slope(prod, day)
-    unexplained = F.greatest(F.var_pop(prod) - slope * F.covar_pop(prod, day), F.lit(0.0))
-    return (
+    lines = (
         producing.groupBy("id_well")
         .agg(
             F.min("prod_date").alias("first_date"),
             F.count("*").alias("n_days"),
             (F.avg(prod) + slope * (F.min(day) - F.avg(day))).alias("base_prod"),
             (0.0 - slope).alias("daily_decline"),
-            F.sqrt(unexplained).alias("rmse"),
         )
         .filter(F.col("n_days") >= MIN_DAYS_FOR_LINE)
     )
+    residual = prod - F.col("base_prod") + F.datediff("prod_date", "first_date") * F.col("daily_decline")
+    rmse = F.sqrt(F.avg(residual * residual))
+    standard_error = rmse / F.sqrt((F.col("n_days") - 2) * F.var_pop(day))
+    return (
+        producing.join(lines, "id_well")
+        .groupBy(*lines.columns)
+        .agg(rmse.alias("rmse"), standard_error.alias("standard_error"))
+    )
 
 
 def robust_fit(producing: DataFrame) -> DataFrame:

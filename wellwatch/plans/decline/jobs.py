@@ -20,7 +20,7 @@ def fit_linear_decline(spark: SparkSession, source: str, output: str | None = No
     """Learn each well's two forecast parameters from its meter and write `linear_declines`."""
     producing = producing_readings(read_input(spark, source, "well_readings"))
     table = Table(f"{output_folder(spark, output)}/linear_declines", sort_by=["id_well"])
-    return table.replace(fits.linear_fit(producing))
+    return table.replace(fits.linear_fit(producing)).drop("standard_error")
 
 
 def predict_well_production(

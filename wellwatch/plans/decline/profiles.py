@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wellwatch.functions.numbers import rounded
-from wellwatch.operators.frames import spread
 from wellwatch.sources.workspace import materialize
 
 PERIODS = 6
@@ -18,6 +17,8 @@ _PROFILE_DECIMALS = 12
 _SETTLED_DISTANCE = 1e-4
 _MAX_ITERATIONS = 1000
 _MAX_SEEDS = 20
+_MIN_PARTITIONS = 4
+_WELLS_PER_PARTITION = 250_000
 
 
 def decline_profiles(producing: DataFrame) -> DataFrame:
@@ -36,12 +37,15 @@ def decline_profiles(producing: DataFrame) -> DataFrame:
 
 def cluster_profiles(profiles: DataFrame, clusters: int = CLUSTERS) -> DataFrame:
     """Add each well's `cluster_id` under k-means, and the cluster's mean profile as `centroid`."""
-    # The seeded start of k-means depends on where rows lie, so they are put in a fixed order.
-    profiles = materialize(spread(profiles, "id_well").sortWithinPartitions("id_well"))
-    possible = profiles.select("profile").distinct().limit(clusters).count()
-    assigned = _assign(profiles, possible)
+    profiles = materialize(profiles)
+    n_wells, n_shapes = profiles.select(F.count("*"), F.count_distinct("profile")).first()
+    # The seeded start of k-means depends on where rows lie, so that is made to depend on the data alone.
+    partitions = _MIN_PARTITIONS + n_wells // _WELLS_PER_PARTITION
+    arranged = profiles.repartition(partitions, "id_well").sortWithinPartitions("id_well")
+    assigned = _assign(arranged, min(clusters, n_shapes))
     means = [F.avg(F.col("profile")[index]) for index in range(PERIODS - 1)]
     centroids = assigned.groupBy("cluster_id").agg(F.array(*means).alias("centroid"))
+    # There are at most `clusters` centroids.
     return assigned.join(F.broadcast(centroids), "cluster_id").select(
         "id_well", "profile", "cluster_id", "centroid"
     )

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wellwatch.plans.decline import fits, profiles
-from wellwatch.plans.wells.readings import producing_readings
+from wellwatch.plans.decline import fits, profiles, reviews
+from wellwatch.plans.wells.queries import read_catalog
+from wellwatch.plans.wells.readings import producing_readings, sound_readings
 from wellwatch.sources.inputs import read_input
 
 
@@ -22,5 +23,15 @@ def cluster_decline_profiles(spark: SparkSession, source: str) -> DataFrame:
     return profiles.cluster_profiles(profiles.decline_profiles(_producing(spark, source)))
 
 
+def catalog_drift(spark: SparkSession, source: str) -> DataFrame:
+    """The wells whose meter shows another decline than the one that their forecasts use."""
+    return reviews.catalog_drift(read_catalog(spark, source), fits.linear_fit(_producing(spark, source)))
+
+
+def shut_in_periods(spark: SparkSession, source: str) -> DataFrame:
+    """Every period in which a well stood still, and the production that it deferred."""
+    return reviews.shut_in_periods(sound_readings(read_input(spark, source, "well_readings")))
+
+
 def _producing(spark: SparkSession, source: str) -> DataFrame:
     return producing_readings(read_input(spark, source, "well_readings"))

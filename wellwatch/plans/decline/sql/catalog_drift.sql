@@ -1,0 +1,16 @@
+-- uses: usable_wells, fit_linear_decline, merge_well_readings
+WITH compared AS (
+    SELECT id_well, listed.daily_decline, n_days, line.daily_decline AS fitted_decline,
+           rmse / sqrt((n_days - 2) * day_variance) AS standard_error
+    FROM usable_wells listed
+    JOIN fit_linear_decline line USING (id_well)
+    JOIN (
+        SELECT id_well, var_pop(prod_date - DATE '1970-01-01') AS day_variance
+        FROM merge_well_readings WHERE quality = 'producing' GROUP BY ALL
+    ) USING (id_well)
+)
+SELECT *, CASE WHEN abs(fitted_decline - daily_decline)
+                    <= greatest(0.25 * abs(fitted_decline), 3 * standard_error, 0.01) THEN 'in_line'
+               WHEN fitted_decline > daily_decline THEN 'optimistic'
+               ELSE 'pessimistic' END AS verdict
+FROM compared

@@ -14,7 +14,7 @@ from wellwatch.functions.clock import MINUTE
 from wellwatch.functions.labels import machine
 from wellwatch.operators.components import connected_components
 from wellwatch.operators.joins import lookup_join, overlap_join
-from wellwatch.operators.spans import TICK_SPAN, merge_tick_spans
+from wellwatch.operators.spans import TICK_SPAN, covered_ticks
 from wellwatch.plans.notifications.firing import ALERT
 from wellwatch.sources.workspace import materialize
 
@@ -49,7 +49,7 @@ def _with_spells(episodes: DataFrame) -> DataFrame:
         .filter((F.col("kind") == "job_spell") | (F.col("place") != ""))
     )
     spells = materialize(
-        merge_tick_spans(placed, place, slack=timedelta(0))
+        covered_ticks(placed, place, slack=timedelta(0))
         .withColumnsRenamed({"first_tick": "spell_start", "last_tick": "spell_end"})
         .withColumn("spell", F.monotonically_increasing_id())
     )

@@ -46,7 +46,7 @@ def scrapes_to_notifications(
     scrapes, grid = ingest.distinct_scrapes(landed), Grid.through(landed)
 
     version = _fingerprint(scrapes)
-    Table(f"{output}/malformed_lines").ensure(spark, version, lambda: ingest.malformed_lines(landed))
+    Table(f"{output}/malformed_lines").ensure(spark, version, lambda: ingest.malformed_lines(scrapes))
     samples = series_table(f"{output}/samples").ensure(
         spark, version, lambda: with_day(ingest.ingest_scrapes(scrapes), "ts")
     )
@@ -55,7 +55,8 @@ def scrapes_to_notifications(
         spark, version, lambda: with_day(evaluate_rules(samples, grid, rules), "tick")
     )
     version += repr(route)
-    outbox = _outbox(output).ensure(spark, version, lambda: _messages(firing.history_spans(history), grid, route))
+    spans = firing.history_spans(history)
+    outbox = _outbox(output).ensure(spark, version, lambda: _messages(spans, grid, route))
     return outbox.drop("day")
 
 

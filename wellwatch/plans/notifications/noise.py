@@ -7,7 +7,7 @@ from wellwatch.functions.clock import MINUTE
 from wellwatch.operators.grid import Grid
 from wellwatch.operators.holds import RESOLVED
 from wellwatch.operators.joins import overlap_join
-from wellwatch.operators.spans import TICK_SPAN, merge_tick_spans
+from wellwatch.operators.spans import TICK_SPAN, covered_ticks, merge_tick_spans
 from wellwatch.plans.notifications.firing import ALERT, GROUP
 
 FLAP_WINDOW = 5 * MINUTE
@@ -50,7 +50,7 @@ def cooccurrence(episodes: DataFrame, grid: Grid) -> DataFrame:
     starts = episodes.groupBy(
         "job", F.col("alertname").alias("target_alert"), F.col("first_tick").alias("start")
     ).agg(F.count("*").alias("n_starts"))
-    busy = merge_tick_spans(episodes, GROUP, grid.step).withColumnRenamed("alertname", "source_alert")
+    busy = covered_ticks(episodes, GROUP, grid.step).withColumnRenamed("alertname", "source_alert")
     covered = (
         overlap_join(starts, ("start", "start"), busy, TICK_SPAN, ["job"], _JOIN_CELL)
         .filter(F.col("source_alert") != F.col("target_alert"))

@@ -28,7 +28,7 @@ from wellwatch.operators.frames import union_all
 from wellwatch.operators.grid import STEP, Grid, explode_times
 from wellwatch.operators.holds import FIRING, RESOLVED
 from wellwatch.operators.joins import overlap_join
-from wellwatch.operators.spans import TICK_SPAN, merge_tick_spans
+from wellwatch.operators.spans import TICK_SPAN, covered_ticks
 from wellwatch.plans.notifications.firing import GROUP, MEMBER, MUTED_SEVERITY, MUTING_SEVERITY
 from wellwatch.settings import with_settings
 from wellwatch.sources.workspace import materialize
@@ -98,7 +98,7 @@ def group_openings(
     on_grid = spans.filter(grid.contains(F.col("last_tick"))).withColumn(
         "first_tick", ceil_time(grid.clip_start(F.col("first_tick")), grid.step)
     )
-    busy = merge_tick_spans(on_grid, GROUP, grid.step).withColumn("sent_at", F.lit(None).cast("timestamp"))
+    busy = covered_ticks(on_grid, GROUP, grid.step).withColumn("sent_at", F.lit(None).cast("timestamp"))
     if earlier is not None:
         busy = union_all([busy, earlier.withColumnRenamed("opened_at", "first_tick")])
     busy = busy.withColumns({end: F.unix_micros(end) for end in TICK_SPAN})

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wellwatch.operators import series
 from wellwatch.operators.grid import Grid
 from wellwatch.plans.metrics import is_counter
-from wellwatch.plans.samples import audits, availability, reading, summaries
+from wellwatch.plans.samples import audits, availability, backfill, reading, summaries
 from wellwatch.plans.samples.store import sample_history, stored_samples
 from wellwatch.sources.inputs import read_input
 
@@ -77,6 +77,11 @@ def series_cardinality(spark: SparkSession, source: str) -> DataFrame:
     return audits.series_cardinality(read_input(spark, source, "metric_samples"))
 
 
+def sample_lateness(spark: SparkSession, source: str) -> DataFrame:
+    """How many samples a stream would miss under each allowed delay, for choosing that setting."""
+    return backfill.lateness(read_input(spark, source, "metric_samples"))
+
+
 def histogram_integrity(spark: SparkSession, source: str) -> DataFrame:
     """The latency histogram snapshots that would distort quantiles."""
     return audits.histogram_faults(read_samples(spark, source))

@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wellwatch.plans.samples.store import series_table, stored_samples
 from wellwatch.plans.scrapes import export, ingest
-from wellwatch.sources import files
 from wellwatch.sources.inputs import input_path, read_input
 from wellwatch.sources.tables import Table, with_day
-from wellwatch.sources.workspace import output_folder
+from wellwatch.sources.workspace import concurrently, output_folder
 
 
 def ingest_scrapes(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -16,10 +15,13 @@ def ingest_scrapes(spark: SparkSession, source: str, output: str | None = None)
     Writes `samples` and `malformed_lines`. Returns the samples.
     """
     output = output_folder(spark, output)
-    landed = read_input(spark, source, "scrapes")
-    Table(f"{output}/malformed_lines").replace(ingest.malformed_lines(landed))
-    samples = ingest.ingest_scrapes(ingest.distinct_scrapes(landed))
-    return series_table(f"{output}/samples").replace(with_day(samples, "ts")).drop("day")
+    scrapes = ingest.distinct_scrapes(read_input(spark, source, "scrapes"))
+    samples, _ = concurrently(
+        spark,
+        lambda: series_table(f"{output}/samples").replace(with_day(ingest.ingest_scrapes(scrapes), "ts")),
+        lambda: Table(f"{output}/malformed_lines").replace(ingest.malformed_lines(scrapes)),
+    )
+    return samples.drop("day")
 
 
 def export_metric_snapshots(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -27,8 +29,5 @@ def export_metric_snapshots(spark: SparkSession, source: str, output: str | None
 
     Writes `scrapes.parquet`, which makes the output folder an input folder for `ingest_scrapes`.
     """
-    output = output_folder(spark, output)
-    if files.is_same(spark, source, output):
-        raise ValueError("the output folder must not be the input folder, whose scrapes it would replace")
     snapshots = export.export_snapshots(stored_samples(read_input(spark, source, "metric_samples")))
-    return Table(input_path(output, "scrapes")).replace(snapshots).drop("received_at")
+    return Table(input_path(output_folder(spark, output), "scrapes")).replace(snapshots).drop("received_at")

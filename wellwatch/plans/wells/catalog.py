@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wellwatch.functions.clock import DAY
 from wellwatch.functions.dates import parse_date
 from wellwatch.functions.numbers import is_finite
 from wellwatch.operators.frames import greatest_per_key
@@ -62,9 +61,9 @@ def effective_entries(catalog: DataFrame, updates: DataFrame) -> DataFrame:
 
 def catalog_history(entries: DataFrame) -> DataFrame:
     """Each version of each well, in force from `valid_from` until just before `valid_to`."""
-    timeline = Timeline.by_time(["id_well"], width=DAY)
     return (
-        timeline.following(entries, valid_to=F.col("ts"))
+        Timeline.by_time(["id_well"])
+        .following(entries, valid_to=F.col("ts"))
         .filter(~F.col("deleted"))
         .select("id_well", "update_id", F.col("ts").alias("valid_from"), "valid_to", *RECORD)
     )

@@ -1,0 +1,3 @@
+-- uses: validate_well_requests, usable_wells
+SELECT request_id, id_well, name
+FROM validate_well_requests JOIN usable_wells ON query_date BETWEEN active_from AND active_until

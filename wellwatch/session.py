@@ -23,6 +23,7 @@ SQL_DEFAULTS = {
     # File sizes say little about rows that are exploded later, so broadcast by measured size only.
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "16m",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Samples and snapshots compress about thirtyfold: a small split already holds a lot of work.
     "spark.sql.files.maxPartitionBytes": "32m",
     "spark.sql.files.openCostInBytes": "256k",

@@ -19,10 +19,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def is_same(spark: SparkSession, one: str, other: str) -> bool:
-    """Whether two spellings name the same path."""
-    first, second = (system.makeQualified(path) for system, path in (_locate(spark, one), _locate(spark, other)))
-    return first.equals(second)
+def qualified(spark: SparkSession, path: str) -> str:
+    """The full spelling of a path, with its scheme."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
 
 
 def read_marker(spark: SparkSession, path: str) -> str:

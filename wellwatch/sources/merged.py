@@ -55,7 +55,8 @@ class MergedTable:
         contest = self._rivals(load).withColumn("_stored", F.lit(True))
         contest = contest.unionByName(load.withColumn("_stored", F.lit(False)))
         verdicts = materialize(self._verdicts(contest))
-        outdated, any_disputed = verdicts.select(
+        changed, outdated, any_disputed = verdicts.select(
+            F.collect_set(F.when(F.expr("NOT _stored"), self._partition_name())),
             F.collect_set(F.when(F.expr("_known AND NOT _stored"), self._partition_name())),
             F.bool_or("_disputed"),
         ).first()
@@ -68,7 +69,8 @@ class MergedTable:
             stored = self.table.read(spark, load.schema).filter(in_outdated)
             incoming = changes.filter(in_outdated)
             self._rewrite(stored.join(incoming, list(self.key), "left_anti").unionByName(incoming))
-        self.table.append(changes.filter(~in_outdated))
+        if len(changed) > len(outdated):
+            self.table.append(changes.filter(~in_outdated))
 
     def merge_all(self, loads: Sequence[DataFrame]) -> DataFrame:
         """Merge one load after the other and return the table's content."""

@@ -75,12 +75,23 @@ class Table:
         schema, _, written = files.read_marker(spark, marker).partition("\n")
         if written == version:
             return self.read(spark, StructType.fromJson(json.loads(schema)))
+        self._claim(spark)
         files.write_marker(spark, marker, "")
         rows = self.replace(compute())
         files.write_marker(spark, marker, f"{rows.schema.json()}\n{version}")
         return rows
 
+    def _claim(self, spark: SparkSession) -> None:
+        """Mark a new folder as a table, and refuse any other, so that no foreign file is replaced."""
+        parent, _, name = self.path.rpartition("/")
+        marker = f"{parent}/.{name}.table"
+        if not files.exists(spark, marker):
+            if files.exists(spark, self.path):
+                raise FileExistsError(f"{self.path} exists and was not written by this library")
+            files.write_marker(spark, marker, "")
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        self._claim(rows.sparkSession)
         if self.cluster_time:
             clustered = rows.withColumn("_cluster", floor_time(self.cluster_time, CLUSTER_WIDTH))
             rows = clustered.hint("rebalance", *self.partition_by, "_cluster").drop("_cluster")
