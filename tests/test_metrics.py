@@ -16,7 +16,7 @@ from wellwatch.plans.dashboard.jobs import refresh_dashboard
 from wellwatch.plans.dashboard.queries import total_requests
 from wellwatch.plans.samples import audits, reading, store
 from wellwatch.plans.samples import jobs as sample_jobs
-from wellwatch.plans.samples.queries import read_samples
+from wellwatch.plans.samples.source import read_samples
 from wellwatch.plans.scrapes import ingest
 from wellwatch.plans.scrapes import jobs as scrape_jobs
 from wellwatch.plans.traffic import counters, reports

@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support.tables import at
+from tests.support.tables import assert_same_rows, at, stated_result
 from wellwatch.functions.clock import HOUR, MINUTE, micros
 from wellwatch.operators.grid import Grid
 from wellwatch.operators.joins import lookup_join
@@ -14,6 +14,8 @@ from wellwatch.operators.timeline import Timeline
 from wellwatch.plans.alerts.evaluation import evaluate_rules
 from wellwatch.plans.dashboard import panels
 from wellwatch.plans.samples import queries as samples
+from wellwatch.plans.samples.jobs import merge_sample_store
+from wellwatch.plans.samples.source import read_for_grid, read_history
 from wellwatch.plans.scrapes import queries as scrapes
 from wellwatch.plans.traffic.queries import slowest_requests
 from wellwatch.plans.wells import queries as wells
@@ -54,13 +56,23 @@ def test_reading_series_takes_one_shuffle_and_one_sort(spark, small_tables, quer
 
 
 def test_metric_and_time_reach_the_scan(spark, small_tables):
-    history, grid = samples.read_history(spark, small_tables)
+    history, grid = read_history(spark, small_tables)
     plan = plan_of(panels.total_requests(history, grid.last(HOUR)))
     pushed = re.search(r"PushedFilters: \[(.*?)\]", plan)[1]
     assert "EqualTo(metric,http_requests_total)" in pushed
     assert "GreaterThanOrEqual(ts," in pushed
 
 
+def test_a_written_store_is_a_source_that_is_pruned_by_metric_and_day(spark, small_tables, tmp_path):
+    merge_sample_store(spark, small_tables, str(tmp_path), loads=1)
+    assert_same_rows(samples.counter_rate(spark, str(tmp_path)), stated_result("counter_rate", small_tables))
+
+    grid = Grid(at(3500)).last(MINUTE)
+    plan = plan_of(panels.total_requests(read_for_grid(spark, str(tmp_path), grid), grid))
+    pruning = re.search(r"PartitionFilters: \[(.*?)\]", plan)[1]
+    assert "http_requests_total" in pruning and "2026-04-07" in pruning
+
+
 @pytest.mark.parametrize("query", [scrapes.scrape_gaps, scrapes.target_up])
 def test_bodies_are_read_only_for_parsing(spark, small_tables, query):
     assert "body" not in plan_of(query(spark, small_tables))
@@ -72,7 +84,7 @@ def test_the_slowest_requests_are_cut_before_the_shuffle(spark, small_tables):
 
 def test_heavy_plans_have_no_python_and_no_cross_join(spark, small_tables):
     frames = [
-        evaluate_rules(*samples.read_history(spark, small_tables)),
+        evaluate_rules(*read_history(spark, small_tables)),
         scrapes.parse_scrape_lines(spark, small_tables),
         wells.active_wells_by_date(spark, small_tables),
         wells.field_production_outlook(spark, small_tables),

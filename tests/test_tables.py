@@ -70,6 +70,14 @@ def test_a_stop_in_the_middle_of_a_rewrite_loses_nothing(spark, merged, loads, t
     assert rows_of(merged.merge_all(loads[1:])) == [*MERGED, bystander]
 
 
+def test_files_that_a_killed_append_left_behind_are_not_added(merged, loads, tmp_path):
+    merged.merge_all(loads)
+    uncommitted = tmp_path / "table" / "_temporary" / "0" / "task_202601010000_0001_m_000000"
+    uncommitted.mkdir(parents=True)
+    (tmp_path / "table" / "part=c").rename(uncommitted / "part=c")
+    assert rows_of(merged.merge_all(loads[2:])) == MERGED
+
+
 def test_a_finished_version_is_not_computed_again(spark, loads, tmp_path):
     table = Table(f"{tmp_path}/table", ["part"])
     table.ensure(spark, "one", lambda: loads[1])

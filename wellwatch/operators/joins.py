@@ -1,5 +1,6 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
+import math
 from collections.abc import Sequence
 from datetime import timedelta
 
@@ -15,6 +16,8 @@ from wellwatch.operators.timeline import Timeline, time_position
 BROADCAST_LIMIT_BYTES = 32 * 2**20
 HOT_KEY_SHARE = 0.002
 
+_KEY_BUCKETS = 2**16
+_SALTS_PER_PARTITION = 8
 _BYTES_PER_FIELD = 8
 _AS_OF_SLICE = 5 * MINUTE
 
@@ -35,10 +38,7 @@ def lookup_join(
     if _size_in_bytes(lookup) <= broadcast_limit:
         return facts.join(F.broadcast(lookup), list(keys), how)
 
-    key_hash = F.xxhash64(*keys)
-    # The frequent-items summary holds at most 1 / HOT_KEY_SHARE keys, whatever the input.
-    hot_keys = facts.select(key_hash.alias("key")).freqItems(["key"], HOT_KEY_SHARE).first()[0]
-    salts = F.when(key_hash.isin(hot_keys), shuffle_partitions(facts)).otherwise(1)
+    salts = _salts(facts, keys)
     salted = facts.withColumn("_salt", F.pmod(F.hash(*facts.columns), salts))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
@@ -96,6 +96,19 @@ def as_of_join(
     )
 
 
+def _salts(facts: DataFrame, keys: Sequence[str]) -> Column:
+    """The number of salts for a row's key: one, or for a hot key as many as its share calls for.
+
+    Keys are counted in a fixed number of hash buckets, which bounds the summary whatever the input.
+    """
+    bucket = F.pmod(F.hash(*keys), _KEY_BUCKETS)
+    counts = dict(facts.groupBy(bucket).count().collect())
+    total, all_salts = sum(counts.values()), _SALTS_PER_PARTITION * shuffle_partitions(facts)
+    hot = {key: math.ceil(all_salts * n / total) for key, n in counts.items() if n > HOT_KEY_SHARE * total}
+    buckets, salts = (F.lit(list(side)).cast("array<int>") for side in (hot.keys(), hot.values()))
+    return F.coalesce(F.try_element_at(F.map_from_arrays(buckets, salts), bucket), F.lit(1))
+
+
 def _size_in_bytes(rows: DataFrame) -> int:
     """The measured size of a frame of scalar columns."""
     size = F.lit(_BYTES_PER_FIELD * (len(rows.columns) + 1)).cast("bigint")

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wellwatch.plans.alerts import causes, restarts, rules, tuning
 from wellwatch.plans.alerts.evaluation import evaluate_rules
 from wellwatch.plans.samples import availability
-from wellwatch.plans.samples.queries import read_grid, read_history, read_samples
+from wellwatch.plans.samples.source import read_grid, read_history, read_samples
 
 
 def alert_api_down(spark: SparkSession, source: str) -> DataFrame:

@@ -3,12 +3,10 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wellwatch.operators.grid import Grid
 from wellwatch.plans.dashboard import board
-from wellwatch.plans.samples.store import sample_history
-from wellwatch.sources.inputs import read_input
+from wellwatch.plans.samples.source import read_for_grid, read_grid
 from wellwatch.sources.tables import Table
 from wellwatch.sources.workspace import output_folder
 
@@ -22,9 +20,8 @@ def refresh_dashboard(
     and are sorted by job, so reading one deployment skips the others' row groups. Returns the panels.
     """
     output = output_folder(spark, output)
-    landed = read_input(spark, source, "metric_samples")
-    grid = (Grid.through(landed) if end is None else Grid(end)).last(board.TIME_RANGE)
-    samples, _ = sample_history(landed.filter(grid.extended_back(board.REACH).contains(F.col("ts"))))
+    grid = (read_grid(spark, source) if end is None else Grid(end)).last(board.TIME_RANGE)
+    samples = read_for_grid(spark, source, grid)
     table = Table(f"{output}/panels", ["panel"], ["job", "instance", "label_text", "legend", "tick"])
     published = table.replace(board.all_panels(samples, grid))
     Table(f"{output}/headlines", sort_by=["job"]).replace(board.headlines(published))

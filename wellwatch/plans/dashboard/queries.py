@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wellwatch.plans.dashboard import board, capacity, panels
-from wellwatch.plans.samples.queries import read_grid, read_history, read_samples
 from wellwatch.plans.samples.reading import bucket_rates, request_rates
+from wellwatch.plans.samples.source import read_for_grid, read_grid, read_history, read_samples
 
 
 def total_requests(spark: SparkSession, source: str) -> DataFrame:
@@ -64,8 +64,8 @@ def forecast_latency_quantiles(spark: SparkSession, source: str) -> DataFrame:
 
 def dashboard_headlines(spark: SparkSession, source: str) -> DataFrame:
     """The current number and colour of the four single-value panels, for every deployment."""
-    samples, grid = read_history(spark, source)
-    return board.headlines(board.single_value_panels(samples, grid.last(board.TIME_RANGE)))
+    grid = read_grid(spark, source).last(board.TIME_RANGE)
+    return board.headlines(board.single_value_panels(read_for_grid(spark, source, grid), grid))
 
 
 def container_sizing(spark: SparkSession, source: str) -> DataFrame:

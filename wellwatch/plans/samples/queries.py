@@ -3,28 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wellwatch.operators import series
-from wellwatch.operators.grid import Grid
 from wellwatch.plans.metrics import is_counter
 from wellwatch.plans.samples import audits, availability, backfill, reading, summaries
-from wellwatch.plans.samples.store import sample_history, stored_samples
+from wellwatch.plans.samples.source import read_history, read_samples
 from wellwatch.sources.inputs import read_input
 
 
-def read_samples(spark: SparkSession, source: str) -> DataFrame:
-    """The landed samples, settled to one value per series and time."""
-    return stored_samples(read_input(spark, source, "metric_samples"))
-
-
-def read_grid(spark: SparkSession, source: str) -> Grid:
-    """The grid through the latest landed sample."""
-    return Grid.through(read_input(spark, source, "metric_samples"))
-
-
-def read_history(spark: SparkSession, source: str) -> tuple[DataFrame, Grid]:
-    """The samples as the operators on series take them, and the grid through the latest one."""
-    return sample_history(read_input(spark, source, "metric_samples"))
-
-
 def select_series(spark: SparkSession, source: str) -> DataFrame:
     """Raw samples for selectors made of a metric and equal, matching or excluded label values."""
     return reading.named_selections(read_samples(spark, source))

@@ -8,12 +8,14 @@ WITH series AS (
            unnest(generate_series(first_tick, last_tick, INTERVAL 15 SECOND)) AS tick
     FROM series
 ), by_bound AS (
-    SELECT ticks.*, bound, count(*) AS requests, sum(duration_s) AS duration_sum,
-           count(*) FILTER (duration_s <= bound) AS n
-    FROM ticks
-    JOIN observed_requests seen USING (job, instance, handler, method, status)
-    JOIN latency_bounds ON seen.tick <= ticks.tick
-    GROUP BY ALL
+    SELECT job, instance, handler, method, status, tick, bound,
+           (sum(count(duration_s)) OVER so_far)::BIGINT AS requests,
+           sum(sum(duration_s)) OVER so_far AS duration_sum,
+           (sum(count(*) FILTER (duration_s <= bound)) OVER so_far)::BIGINT AS n
+    FROM (SELECT *, unnest((SELECT list(bound) FROM latency_bounds)) AS bound FROM ticks)
+    LEFT JOIN observed_requests USING (job, instance, handler, method, status, tick)
+    GROUP BY job, instance, handler, method, status, tick, bound
+    WINDOW so_far AS (PARTITION BY job, instance, handler, method, status, bound ORDER BY tick)
 )
 SELECT job, instance, handler, method, status, tick, requests, max(duration_sum) AS duration_sum,
        list(n ORDER BY bound) AS buckets

@@ -11,6 +11,7 @@ from wellwatch.functions.numbers import rounded
 from wellwatch.operators.frames import spread, union_all
 from wellwatch.operators.timeline import DAYS_PER_SLICE, Timeline
 from wellwatch.plans.wells.forecasts import with_volume
+from wellwatch.sources.workspace import materialize
 
 DAYS_PER_YEAR = 365
 
@@ -55,21 +56,20 @@ def field_outlook(catalog: DataFrame, start: date, end: date) -> DataFrame:
     producing = wells.withColumns({"first": first, "last": last}).filter("first <= last")
     on_a_line = model.has_even_steps() & (F.abs(model.base) + F.abs(model.decline) < _EXACT_LIMIT)
     line = {
-        "base": F.rint(model.base * HUNDREDTHS).cast(_EXACT_TYPE),
-        "decline": F.rint(model.decline * HUNDREDTHS).cast(_EXACT_TYPE),
+        name: F.when(on_a_line, F.rint(parameter * HUNDREDTHS)).cast(_EXACT_TYPE)
+        for name, parameter in (("base", model.base), ("decline", model.decline))
     }
     contributions = union_all(
         [
             catalog.sparkSession.range(last_day + 1).select(F.col("id").cast("int").alias("day")),
             _enter_and_leave(wells, active_wells=F.lit(1)),
-            _enter_and_leave(producing, producing_wells=F.lit(1)),
-            _enter_and_leave(producing.filter(on_a_line), **line),
+            _enter_and_leave(producing, producing_wells=F.lit(1), **line),
             _day_by_day(producing.filter(~on_a_line), model),
         ]
     )
 
     running = ("active_wells", "producing_wells", *line)
-    daily = (
+    daily = materialize(
         contributions.filter(F.col("day") <= last_day)
         .groupBy("day")
         .agg(*[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in (*running, "prod")])

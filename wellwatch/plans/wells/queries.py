@@ -124,4 +124,5 @@ def _forecast_requests(spark: SparkSession, source: str) -> DataFrame:
 
 
 def _accepted_forecasts(spark: SparkSession, source: str) -> DataFrame:
-    return _forecast_requests(spark, source).filter(requests.is_accepted())
+    asked = read_requests(spark, source, "forecast_requests")
+    return requests.accepted_forecast_requests(asked, read_catalog(spark, source))

@@ -52,23 +52,30 @@ def lookup_wells(requests: DataFrame, catalog: DataFrame, how: str = "inner") ->
 
 def validate_forecast_requests(requests: DataFrame, catalog: DataFrame) -> DataFrame:
     """Add the well's parameters, `status_code`, `detail` and, if accepted, the parsed range."""
-    return _check_forecast_requests(lookup_wells(requests, catalog.drop("name"), "left"))
+    with_wells = lookup_wells(_with_parsed_range(requests), catalog.drop("name"), "left")
+    return _apply_checks(with_wells, _forecast_checks(), parsed_columns=["start_date", "end_date"])
+
+
+def accepted_forecast_requests(requests: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The requests that pass all checks, with the well's parameters and the parsed range."""
+    return _passing(lookup_wells(_with_parsed_range(requests), catalog.drop("name")), _forecast_checks())
 
 
 def accepted_as_of_request(requests: DataFrame, entries: DataFrame) -> DataFrame:
     """The requests that the catalog accepted as it stood when each was made, with that version."""
-    versions = entries.select(
-        "id_well", F.col("ts").alias("since"), "update_id", "base_prod", "daily_decline"
-    )
+    versions = entries.selectExpr("id_well", "ts AS since", "update_id", "base_prod", "daily_decline")
     with_version = as_of_join(requests, "ts", versions, "since", ["id_well"])
-    return _check_forecast_requests(with_version).filter(is_accepted())
+    return _passing(_with_parsed_range(with_version), _forecast_checks())
 
 
-def _check_forecast_requests(with_wells: DataFrame) -> DataFrame:
-    parsed = with_wells.withColumns(
+def _with_parsed_range(requests: DataFrame) -> DataFrame:
+    return requests.withColumns(
         {"start_date": parse_date(F.col("date_start")), "end_date": parse_date(F.col("date_end"))}
     )
-    checks = [
+
+
+def _forecast_checks() -> list[Check]:
+    return [
         _authorized(),
         *[_present(parameter) for parameter in ("id_well", "date_start", "date_end")],
         Check(F.col("base_prod").isNull(), HTTPStatus.NOT_FOUND, UNKNOWN_WELL),
@@ -76,7 +83,6 @@ def _check_forecast_requests(with_wells: DataFrame) -> DataFrame:
         _valid_date("date_end", "end_date"),
         Check(F.col("start_date") > F.col("end_date"), HTTPStatus.BAD_REQUEST, REVERSED_RANGE),
     ]
-    return _apply_checks(parsed, checks, parsed_columns=["start_date", "end_date"])
 
 
 def _authorized() -> Check:
@@ -92,6 +98,13 @@ def _valid_date(parameter: str, parsed: str) -> Check:
     return Check(F.col(parsed).isNull(), HTTPStatus.BAD_REQUEST, detail)
 
 
+def _passing(requests: DataFrame, checks: Sequence[Check]) -> DataFrame:
+    """Without the order of the checks to keep, Spark can apply each as early as its columns allow."""
+    for check in checks:
+        requests = requests.filter(~check.fails)
+    return requests
+
+
 def _apply_checks(
     requests: DataFrame, checks: Sequence[Check], parsed_columns: Sequence[str]
 ) -> DataFrame:

@@ -11,7 +11,7 @@ from wellwatch.operators.frames import standing
 from wellwatch.operators.joins import lookup_join
 from wellwatch.sources import files
 from wellwatch.sources.tables import Table
-from wellwatch.sources.workspace import materialize
+from wellwatch.sources.workspace import concurrently, materialize
 
 BUCKETS_SETTING = "spark.wellwatch.table.buckets"
 DEFAULT_BUCKETS = 8
@@ -60,17 +60,19 @@ class MergedTable:
             F.collect_set(F.when(F.expr("_known AND NOT _stored"), self._partition_name())),
             F.bool_or("_disputed"),
         ).first()
-        if any_disputed:
-            self._set_aside_losers(contest.drop("_stored"), verdicts.filter("_disputed"))
-
         changes = verdicts.filter("NOT _stored").select(*load.columns)
         in_outdated = self._partition_name().isin(outdated)
+
+        additions = []
+        if any_disputed:
+            additions.append(lambda: self._set_aside_losers(contest, verdicts))
+        if len(changed) > len(outdated):
+            additions.append(lambda: self.table.append(changes.filter(~in_outdated)))
+        concurrently(spark, *additions)
         if outdated:
             stored = self.table.read(spark, load.schema).filter(in_outdated)
             incoming = changes.filter(in_outdated)
             self._rewrite(stored.join(incoming, list(self.key), "left_anti").unionByName(incoming))
-        if len(changed) > len(outdated):
-            self.table.append(changes.filter(~in_outdated))
 
     def merge_all(self, loads: Sequence[DataFrame]) -> DataFrame:
         """Merge one load after the other and return the table's content."""
@@ -108,13 +110,12 @@ class MergedTable:
             .filter("_disputed OR NOT _stored")
         )
 
-    def _set_aside_losers(self, contest: DataFrame, disputed: DataFrame) -> None:
-        """Runs before the table changes, so that a stop in between loses no displaced row."""
-        value = F.col(self.conflicts.column)
-        winning = disputed.select(*self.key, value.alias("_winning"))
-        losers = lookup_join(contest, winning, self.key).filter(~value.eqNullSafe(F.col("_winning")))
-        distinct_rows = MergedTable(self.conflicts.table, key=contest.columns)
-        distinct_rows.merge(materialize(losers.select(*contest.columns)))
+    def _set_aside_losers(self, contest: DataFrame, verdicts: DataFrame) -> None:
+        """Runs before any row is replaced, so that a stop in between loses none."""
+        rows, value = contest.drop("_stored"), F.col(self.conflicts.column)
+        winning = verdicts.filter("_disputed").select(*self.key, value.alias("_winning"))
+        losers = lookup_join(rows, winning, self.key).filter(~value.eqNullSafe(F.col("_winning")))
+        MergedTable(self.conflicts.table, key=rows.columns).merge(materialize(losers.select(*rows.columns)))
 
     def _partition_name(self) -> Column:
         return F.concat_ws("/", *[F.col(name).cast("string") for name in self.table.partition_by])

@@ -1,6 +1,7 @@
 """Output tables: plain Parquet or JSON folders that any Spark job can read."""
 
 import json
+import secrets
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -67,7 +68,9 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         """Add `rows` to the table."""
-        self._writer(rows).mode("append").save()
+        # Under a shared attempt number, Hadoop would also commit the files that a killed job left behind.
+        attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
+        self._writer(rows).mode("append").options(**attempt).save()
 
     def ensure(self, spark: SparkSession, version: str, compute: Callable[[], DataFrame]) -> DataFrame:
         """Replace the content by `compute()`, unless this `version` was written to its end before."""

@@ -3,6 +3,7 @@
 import tempfile
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import TypeVar
 from uuid import uuid4
 
@@ -40,11 +41,17 @@ def output_folder(spark: SparkSession, given: str | None = None) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a reliable checkpoint, which cuts their lineage."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    # With columns of its own, the checkpoint can be joined with the frame that it came from.
+    return rows.toDF(*rows.columns).checkpoint()
+
+
+def materialize_all(*frames: DataFrame) -> list[DataFrame]:
+    """`materialize` independent frames side by side."""
+    return concurrently(frames[0].sparkSession, *[partial(materialize, rows) for rows in frames])
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Run independent Spark actions side by side, so that one's last tasks don't idle the cluster."""
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor() as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
