@@ -18,7 +18,7 @@ BAD_DATES = (None, "", "2026-02-30", "0000-01-01", "2026-003-1", "2026-03-15\n",
 TARGETS = [(job, f"m{number}:80") for job in ("api", "API", "") for number in (1, 2)]
 HANDLERS = ("/api/v1/forecast", "/health", 'a"b\\n,le=', None)
 CONTAINER = "/docker/0123456789abcdef"
-ODD_SERIES = (("up", {"probe": "x"}, 0.0), ("", {}, 1.0), ("a/b=%", {}, -1.0))
+ODD_SERIES = (("up", {"probe": "x"}, 0.0), ("", {}, 1.0), ("ñ/=%" * 80 + "_total", {}, -1.0))
 SEVERITIES = ("critical", "warning", "warning", "Warning", None)
 
 # Seconds between a series' rows. Most keep it on a 15-second beat; some test a boundary.
@@ -187,6 +187,7 @@ ODD_LINES = (
     "",
     " \t# remark",
     "up 5",
+    "long" * 80 + " 1",
     "twice 1\ntwice{} 2",
     '\tjob:rate{a1="x",a="}, #",b="",} -.5E+1 -17 ',
     'same{a="1",a=""} 1',

@@ -28,8 +28,9 @@ def loads(spark):
 
 @pytest.fixture
 def merged(tmp_path):
-    conflicts = Conflicts("value", Table(f"{tmp_path}/losers", ["part"]))
-    return MergedTable(Table(f"{tmp_path}/table", ["part"]), ["key"], ["version"], conflicts)
+    conflicts = Conflicts("value", Table(f"{tmp_path}/losers", ["part"], free_text="part"))
+    table = Table(f"{tmp_path}/table", ["part"], free_text="part")
+    return MergedTable(table, ["key"], ["version"], conflicts)
 
 
 def data_files(folder):
@@ -42,6 +43,14 @@ def test_the_order_of_loads_does_not_matter(spark, merged, loads, tmp_path, orde
     assert rows_of(spark.read.parquet(f"{tmp_path}/losers"), "key", "value") == [(1, 1.0), (2, 9.0)]
 
 
+def test_values_that_cannot_name_a_folder_share_one_and_survive_its_rewrite(spark, merged):
+    names = ["", "x" * 300, "año/🛢", "__HIVE_DEFAULT_PARTITION__", "_other"]
+    rows = [(key, 1, 0.0, name) for key, name in enumerate(names)]
+    update = (0, 2, 0.0, "")
+    result = merged.merge_all([spark.createDataFrame(load, SCHEMA) for load in (rows, [update])])
+    assert rows_of(result) == [update, *rows[1:]]
+
+
 def test_a_replay_touches_no_file(merged, loads, tmp_path):
     merged.merge_all(loads)
     before = data_files(tmp_path)
@@ -79,7 +88,7 @@ def test_files_that_a_killed_append_left_behind_are_not_added(merged, loads, tmp
 
 
 def test_a_finished_version_is_not_computed_again(spark, loads, tmp_path):
-    table = Table(f"{tmp_path}/table", ["part"])
+    table = Table(f"{tmp_path}/table", ["part"], free_text="part")
     table.ensure(spark, "one", lambda: loads[1])
     assert rows_of(table.ensure(spark, "one", lambda: pytest.fail("computed again"))) == LOADS[1]
     assert rows_of(table.ensure(spark, "two", lambda: loads[2])) == LOADS[2]

@@ -3,6 +3,7 @@
 Totals come from closed forms, so their cost does not grow with the length of a range.
 """
 
+import sys
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -64,7 +65,9 @@ class LinearDecline:
 
     def _turning_day(self) -> Column:
         """The last day before the line crosses the height that rounds to zero."""
-        return whole_part(F.try_divide(self.base - 0.5 / HUNDREDTHS, self.decline))
+        # Half a hundredth vanishes from a huge base, so the margin is never less than its last digit.
+        margin = F.greatest(F.lit(0.5 / HUNDREDTHS), F.abs(self.base) * sys.float_info.epsilon)
+        return whole_part(F.try_divide(self.base - margin, self.decline))
 
 
 def _sum_of_floors(count: Column, slope: Column, offset: Column) -> Column:

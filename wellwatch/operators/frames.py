@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; a missing column is null."""
@@ -29,7 +31,7 @@ def standing(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
 
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of shuffle partitions that the frame's session is set to."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS))
 
 
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:

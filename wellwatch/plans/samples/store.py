@@ -49,7 +49,7 @@ def sample_history(landed: DataFrame) -> tuple[DataFrame, Grid]:
 
 def series_table(path: str, time: str = "ts") -> Table:
     """A table of series that can be read by day and metric, and within these by time."""
-    return Table(path, ["day", "metric"], [time], cluster_time=time)
+    return Table(path, ["day", "metric"], [time], cluster_time=time, free_text="metric")
 
 
 def sample_store(path: str, conflicts_path: str) -> MergedTable:

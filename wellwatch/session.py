@@ -28,6 +28,8 @@ SQL_DEFAULTS = {
     "spark.sql.files.maxPartitionBytes": "32m",
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # A task that writes to a few partitions then does so without sorting its rows first.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     # Unlike the legacy default, this type carries statistics, so filters on time skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }

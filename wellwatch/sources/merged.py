@@ -55,13 +55,15 @@ class MergedTable:
         contest = self._rivals(load).withColumn("_stored", F.lit(True))
         contest = contest.unionByName(load.withColumn("_stored", F.lit(False)))
         verdicts = materialize(self._verdicts(contest))
+
+        partition = self.table.partition_name()
         changed, outdated, any_disputed = verdicts.select(
-            F.collect_set(F.when(F.expr("NOT _stored"), self._partition_name())),
-            F.collect_set(F.when(F.expr("_known AND NOT _stored"), self._partition_name())),
+            F.collect_set(F.when(F.expr("NOT _stored"), partition)),
+            F.collect_set(F.when(F.expr("_known AND NOT _stored"), partition)),
             F.bool_or("_disputed"),
         ).first()
         changes = verdicts.filter("NOT _stored").select(*load.columns)
-        in_outdated = self._partition_name().isin(outdated)
+        in_outdated = partition.isin(outdated)
 
         additions = []
         if any_disputed:
@@ -87,10 +89,10 @@ class MergedTable:
         if not files.exists(spark, self.table.path):
             return stored
         ends = [F.unix_micros(end(time)) for end in (F.min, F.max) if time]
-        partitions, *times = load.select(F.collect_set(self._partition_name()), *ends).first()
+        partitions, *times = load.select(F.collect_set(self.table.partition_name()), *ends).first()
         if time and partitions:
             stored = stored.filter(F.col(time).between(*[time_literal(moment(end)) for end in times]))
-        return stored.filter(self._partition_name().isin(partitions))
+        return stored.filter(self.table.partition_name().isin(partitions))
 
     def _verdicts(self, contest: DataFrame) -> DataFrame:
         """The winner of each key that the load changes or disputes. On a tie the stored row stays."""
@@ -117,9 +119,6 @@ class MergedTable:
         losers = lookup_join(rows, winning, self.key).filter(~value.eqNullSafe(F.col("_winning")))
         MergedTable(self.conflicts.table, key=rows.columns).merge(materialize(losers.select(*rows.columns)))
 
-    def _partition_name(self) -> Column:
-        return F.concat_ws("/", *[F.col(name).cast("string") for name in self.table.partition_by])
-
     @property
     def _rewrite_marker(self) -> str:
         return f"{self.table.path}/_rewrites/pending"

@@ -5,15 +5,20 @@ import secrets
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StructType
 
 from wellwatch.functions.clock import MINUTE, floor_time, utc_date
 from wellwatch.sources import files
 
 CLUSTER_WIDTH = 10 * MINUTE
 
+# Text that every file system takes as a folder name, and that Spark reads back unchanged.
+_FOLDER_NAME = r"\A[A-Za-z][A-Za-z0-9_]{0,199}\z"
+_SHARED_FOLDER = "_other"
+_FULL_TEXT = "full_name"
+
 
 def with_day(rows: DataFrame, time: str) -> DataFrame:
     """Add the partition column `day`, the UTC day of `time`."""
@@ -32,12 +37,16 @@ class Table:
 
     Rows are rebalanced on the way, which gathers a small partition into one file and splits a hot one
     into many. With `cluster_time`, each of those holds narrow ranges of that column.
+
+    `free_text` names a partition column whose values come from outside. Those that cannot name a
+    folder share the partition `_other`, in which the column `full_name` holds them.
     """
 
     path: str
     partition_by: Sequence[str] = ()
     sort_by: Sequence[str] = ()
     cluster_time: str | None = None
+    free_text: str | None = None
     rebalance: bool = True
     file_format: str = "parquet"
 
@@ -49,11 +58,13 @@ class Table:
         """The table's rows; none if it has not been written yet."""
         if not files.exists(spark, self.path):
             return no_rows(spark, schema)
-        rows = spark.read.schema(schema).format(self.file_format).load(self.path)
-        for name in self.partition_by:
-            # Spark reads the partition of the empty text back as null.
-            if isinstance(schema[name].dataType, StringType):
-                rows = rows.withColumn(name, F.coalesce(name, F.lit("")))
+        stored = StructType([*schema]).add(_FULL_TEXT, "string") if self.free_text else schema
+        rows = spark.read.schema(stored).format(self.file_format).load(self.path)
+        if self.free_text:
+            # Two branches keep a filter on the column able to prune partitions.
+            is_shared = F.col(self.free_text) == _SHARED_FOLDER
+            restored = rows.filter(is_shared).withColumn(self.free_text, F.col(_FULL_TEXT))
+            rows = rows.filter(~is_shared).union(restored)
         return rows.select(*schema.names)
 
     def replace(self, rows: DataFrame) -> DataFrame:
@@ -84,6 +95,16 @@ class Table:
         files.write_marker(spark, marker, f"{rows.schema.json()}\n{version}")
         return rows
 
+    def partition_name(self) -> Column:
+        """A text that identifies the partition of a row."""
+        return F.concat_ws("/", *[self._folder(name).cast("string") for name in self.partition_by])
+
+    def _folder(self, name: str) -> Column:
+        value = F.col(name)
+        if name != self.free_text:
+            return value
+        return F.when(value.rlike(_FOLDER_NAME), value).otherwise(_SHARED_FOLDER)
+
     def _claim(self, spark: SparkSession) -> None:
         """Mark a new folder as a table, and refuse any other, so that no foreign file is replaced."""
         parent, _, name = self.path.rpartition("/")
@@ -95,6 +116,10 @@ class Table:
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         self._claim(rows.sparkSession)
+        if self.free_text:
+            folder = self._folder(self.free_text)
+            full_text = F.when(folder == _SHARED_FOLDER, F.col(self.free_text))
+            rows = rows.withColumns({self.free_text: folder, _FULL_TEXT: full_text})
         if self.cluster_time:
             clustered = rows.withColumn("_cluster", floor_time(self.cluster_time, CLUSTER_WIDTH))
             rows = clustered.hint("rebalance", *self.partition_by, "_cluster").drop("_cluster")
