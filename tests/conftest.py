@@ -17,7 +17,8 @@ def spark() -> Iterator[SparkSession]:
     session = build_session(
         {
             "spark.master": "local[*]",
-            "spark.driver.memory": "3g",
+            "spark.driver.memory": "2g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
             "spark.buffer.pageSize": "2m",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.shuffle.partitions": "8",

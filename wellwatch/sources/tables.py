@@ -27,8 +27,8 @@ def with_day(rows: DataFrame, time: str) -> DataFrame:
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty frame that the optimizer knows to be empty, and so prunes from a plan."""
-    columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-    return spark.range(1).select(*columns).filter(F.lit(False))
+    columns = [f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema]
+    return spark.range(1).selectExpr(*columns).filter("false")
 
 
 @dataclass(frozen=True)
