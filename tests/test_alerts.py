@@ -177,6 +177,8 @@ def test_planted_causes_rank_first(spark, tmp_path):
         container = {"id": "/docker/" + digit * 12}
         rows += series(metrics.CPU_SECONDS, container, counter(1, in_trouble), agent, "hosts")
         rows += series(metrics.MEMORY_BYTES, container, ["nan"], agent, "hosts")
+    steady_newcomer = series(metrics.CPU_SECONDS, {"id": "/docker/" + "d" * 12}, counter(5, 5), "m2:90")
+    rows += steady_newcomer[155:]
 
     ranked = rank_alert_causes(spark, write_input(tmp_path, "metric_samples", rows * 2))
     suspects = rows_of(ranked.filter("score > 0.3"), "alertname", "kind", "place", "cause")

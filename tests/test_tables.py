@@ -103,6 +103,12 @@ def test_a_folder_that_someone_else_wrote_is_never_replaced(loads, tmp_path):
     assert notes.read_text() == "keep"
 
 
+def test_a_table_with_other_columns_is_never_replaced(merged, loads):
+    merged.merge(loads[0])
+    with pytest.raises(FileExistsError):
+        merged.table.replace(loads[1].drop("version"))
+
+
 def test_loads_follow_each_other_and_add_up_to_the_table(spark, awkward_tables):
     landed = read_input(spark, awkward_tables, "request_log")
     parts = split_into_loads(landed, 4)

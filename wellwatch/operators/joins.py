@@ -29,7 +29,7 @@ def lookup_join(
     how: str = "inner",
     broadcast_limit: int = BROADCAST_LIMIT_BYTES,
 ) -> DataFrame:
-    """Inner or left join of `facts`, which may have hot keys, with a `lookup` of few rows per key.
+    """Join `facts`, which may have hot keys, with a `lookup` of few rows per key: inner or any left join.
 
     The lookup is measured first, so it should be cheap to compute or materialized. Within
     `broadcast_limit` bytes it is broadcast. Beyond that both sides are shuffled, with the rows of

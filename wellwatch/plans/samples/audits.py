@@ -45,12 +45,11 @@ def series_cardinality(landed: DataFrame) -> DataFrame:
 
 def series_sketches(landed: DataFrame) -> DataFrame:
     """A mergeable sketch of the distinct series that had a value, for each deployment and hour."""
+    sketch = F.hll_sketch_agg(F.xxhash64(*SERIES), SKETCH_BITS)
     return (
         identified_samples(landed.filter(F.col("value").isNotNull()))
-        .groupBy("job", floor_time("ts", HOUR).alias("hour_start"), F.xxhash64(*SERIES).alias("series"))
-        .agg(F.count("*").alias("n_rows"))
-        .groupBy("job", "hour_start")
-        .agg(F.sum("n_rows").alias("n_rows"), F.hll_sketch_agg("series", SKETCH_BITS).alias("sketch"))
+        .groupBy("job", floor_time("ts", HOUR).alias("hour_start"))
+        .agg(F.count("*").alias("n_rows"), sketch.alias("sketch"))
     )
 
 

@@ -32,6 +32,11 @@ SQL_DEFAULTS = {
     "spark.sql.maxConcurrentOutputFileWriters": "4",
     # Unlike the legacy default, this type carries statistics, so filters on time skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # The keys that a stream has seen belong on disk, not on the executors' heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

@@ -74,7 +74,8 @@ class MergedTable:
         if outdated:
             stored = self.table.read(spark, load.schema).filter(in_outdated)
             incoming = changes.filter(in_outdated)
-            self._rewrite(stored.join(incoming, list(self.key), "left_anti").unionByName(incoming))
+            unbeaten = lookup_join(stored, incoming.select(*self.key), self.key, "left_anti")
+            self._rewrite(unbeaten.unionByName(incoming))
 
     def merge_all(self, loads: Sequence[DataFrame]) -> DataFrame:
         """Merge one load after the other and return the table's content."""

@@ -89,8 +89,8 @@ class Table:
         schema, _, written = files.read_marker(spark, marker).partition("\n")
         if written == version:
             return self.read(spark, StructType.fromJson(json.loads(schema)))
-        self._claim(spark)
-        files.write_marker(spark, marker, "")
+        if written:
+            files.write_marker(spark, marker, "")
         rows = self.replace(compute())
         files.write_marker(spark, marker, f"{rows.schema.json()}\n{version}")
         return rows
@@ -105,17 +105,17 @@ class Table:
             return value
         return F.when(value.rlike(_FOLDER_NAME), value).otherwise(_SHARED_FOLDER)
 
-    def _claim(self, spark: SparkSession) -> None:
-        """Mark a new folder as a table, and refuse any other, so that no foreign file is replaced."""
+    def _claim(self, rows: DataFrame) -> None:
+        """Mark a new folder as a table of these columns. Refuse any other, so that it is not replaced."""
         parent, _, name = self.path.rpartition("/")
-        marker = f"{parent}/.{name}.table"
-        if not files.exists(spark, marker):
-            if files.exists(spark, self.path):
-                raise FileExistsError(f"{self.path} exists and was not written by this library")
-            files.write_marker(spark, marker, "")
+        marker, columns = f"{parent}/.{name}.table", ",".join(sorted(rows.columns))
+        if files.read_marker(rows.sparkSession, marker) != columns:
+            if files.exists(rows.sparkSession, self.path):
+                raise FileExistsError(f"{self.path} exists and holds something other than this table")
+            files.write_marker(rows.sparkSession, marker, columns)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        self._claim(rows.sparkSession)
+        self._claim(rows)
         if self.free_text:
             folder = self._folder(self.free_text)
             full_text = F.when(folder == _SHARED_FOLDER, F.col(self.free_text))
