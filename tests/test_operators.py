@@ -179,10 +179,10 @@ def test_hold_follows_runs_across_hours(spark):
 
 
 def test_components_of_a_long_chain_a_star_and_a_pair(spark):
-    chain = [(node, node + 1) for node in range(300)]
-    star = [(1000, leaf) for leaf in range(1001, 1200)]
+    star = [(0, leaf) for leaf in range(1, 200)]
+    chain = [(node, node + 1) for node in range(1000, 50_000)]
     edges = spark.createDataFrame([*chain, *star, (-1, -2), (-2, -1), (-5, -5)], "a bigint, b bigint")
     members = defaultdict(set)
     for node, component in connected_components(edges).collect():
         members[component].add(node)
-    assert sorted(members.values(), key=len) == [{-1, -2}, set(range(1000, 1200)), set(range(301))]
+    assert sorted(members.values(), key=len) == [{-1, -2}, set(range(200)), set(range(1000, 50_001))]

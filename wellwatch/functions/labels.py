@@ -20,7 +20,6 @@ _UNESCAPES = ((r"\\", r"\b"), (r"\"", '"'), (r"\n", "\n"), (r"\b", "\\"))
 
 # Possessive quantifiers keep matching linear, and off the JVM's stack, for values of any length.
 _VALUE = r'(?:[^"\\]++|\\.)*+'
-_EARLIER_LABELS = rf'(?:[^"]*+"{_VALUE}",)*?'
 
 
 def _replace_each(text: Column, replacements: tuple[tuple[str, str], ...]) -> Column:
@@ -29,6 +28,10 @@ def _replace_each(text: Column, replacements: tuple[tuple[str, str], ...]) -> Co
     return text
 
 
+def _labels_before(name: str) -> str:
+    return rf'(?:(?!{re.escape(name)}=")[^"]*+"{_VALUE}",)*+'
+
+
 def label_pair(name: Column, value: Column) -> Column:
     """`name="value"` with the value escaped, or null if the value is null or empty."""
     pair = F.concat(name, F.lit('="'), _replace_each(value, _ESCAPES), F.lit('"'))
@@ -48,13 +51,13 @@ def label_text_from_columns(labels: Mapping[str, Column]) -> Column:
 
 def label(name: str) -> Column:
     """The unescaped value of one label of `label_text`; empty if the label is missing."""
-    pattern = rf'\A{_EARLIER_LABELS}{re.escape(name)}="({_VALUE})"'
+    pattern = rf'\A{_labels_before(name)}{re.escape(name)}="({_VALUE})"'
     return _replace_each(F.regexp_extract("label_text", pattern, 1), _UNESCAPES)
 
 
 def without_label(name: str) -> Column:
     """`label_text` with one label taken out."""
-    pattern = rf'\A({_EARLIER_LABELS}){re.escape(name)}="{_VALUE}",?'
+    pattern = rf'\A({_labels_before(name)}){re.escape(name)}="{_VALUE}",?'
     return F.rtrim(F.regexp_replace("label_text", pattern, "$1"), F.lit(","))
 
 

@@ -9,30 +9,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wellwatch.operators.joins import lookup_join
-from wellwatch.sources.workspace import materialize
+from wellwatch.sources.workspace import materialize_as_table
+
+# An edge has two nodes, and the label of each is a row of two numbers.
+_LABEL_BYTES_PER_EDGE = 48
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """For undirected edges `(a, b)`: each `node` with a neighbour, and a label of its `component`."""
+    """For edges between numbered nodes `a` and `b`: each `node` with a neighbour, and its `component`."""
     contractions = []
     remaining = _simplify(edges)
-    while not remaining.isEmpty():
-        leaders = materialize(_choose_leaders(remaining, seed=len(contractions)))
-        contractions.append(leaders)
-        remaining = _simplify(_relabel(_relabel(remaining, "a", leaders), "b", leaders))
+    while label_bytes := remaining.count() * _LABEL_BYTES_PER_EDGE:
+        leaders = materialize_as_table(_choose_leaders(remaining, seed=len(contractions)))
+        contractions.append((leaders, label_bytes))
+        for end in ("a", "b"):
+            remaining = _relabel(remaining, end, leaders, label_bytes)
+        remaining = _simplify(remaining)
 
     if not contractions:
         return remaining.toDF("node", "component")
-    components = contractions.pop()
-    for leaders in reversed(contractions):
-        components = materialize(_relabel(leaders, "component", components))
+    components, component_bytes = contractions.pop()
+    for leaders, label_bytes in reversed(contractions):
+        components = materialize_as_table(_relabel(leaders, "component", components, component_bytes))
+        component_bytes = label_bytes
     return components
 
 
 def _simplify(edges: DataFrame) -> DataFrame:
     """Each edge once, without loops."""
     ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return materialize(ordered.filter(F.col("a") != F.col("b")).distinct())
+    return materialize_as_table(ordered.filter(F.col("a") != F.col("b")).distinct())
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
@@ -46,8 +52,8 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     return offers.groupBy("node").agg(F.min_by("leader", "hash").alias("component"))
 
 
-def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
+def _relabel(rows: DataFrame, column: str, labels: DataFrame, label_bytes: int) -> DataFrame:
     """Replace the nodes in `column` by their label, where they have one."""
     renamed = labels.select(F.col("node").alias(column), F.col("component").alias("_label"))
-    labelled = lookup_join(rows, renamed, [column], "left")
+    labelled = lookup_join(rows, renamed, [column], "left", size_bound=label_bytes)
     return labelled.withColumn(column, F.coalesce("_label", column)).select(*rows.columns)

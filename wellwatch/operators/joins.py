@@ -28,14 +28,15 @@ def lookup_join(
     keys: Sequence[str],
     how: str = "inner",
     broadcast_limit: int = BROADCAST_LIMIT_BYTES,
+    size_bound: int | None = None,
 ) -> DataFrame:
     """Join `facts`, which may have hot keys, with a `lookup` of few rows per key: inner or any left join.
 
-    The lookup is measured first, so it should be cheap to compute or materialized. Within
-    `broadcast_limit` bytes it is broadcast. Beyond that both sides are shuffled, with the rows of
-    each hot key salted over all partitions and only their lookup rows copied.
+    Unless the caller knows a `size_bound`, the lookup is measured first, so it should be cheap to
+    compute or materialized. Within `broadcast_limit` bytes it is broadcast. Beyond that both sides are
+    shuffled, with the rows of each hot key salted and only their lookup rows copied.
     """
-    if _size_in_bytes(lookup) <= broadcast_limit:
+    if (size_bound or _size_in_bytes(lookup)) <= broadcast_limit:
         return facts.join(F.broadcast(lookup), list(keys), how)
 
     salts = _salts(facts, keys)

@@ -45,6 +45,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.toDF(*rows.columns).checkpoint()
 
 
+def materialize_as_table(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, for loops.
+
+    A checkpoint inherits its plan's size estimate, which joins multiply. After a dozen passes that
+    number has millions of digits and planning stalls. A written table starts from its true size.
+    """
+    path = f"{shared_folder(rows.sparkSession)}/table-{uuid4().hex}"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def materialize_all(*frames: DataFrame) -> list[DataFrame]:
     """`materialize` independent frames side by side."""
     return concurrently(frames[0].sparkSession, *[partial(materialize, rows) for rows in frames])
