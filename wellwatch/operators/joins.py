@@ -3,10 +3,11 @@
 import math
 from collections.abc import Sequence
 from datetime import timedelta
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from wellwatch.functions.clock import MINUTE, floor_time, micros
 from wellwatch.operators.frames import shuffle_partitions, union_all
@@ -39,10 +40,10 @@ def lookup_join(
     if (size_bound or _size_in_bytes(lookup)) <= broadcast_limit:
         return facts.join(F.broadcast(lookup), list(keys), how)
 
-    salts = _salts(facts, keys)
-    salted = facts.withColumn("_salt", F.pmod(F.hash(*facts.columns), salts))
-    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    salt, salts = f"_salt_{uuid4().hex}", _salts(facts, keys)
+    salted = facts.withColumn(salt, F.pmod(F.hash("*"), salts))
+    copied = lookup.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(copied.hint("merge"), [*keys, salt], how).drop(salt)
 
 
 def overlap_join(
@@ -111,9 +112,20 @@ def _salts(facts: DataFrame, keys: Sequence[str]) -> Column:
 
 
 def _size_in_bytes(rows: DataFrame) -> int:
-    """The measured size of a frame of scalar columns."""
-    size = F.lit(_BYTES_PER_FIELD * (len(rows.columns) + 1)).cast("bigint")
-    for field in rows.schema:
-        if isinstance(field.dataType, StringType):
-            size += F.coalesce(F.octet_length(field.name), F.lit(0))
-    return rows.select(F.sum(size)).first()[0] or 0
+    """The measured size of a frame."""
+    return rows.select(F.sum(_value_size(F.struct("*"), rows.schema))).first()[0] or 0
+
+
+def _value_size(value: Column, kind: DataType) -> Column:
+    size = F.lit(_BYTES_PER_FIELD).cast("bigint")
+    if isinstance(kind, StructType):
+        return sum((_value_size(value[field.name], field.dataType) for field in kind), size)
+    if isinstance(kind, MapType):
+        parts = [(F.map_keys(value), kind.keyType), (F.map_values(value), kind.valueType)]
+        return sum((_value_size(part, ArrayType(element)) for part, element in parts), size)
+    if isinstance(kind, ArrayType):
+        total = F.aggregate(value, size, lambda so_far, item: so_far + _value_size(item, kind.elementType))
+        return F.coalesce(total, size)
+    if isinstance(kind, StringType | BinaryType):
+        return size + F.zeroifnull(F.octet_length(value))
+    return size
