@@ -19,10 +19,27 @@ HOT_KEY_SHARE = 0.002
 
 _KEY_BUCKETS = 2**16
 _SALTS_PER_PARTITION = 8
+_SALTED_TYPES = ("string", "bigint", "int", "double", "date", "timestamp")
 _BYTES_PER_FIELD = 8
 _AS_OF_SLICE = 5 * MINUTE
 
 
+def sized_join(
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    broadcast_limit: int = BROADCAST_LIMIT_BYTES,
+) -> DataFrame:
+    """An inner or any left join that broadcasts `lookup` only if it measures at most `broadcast_limit`.
+
+    The lookup should be cheap to compute or materialized. `facts` are computed once; if they are
+    shuffled, it is left to adaptive execution to split a swollen partition.
+    """
+    is_small = _size_in_bytes(lookup) <= broadcast_limit
+    return facts.join(lookup.hint("broadcast" if is_small else "merge"), list(keys), how)
+
+
 def lookup_join(
     facts: DataFrame,
     lookup: DataFrame,
@@ -30,18 +47,21 @@ def lookup_join(
     how: str = "inner",
     broadcast_limit: int = BROADCAST_LIMIT_BYTES,
     size_bound: int | None = None,
+    key_rows: DataFrame | None = None,
 ) -> DataFrame:
-    """Join `facts`, which may have hot keys, with a `lookup` of few rows per key: inner or any left join.
+    """Like `sized_join`, for `facts` that may have hot keys and a `lookup` of few rows per key.
 
-    Unless the caller knows a `size_bound`, the lookup is measured first, so it should be cheap to
-    compute or materialized. Within `broadcast_limit` bytes it is broadcast. Beyond that both sides are
-    shuffled, with the rows of each hot key salted and only their lookup rows copied.
+    A known `size_bound` spares measuring the lookup. If it is too large to broadcast, the rows of each
+    hot key are salted and only their lookup rows copied. Keys are counted in the facts or, where these
+    are costly to compute, in `key_rows` that hold the same keys about as often.
     """
     if (size_bound or _size_in_bytes(lookup)) <= broadcast_limit:
         return facts.join(F.broadcast(lookup), list(keys), how)
 
-    salt, salts = f"_salt_{uuid4().hex}", _salts(facts, keys)
-    salted = facts.withColumn(salt, F.pmod(F.hash("*"), salts))
+    salt, salts = f"_salt_{uuid4().hex}", _salts(facts if key_rows is None else key_rows, keys)
+    hashable = [name for name, kind in facts.dtypes if name.isidentifier() and kind in _SALTED_TYPES]
+    # The partition number parts exact copies, and is the same in every attempt of a task.
+    salted = facts.withColumn(salt, F.pmod(F.hash(F.spark_partition_id(), *hashable), salts))
     copied = lookup.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copied.hint("merge"), [*keys, salt], how).drop(salt)
 

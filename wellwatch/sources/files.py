@@ -48,3 +48,12 @@ def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     yield path
     file_system, location = _locate(spark, path)
     file_system.delete(location, True)
+
+
+def scratch_folder(spark: SparkSession, parent: str) -> str:
+    """A new, empty folder in `parent` that is removed when the application ends."""
+    path = f"{parent}/table-{uuid4().hex}"
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return path

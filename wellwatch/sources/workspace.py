@@ -46,14 +46,15 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_as_table(rows: DataFrame) -> DataFrame:
-    """Like `materialize`, for loops.
+    """Like `materialize`, as a compressed table that lasts until the application ends. Use it in loops.
 
     A checkpoint inherits its plan's size estimate, which joins multiply. After a dozen passes that
     number has millions of digits and planning stalls. A written table starts from its true size.
     """
-    path = f"{shared_folder(rows.sparkSession)}/table-{uuid4().hex}"
+    spark = rows.sparkSession
+    path = f"{files.scratch_folder(spark, shared_folder(spark))}/rows"
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def materialize_all(*frames: DataFrame) -> list[DataFrame]:
