@@ -36,8 +36,8 @@ _CAPTURES = "path string, offset bigint, url string, date string, digest string,
 
 def list_arc_files(spark: SparkSession, folder: str) -> DataFrame:
     """The `path` of every file named `.arc` or `.arc.gz` below a folder."""
-    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.{arc,arc.gz}")
-    return reader.load(folder).select("path")
+    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.{arc,arc.gz}")
+    return reader.format("binaryFile").load(folder).select("path")
 
 
 def convert_arc_files(
@@ -106,8 +106,8 @@ def _captures(path: str, min_bytes: int) -> Iterator[dict]:
 
 def _revisits(captures: DataFrame) -> DataFrame:
     """For each `path`, the `offset` and the `original` of its `revisits`: at most one entry per record."""
-    originals = captures.groupBy("digest").agg(F.min("capture").alias("original"), F.count("*").alias("copies"))
-    originals = materialize_as_table(originals.filter(F.col("copies") > 1).drop("copies"))
+    originals = captures.groupBy("digest").agg(F.min("capture").alias("original"), F.count("*").alias("n"))
+    originals = materialize_as_table(originals.filter(F.col("n") > 1).drop("n"))
     return (
         lookup_join(captures, originals, ["digest"])
         .filter(F.col("capture") != F.col("original"))

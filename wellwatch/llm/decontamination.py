@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from wellwatch.llm.corpus import document_key, scratch_name
 from wellwatch.llm.window_fingerprints import BITS, pair_hashes, window_fingerprints, words
-from wellwatch.operators.joins import lookup_join
+from wellwatch.operators.joins import lookup_join, sized_join
 from wellwatch.sources.workspace import materialize_as_table
 
 BLOCKS = 4
@@ -58,21 +58,21 @@ def find_leaks(
     index = materialize_as_table(_block_index(items, max(widths), radius))
 
     texts = documents.select(document_key().alias("key"), "doc_id", "text")
-    shapes = [F.struct(F.lit(width).alias("width"), F.lit(STRIDES[width]).alias("stride")) for width in widths]
+    shapes = [F.expr(f"struct({width} AS width, {STRIDES[width]} AS stride)") for width in widths]
     hashed = texts.withColumn("words", words("text")).select("key", pair_hashes("words").alias("hashes"))
     windows = window_fingerprints(hashed.select("*", F.inline(F.array(*shapes))), max(widths))
     probes = windows.select("key", "start", "fingerprint", F.explode(_blocks()).alias("block"))
     alignment = F.struct("item", "length", (F.col("start") - F.col("offset")).alias("start"))
     candidates = (
-        lookup_join(probes, index, ["block"], broadcast_limit=broadcast_limit)
+        sized_join(probes, index, ["block"], broadcast_limit=broadcast_limit)
         .filter(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint"))) <= radius)
         .groupBy("key")
         .agg(F.collect_set(alignment).alias("alignments"))
     )
 
-    suspects = lookup_join(texts, materialize_as_table(candidates), ["key"])
+    suspects = sized_join(texts, materialize_as_table(candidates), ["key"])
     best = _best_passages(suspects, items).filter(F.col("similarity") >= min_similarity)
-    leaks = lookup_join(best, named.select("item", "item_id").distinct(), ["item"])
+    leaks = sized_join(best, named.select("item", "item_id").distinct(), ["item"])
     return leaks.select("key", "doc_id", "item_id", "similarity", "first_word", "n_words")
 
 
@@ -82,7 +82,7 @@ def flag_contaminated(documents: DataFrame, leaks: DataFrame) -> DataFrame:
         F.array_sort(F.collect_set("item_id")).alias("item_ids"), F.max("similarity").alias("similarity")
     )
     keys = documents.select("doc_id", document_key().alias("key"))
-    return lookup_join(keys, materialize_as_table(found), ["key"], "left").select(
+    return sized_join(keys, materialize_as_table(found), ["key"], "left").select(
         "doc_id",
         F.col("similarity").isNotNull().alias("contaminated"),
         F.coalesce("item_ids", F.array()).alias("item_ids"),
@@ -94,7 +94,7 @@ def drop_contaminated(documents: DataFrame, leaks: DataFrame) -> DataFrame:
     """The rows in which `find_leaks` found nothing, with all their columns unchanged."""
     key = scratch_name()
     found = materialize_as_table(leaks.select(F.col("key").alias(key)).distinct())
-    return lookup_join(documents.withColumn(key, document_key()), found, [key], "left_anti").drop(key)
+    return sized_join(documents.withColumn(key, document_key()), found, [key], "left_anti").drop(key)
 
 
 def _fitting_width() -> Column:
@@ -135,7 +135,8 @@ def _block_index(items: DataFrame, max_width: int, radius: int) -> DataFrame:
 def _shingles(passage: str) -> Column:
     """The distinct hashes of the shingles of a column of words."""
     starts = F.sequence(F.lit(1), F.greatest(F.size(passage) - SHINGLE_WORDS + 1, F.lit(1)))
-    return F.array_distinct(F.transform(starts, lambda start: F.xxhash64(F.slice(passage, start, SHINGLE_WORDS))))
+    hashes = F.transform(starts, lambda start: F.xxhash64(F.slice(passage, start, SHINGLE_WORDS)))
+    return F.array_distinct(hashes)
 
 
 def _item_vectors(items: DataFrame) -> DataFrame:
@@ -173,9 +174,9 @@ def _best_passages(suspects: DataFrame, items: DataFrame) -> DataFrame:
     cosine = F.col("shared") / F.sqrt((F.col("shared") + foreign) * total(F.map_values(squares)))
     standing = F.struct((-F.round(cosine, 9)).alias("cost"), "first_word", F.size("passage").alias("n_words"))
     return (
-        lookup_join(passages, materialize_as_table(_item_vectors(items)), ["item"])
+        sized_join(passages, materialize_as_table(_item_vectors(items)), ["item"])
         .withColumn("shared", shared)
         .groupBy("key", "doc_id", "item")
         .agg(F.min(standing).alias("best"))
-        .select("key", "doc_id", "item", F.abs("best.cost").alias("similarity"), "best.first_word", "best.n_words")
+        .select("key", "doc_id", "item", F.abs("best.cost").alias("similarity"), "best.*")
     )

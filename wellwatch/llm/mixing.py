@@ -27,6 +27,7 @@ BLOCK_WORDS = 256
 # A small budget is cut into smaller blocks, so that it has about this many.
 _MIN_BLOCKS = 2**15
 _SOURCE_ROW_BYTES = 64
+_QUOTAS = "shard bigint, name string, blocks bigint, before bigint, total bigint"
 
 
 @dataclass(frozen=True)
@@ -74,8 +75,8 @@ def mix_sources(
     source = F.col("source").cast("string")
     # The JSON text is a name that null has too, so that it can be joined on.
     name = F.to_json(F.array(source)).alias("name")
-    sized = documents.select(document_key("source").alias("key"), "doc_id", source, name, word_count().alias("size"))
-    sized = materialize_as_table(sized)
+    key, size = document_key("source").alias("key"), word_count().alias("size")
+    sized = materialize_as_table(documents.select(key, "doc_id", source, name, size))
     totals = _one_row_per_source(sized.groupBy("source", "name").agg(F.sum("size").alias("size")))
     totals.sort(key=lambda row: _by_code_point(row.source))
 
@@ -123,7 +124,8 @@ def mixed_documents(documents: DataFrame, mix: Mix) -> DataFrame:
     takes = mix.documents.filter(F.col("taken") > 0).groupBy(F.col("key").alias(key))
     takes = takes.agg(F.max("size").alias(size), F.sum("taken").alias(taken))
     unique = documents.withColumn(key, document_key("source")).dropDuplicates([key])
-    copies = unique.join(takes, key).withColumn(before, F.explode(F.sequence(F.lit(0), F.col(taken) - 1, size)))
+    passes = F.sequence(F.lit(0), F.col(taken) - 1, size)
+    copies = unique.join(takes, key).withColumn(before, F.explode(passes))
 
     words = F.col(taken) - F.col(before)
     opening = F.regexp_substr("text", F.format_string(r"\A(?:\s*+\S++){%d}+", words))
@@ -159,11 +161,12 @@ def _shard_quotas(
                 before = sainte_lague(votes, shard * blocks_per_shard, limits)
                 blocks = sainte_lague(votes, min((shard + 1) * blocks_per_shard, seats), limits) - before
                 columns = [np.full(len(names), shard), names, blocks, before, totals]
-                yield pa.record_batch(columns, ["shard", "name", "blocks", "before", "total"]).filter(blocks > 0)
+                quotas = pa.record_batch(columns, ["shard", "name", "blocks", "before", "total"])
+                yield quotas.filter(blocks > 0)
 
     count = -(-seats // blocks_per_shard)
     shards = like.sparkSession.range(count, numPartitions=max(min(count, shuffle_partitions(like)), 1))
-    return shards.mapInArrow(apportion, "shard bigint, name string, blocks bigint, before bigint, total bigint")
+    return shards.mapInArrow(apportion, _QUOTAS)
 
 
 def _selected_blocks(quotas: DataFrame, seed: int) -> DataFrame:

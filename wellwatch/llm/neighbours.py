@@ -35,6 +35,11 @@ class Index:
     router: Router
     sizes: np.ndarray
 
+    @property
+    def dimension(self) -> int:
+        """The length of the vectors."""
+        return len(self.router.weights)
+
 
 @dataclass(frozen=True)
 class Calibration:
@@ -75,12 +80,13 @@ def calibrate(
     index: Index, queries: DataFrame, k: int, target_recall: float = 0.95, sample_queries: int = 256
 ) -> Calibration:
     """The fewest probes that find `target_recall` of the true neighbours of a sample of the queries."""
-    sample = _one_per_id(queries, len(index.router.weights)).orderBy(F.xxhash64("vec_id")).limit(sample_queries)
+    sample = _one_per_id(queries, index.dimension).orderBy(F.xxhash64("vec_id")).limit(sample_queries)
     exact = _nearest(index, sample, sample_queries, k, len(index.sizes), CELL_ROWS)
     found_by = dict(exact.groupBy("probe").count().collect())
     if not found_by:
         return Calibration(1, 1.0)
-    recalls = np.cumsum([found_by.get(probe, 0) for probe in range(len(index.sizes))]) / sum(found_by.values())
+    found = np.cumsum([found_by.get(probe, 0) for probe in range(len(index.sizes))])
+    recalls = found / found[-1]
     probes = int(np.searchsorted(recalls, min(target_recall, 1))) + 1
     return Calibration(probes, float(recalls[probes - 1]))
 
@@ -95,13 +101,14 @@ def search(index: Index, queries: DataFrame, k: int, probes: int, cell_rows: int
     A task compares about `cell_rows` queries with as many vectors at a time, however large or popular
     their partition.
     """
-    usable = materialize_as_table(_one_per_id(queries, len(index.router.weights)))
+    usable = materialize_as_table(_one_per_id(queries, index.dimension))
     nearest = _nearest(index, usable, usable.count(), k, probes, cell_rows)
     return nearest.select("query_id", "rank", "vec_id", "score")
 
 
 def _usable(embeddings: DataFrame) -> DataFrame:
-    rows = embeddings.select(F.col("vec_id").cast("bigint"), F.col("embedding").cast("array<double>").alias("vector"))
+    vector = F.col("embedding").cast("array<double>").alias("vector")
+    rows = embeddings.select(F.col("vec_id").cast("bigint"), vector)
     # NaN sorts above infinity, and null first.
     largest = F.greatest(F.array_max("vector"), -F.array_min("vector"))
     is_whole = F.get(F.sort_array("vector"), 0).isNotNull()
@@ -126,7 +133,7 @@ def _units(vectors: pa.ListArray, dimension: int) -> np.ndarray:
 
 def _nearest(index: Index, queries: DataFrame, count: int, k: int, probes: int, cell_rows: int) -> DataFrame:
     """The ranked hits of at most `count` queries, each with the number of the `probe` that found it."""
-    router, sizes, dimension = index.router, index.sizes, len(index.router.weights)
+    router, sizes, dimension = index.router, index.sizes, index.dimension
 
     @F.arrow_udf("array<bigint>")
     def route(batch: pa.Array) -> pa.Array:
@@ -148,7 +155,8 @@ def _nearest(index: Index, queries: DataFrame, count: int, k: int, probes: int,
         .withColumn("wave", F.pmod(F.xxhash64("vec_id"), waves))
         .withColumn("cell", all_below(cells))
     )
-    stored = index.vectors.withColumn("cell", F.pmod(F.xxhash64("vec_id"), cells)).withColumn("wave", all_below(waves))
+    stored = index.vectors.withColumn("cell", F.pmod(F.xxhash64("vec_id"), cells))
+    stored = stored.withColumn("wave", all_below(waves))
     meeting = ("partition", "cell", "wave")
     hits = asked.groupBy(*meeting).cogroup(stored.groupBy(*meeting)).applyInArrow(rerank, _HITS)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))

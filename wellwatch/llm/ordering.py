@@ -7,14 +7,16 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wellwatch.operators.joins import lookup_join
+from wellwatch.operators.joins import sized_join
 from wellwatch.sources.workspace import materialize_as_table
 
 _STRETCHES = 2**14
 _ROUNDS = 8
 
 
-def end_to_end(rows: DataFrame, by: Sequence[str], identity: Sequence[str], size: str, seed: int) -> DataFrame:
+def end_to_end(
+    rows: DataFrame, by: Sequence[str], identity: Sequence[str], size: str, seed: int
+) -> DataFrame:
     """Add each row's `offset` when the rows of its group `by` follow one another in a seeded order.
 
     The order depends on the seed and the `identity` columns alone. Every group is split into thousands
@@ -29,7 +31,7 @@ def end_to_end(rows: DataFrame, by: Sequence[str], identity: Sequence[str], size
     origins = totals.select(*by, "stretch", F.sum("total").over(preceding(by, "stretch")).alias("origin"))
     order = [F.xxhash64(F.lit(seed), *identity), *identity]
     placed = drawn.withColumn("offset", F.sum(size).over(preceding([*by, "stretch"], *order)))
-    return lookup_join(placed, materialize_as_table(origins), [*by, "stretch"]).select(
+    return sized_join(placed, materialize_as_table(origins), [*by, "stretch"]).select(
         *rows.columns, (F.zeroifnull("origin") + F.zeroifnull("offset")).alias("offset")
     )
 

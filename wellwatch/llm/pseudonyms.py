@@ -76,9 +76,8 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
 def _number(digits: Column, radices: Column | None = None, kept: Column | None = None) -> Column:
     radices = F.array_repeat(F.lit(10), F.size(digits)) if radices is None else radices
     kept = F.lit("") if kept is None else kept
-    return F.struct(
-        digits.cast("array<int>").alias("digits"), radices.cast("array<int>").alias("radices"), kept.alias("kept")
-    )
+    digits, radices = digits.cast("array<int>"), radices.cast("array<int>")
+    return F.struct(digits.alias("digits"), radices.alias("radices"), kept.alias("kept"))
 
 
 def _bare(value: Column) -> Column:
@@ -158,7 +157,8 @@ def _read_phone(value: Column) -> Column:
 
 
 def _write_phone(value: Column, digits: Column) -> Column:
-    return _with_last_digits(value, F.zip_with(digits, F.lit(_PHONE_FLOORS), lambda digit, floor: digit + floor))
+    raised = F.zip_with(digits, F.lit(_PHONE_FLOORS), lambda digit, floor: digit + floor)
+    return _with_last_digits(value, raised)
 
 
 NORTH_AMERICAN_PHONE = Format(
@@ -187,7 +187,8 @@ INTERNATIONAL_PHONE = Format(
 
 def _read_social_security(value: Column) -> Column:
     area, group, serial = (F.split_part(value, F.lit("-"), F.lit(part)).cast("int") for part in (1, 2, 3))
-    return _number(F.array(area - 1 - (area > 666).cast("int"), group - 1, serial - 1), F.lit([898, 99, 9999]))
+    digits = F.array(area - 1 - (area > 666).cast("int"), group - 1, serial - 1)
+    return _number(digits, F.lit([898, 99, 9999]))
 
 
 def _write_social_security(_: Column, digits: Column) -> Column:
@@ -329,8 +330,9 @@ def pseudonymise(
         return F.struct(new_text.alias("text"), count.alias("count"))
 
     pseudonyms = F.transform(values, lambda value: _pseudonym(value, key, formats, inverse))
+    found = F.when(text.rlike(r"[\d@]"), F.regexp_extract_all(text, F.lit(anywhere), 0))
     return (
-        documents.withColumn(values, F.when(text.rlike(r"[\d@]"), F.regexp_extract_all(text, F.lit(anywhere), 0)))
+        documents.withColumn(values, found)
         .withColumn(result, _let(pseudonyms, rewritten))
         .withColumns({"text": F.col(result)["text"], "n_replaced": F.col(result)["count"]})
         .drop(values, result)
@@ -354,5 +356,7 @@ def _pseudonym(value: Column, key: str, formats: Sequence[Format], inverse: bool
         number = first_of([(name == kind.name, kind.read(value)) for kind in formats])
         return _let(_let(number, permuted), written)
 
-    names = [(value.rlike(rf"^(?:{kind.pattern})\z"), F.when(kind.is_valid(value), kind.name)) for kind in formats]
+    names = [
+        (value.rlike(rf"^(?:{kind.pattern})\z"), F.when(kind.is_valid(value), kind.name)) for kind in formats
+    ]
     return _let(first_of(names), of_format)

@@ -155,7 +155,8 @@ class Chains:
         forward, backward = evidence.copy(), evidence.copy()
         for lines in self.steps:
             odds = forward[lines - 1]
-            forward[lines] += np.logaddexp(bad_good, odds + good_good) - np.logaddexp(bad_bad, odds + good_bad)
+            message = np.logaddexp(bad_good, odds + good_good) - np.logaddexp(bad_bad, odds + good_bad)
+            forward[lines] += message
         for lines in reversed(self.steps):
             odds = backward[lines]
             message = np.logaddexp(good_bad, odds + good_good) - np.logaddexp(bad_bad, odds + bad_good)

@@ -41,7 +41,8 @@ def pseudonymised_documents(spark: SparkSession, folder: str, key: str = EXAMPLE
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's fingerprint, in hexadecimal, and the smallest id in its group of near duplicates."""
     groups = near_duplicate_groups(read_table(spark, folder, "documents"))
-    return groups.select("doc_id", F.format_string("%016x", "fingerprint").alias("fingerprint"), "component_id")
+    in_hexadecimal = F.format_string("%016x", "fingerprint").alias("fingerprint")
+    return groups.select("doc_id", in_hexadecimal, "component_id")
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

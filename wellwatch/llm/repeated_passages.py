@@ -54,7 +54,7 @@ def remove_repeated_passages(
 
     return (
         rows.join(_digests_seen_before(rows, reach), "doc_id", "left")
-        .select("doc_id", F.col("text").isNotNull().alias("has_text"), clean("text", "known").alias("cleaned"))
+        .withColumns({"has_text": F.col("text").isNotNull(), "cleaned": clean("text", "known")})
         .select("doc_id", "has_text", "cleaned.*")
         .withColumn("text", F.when(F.col("has_text"), F.col("text")))
         .drop("has_text")
@@ -105,7 +105,8 @@ def _seen_before(keys: np.ndarray) -> np.ndarray:
 
 def _is_repeat(chunks: Chunks, known: pa.ListArray) -> np.ndarray:
     elsewhere = _within(known.value_parent_indices().to_numpy(), known.flatten().to_numpy())
-    return _seen_before(np.concatenate([elsewhere, _within(chunks.document, chunks.digests)]))[len(elsewhere) :]
+    own = _within(chunks.document, chunks.digests)
+    return _seen_before(np.concatenate([elsewhere, own]))[len(elsewhere) :]
 
 
 def _without_runs(texts: Texts, chunks: Chunks, is_repeat: np.ndarray, min_run_words: int) -> pa.StructArray:
@@ -123,7 +124,7 @@ def _without_runs(texts: Texts, chunks: Chunks, is_repeat: np.ndarray, min_run_w
         np.bincount(document, lost, len(texts)).astype(np.int64) for lost in (words[goes], ends - starts)
     )
     offsets = np.cumulative_sum(np.diff(texts.bounds) - 1 - lost_bytes, include_initial=True, dtype=np.int32)
-    remaining = pa.StringArray.from_buffers(len(texts), pa.py_buffer(offsets), pa.py_buffer(texts.data[stays]))
+    remaining = pa.StringArray.from_buffers(len(texts), *map(pa.py_buffer, (offsets, texts.data[stays])))
     origins = texts.bounds[document]
     spans = pa.StructArray.from_arrays([starts - origins, ends - origins], ["start", "end"])
     fields = [remaining, lost_words, lost_bytes, lists_by_owner(spans, document, len(texts))]

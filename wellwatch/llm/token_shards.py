@@ -24,7 +24,7 @@ from wellwatch.llm.ordering import end_to_end, permute
 from wellwatch.llm.storage import locate, new_folder, open_stream, publish
 from wellwatch.llm.tokenizer import Tokenizer, read_rank_file
 from wellwatch.operators.frames import spread
-from wellwatch.operators.joins import lookup_join
+from wellwatch.operators.joins import lookup_join, sized_join
 from wellwatch.sources import files
 from wellwatch.sources.workspace import materialize_as_table
 
@@ -110,10 +110,10 @@ def write_token_shards(
     texts = documents.select(document_key().alias("key"), F.col("doc_id").cast("bigint"), "text")
     texts = texts.filter(F.col("text") != "")
     measured = texts.select("key", count_tokens("text").alias("size"), F.octet_length("text").alias("bytes"))
-    measured = materialize_as_table(measured.groupBy("key", "size", "bytes").agg(F.count("*").alias("copies")))
+    measured = materialize_as_table(measured.groupBy(*measured.columns).agg(F.count("*").alias("copies")))
     total = measured.select(F.sum(F.col("size") * F.col("copies"))).first()[0] or 0
-    sequences = -(-total // sequence_length)
-    layout = Layout(sequences, sequence_length, sequences_per_shard, tokenizer.dtype.str, tokenizer.end_of_text, seed)
+    sequences, dtype = -(-total // sequence_length), tokenizer.dtype.str
+    layout = Layout(sequences, sequence_length, sequences_per_shard, dtype, tokenizer.end_of_text, seed)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -162,12 +162,12 @@ def _with_offsets(texts: DataFrame, measured: DataFrame, seed: int) -> DataFrame
     places = end_to_end(copies, [], ["key", "copy"], "size", seed).select("key", "copies", "offset")
     places = materialize_as_table(places)
     is_repeated = F.col("copies") > 1
-    placed = lookup_join(texts, places.filter(~is_repeated).drop("copies"), ["key"])
+    placed = sized_join(texts, places.filter(~is_repeated).drop("copies"), ["key"])
 
     # Equal rows cannot tell which of their places is whose, so one of them goes to all.
     repeated = measured.filter(is_repeated)
     if size := repeated.select(F.sum(F.col("bytes").cast("bigint") + _ROW_OVERHEAD_BYTES)).first()[0]:
-        one_each = lookup_join(texts, repeated.select("key"), ["key"], "left_semi").dropDuplicates(["key"])
+        one_each = sized_join(texts, repeated.select("key"), ["key"], "left_semi").dropDuplicates(["key"])
         their_places = spread(places.filter(is_repeated).drop("copies"), "offset")
         placed = placed.unionByName(lookup_join(their_places, one_each, ["key"], size_bound=size))
     return placed.select("doc_id", "text", "offset")
@@ -184,7 +184,7 @@ def _pieces(batch: pa.RecordBatch, tokens: pa.LargeListArray, layout: Layout) ->
 
     ids = tokens.values.to_numpy().astype(layout.dtype, copy=False)
     cuts = np.append(starts + (bounds[:-1] - offsets)[document], bounds[-1]) * ids.itemsize
-    content = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(cuts), pa.py_buffer(ids)])
+    content = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, *map(pa.py_buffer, (cuts, ids))])
     return pa.record_batch(
         {
             "slot": permute(sequence, layout.sequences, str(layout.seed)),
@@ -199,10 +199,10 @@ def _pieces(batch: pa.RecordBatch, tokens: pa.LargeListArray, layout: Layout) ->
 def _write_shard(path: str, pieces: Iterator[dict], layout: Layout) -> pa.RecordBatch:
     """Stream a shard's ordered pieces to its file, and return its rows of the index."""
     padding = np.full(layout.sequence_length, layout.end_of_text, layout.dtype)
-    index = []
+    fields, index = itemgetter("sequence", "doc_id", "position", "tokens"), []
     with publish(path) as file:
         for slot, its_pieces in groupby(pieces, itemgetter("slot")):
-            numbers, ids, starts, parts = zip(*map(itemgetter("sequence", "doc_id", "position", "tokens"), its_pieces))
+            numbers, ids, starts, parts = zip(*map(fields, its_pieces))
             tokens = b"".join(parts)
             count = len(tokens) // padding.itemsize
             if count != layout.sequence_length and numbers[0] != layout.sequences - 1:

@@ -37,7 +37,9 @@ class Tokenizer:
     def __init__(self, rank_file: bytes):
         fields = rank_file.split()
         ranks = dict(zip(map(base64.b64decode, fields[::2]), map(int, fields[1::2])))
-        self.encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.encoding = tiktoken.Encoding(
+            "ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+        )
         self.end_of_text = max(ranks.values()) + 1
         self.dtype = np.dtype("<u2" if self.end_of_text < 2**16 else "<u4")
         self._token_bytes = np.zeros(self.end_of_text, np.int64)
