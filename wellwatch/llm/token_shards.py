@@ -19,6 +19,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wellwatch.llm.batches import slices
 from wellwatch.llm.corpus import document_key
 from wellwatch.llm.ordering import end_to_end, permute
 from wellwatch.llm.storage import locate, new_folder, open_stream, publish
@@ -105,7 +106,8 @@ def write_token_shards(
 
     @F.arrow_udf("bigint")
     def count_tokens(texts: pa.Array) -> pa.Array:
-        return _worker_tokenizer(shared).encode(texts).value_lengths()
+        encoded = _worker_tokenizer(shared).encode_slices(texts)
+        return pa.concat_arrays([tokens.value_lengths() for _, tokens in encoded])
 
     texts = documents.select(document_key().alias("key"), F.col("doc_id").cast("bigint"), "text")
     texts = texts.filter(F.col("text") != "")
@@ -117,10 +119,12 @@ def write_token_shards(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield _pieces(batch, _worker_tokenizer(shared).encode(batch["text"]), layout)
+            for rows, tokens in _worker_tokenizer(shared).encode_slices(batch["text"]):
+                yield _pieces(batch[rows], tokens, layout)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = (piece for batch in batches for piece in batch.to_pylist())
+        parts = (batch[rows] for batch in batches for rows in slices(batch["tokens"]))
+        pieces = (piece for part in parts for piece in part.to_pylist())
         for shard, its_pieces in groupby(pieces, lambda piece: piece["slot"] // sequences_per_shard):
             yield _write_shard(_shard_path(folder, shard), its_pieces, layout)
 

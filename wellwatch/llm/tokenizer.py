@@ -2,6 +2,7 @@
 
 import base64
 import os
+from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
@@ -16,8 +17,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 # The first bytes of characters that cannot be white space. Other spaces begin with C2, E1, E2 or E3.
 _BEGINS_NO_SPACE = bytes(0x20 < byte < 0x7F or 0xC2 < byte < 0xE1 or byte > 0xE3 for byte in range(256))
-_SLICE_BYTES = 2**23
-_REMEMBERED_WORDS = 2**19
+_SLICE_BYTES = 2**21
+_REMEMBERED_WORDS = 2**17
 
 
 def read_rank_file(path: str | None = None) -> bytes:
@@ -47,11 +48,13 @@ class Tokenizer:
         self._words = pa.array([], pa.large_string())
         self._tokens = pa.array([], pa.large_list(pa.from_numpy_dtype(self.dtype)))
 
+    def encode_slices(self, texts: pa.Array) -> Iterator[tuple[slice, pa.LargeListArray]]:
+        """`encode` a few megabytes at a time, which bounds memory: each slice of rows and its tokens."""
+        for rows in slices(texts, _SLICE_BYTES):
+            yield rows, self.encode(texts[rows])
+
     def encode(self, texts: pa.Array) -> pa.LargeListArray:
         """The tokens of each text. None may be null or empty."""
-        return pa.concat_arrays([self._encode_slice(texts[rows]) for rows in slices(texts, _SLICE_BYTES)])
-
-    def _encode_slice(self, texts: pa.Array) -> pa.LargeListArray:
         words, firsts = _cut_into_words(pa.concat_arrays([texts]).cast(pa.large_string()))
         known = len(self._words)
         coded = pa.concat_arrays([self._words, words]).dictionary_encode()

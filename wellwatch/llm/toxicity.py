@@ -5,7 +5,7 @@ P(grade >= k) = sigmoid(w . x - threshold[k]), and the expected severity is the
 probabilities. A feature is log(1 + count) of a term, which is a lower-cased word or its stem.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wellwatch.llm.batches import Texts, lists_by_owner, map_slices, owners, runs
+from wellwatch.llm.batches import Texts, lists_by_owner, owners, runs, slices
 from wellwatch.llm.corpus import labelled_sample
 from wellwatch.llm.optimize import minimize, sigmoid
 from wellwatch.sources.workspace import materialize_as_table
@@ -86,7 +86,7 @@ def fit_severity_model(
 
     @F.arrow_udf("array<struct<term: bigint, count: bigint>>")
     def count(texts: pa.Array) -> pa.Array:
-        return map_slices(count_slice, _folded(texts))
+        return _map_folded(count_slice, texts)
 
     rows = sample.select("draw", "label", count("text").alias("counts")).toArrow().sort_by("draw")
     lists, grades = rows["counts"].combine_chunks(), rows["label"].to_numpy()
@@ -115,7 +115,7 @@ def severity(text: Column | str, model: SeverityModel, cutoff: float = 0.5) -> C
 
     @F.arrow_udf(_SEVERITY)
     def score(texts: pa.Array) -> pa.Array:
-        return map_slices(score_slice, _folded(texts))
+        return _map_folded(score_slice, texts)
 
     return score(text)
 
@@ -168,8 +168,11 @@ def fit_ordinal(counts: TermCounts, grades: np.ndarray, penalty: float) -> tuple
     return unpack(minimize(objective, np.zeros(levels + counts.shape[1]), iterations=500))
 
 
-def _folded(texts: pa.Array) -> pa.Array:
-    return pc.replace_substring_regex(pc.utf8_lower(texts), _NON_ASCII_SEPARATOR, " ")
+def _map_folded(function: Callable[[Texts], pa.Array], texts: pa.Array) -> pa.Array:
+    """Apply `function` to slices of the texts in lower case, with spaces for non-ASCII separators."""
+    lowered = (pc.utf8_lower(texts[rows]) for rows in slices(texts))
+    folded = (pc.replace_substring_regex(part, _NON_ASCII_SEPARATOR, " ") for part in lowered)
+    return pa.concat_arrays([function(Texts.of(part)) for part in folded])
 
 
 def _terms(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -188,7 +191,7 @@ def _telling_terms(sample: DataFrame, max_terms: int) -> np.ndarray:
 
     @F.arrow_udf("array<bigint>")
     def list_terms(texts: pa.Array) -> pa.Array:
-        return map_slices(list_slice, _folded(texts))
+        return _map_folded(list_slice, texts)
 
     total, mean, variance = sample.select(F.count("*"), F.avg("label"), F.var_pop("label")).first()
     if not variance:
