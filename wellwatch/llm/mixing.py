@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from wellwatch.llm.apportionment import capped_shares, sainte_lague
 from wellwatch.llm.corpus import document_key, scratch_name, word_count
 from wellwatch.llm.ordering import end_to_end, permute
-from wellwatch.operators.frames import shuffle_partitions
+from wellwatch.operators.frames import shuffle_partitions, spread
 from wellwatch.operators.joins import lookup_join
 from wellwatch.sources.workspace import materialize_as_table
 
@@ -180,7 +180,8 @@ def _selected_blocks(quotas: DataFrame, seed: int) -> DataFrame:
                 block = permute(turns, quota["total"], f"{seed}/{quota['name']}")
                 yield pa.record_batch({**columns, "block": block})
 
-    return quotas.mapInArrow(select, "shard bigint, name string, block bigint")
+    # Two Python steps in one task would leave every core with two workers for the rest of the application.
+    return spread(quotas, "shard").mapInArrow(select, "shard bigint, name string, block bigint")
 
 
 def _cut_into_blocks(laid: DataFrame, block_words: int) -> DataFrame:
