@@ -38,6 +38,7 @@ def write_awkward_tables(folder: Path, seed: int) -> None:
         "scrapes": _scrapes,
         "metric_samples": _metric_samples,
         "alert_updates": _alert_updates,
+        "releases": _releases,
     }
     for name, build in builders.items():
         random = Random(f"{seed} {name}")
@@ -235,3 +236,10 @@ def _alert_updates(random: Random) -> Iterator[tuple]:
                     description = random.choice((None, "é.", f"{instance} {seconds}."))
                     alert = job, alertname, instance, severity
                     yield *_times(random, seconds), *alert, random.choice(states), at(0), 1.0, "", description
+
+
+def _releases(random: Random) -> Iterator[tuple]:
+    for number in range(120):
+        target = random.choice([*TARGETS, ("api", "unscraped:80")])
+        version = random.choice((None, "", "latest", "a1", "a1", "A1", "a1 ", "b2"))
+        yield number, *_times(random, random.randrange(-600, 12_000, 300)), *target, version

@@ -180,11 +180,36 @@ def test_planted_causes_rank_first(spark, tmp_path):
     steady_newcomer = series(metrics.CPU_SECONDS, {"id": "/docker/" + "d" * 12}, counter(5, 5), "m2:90")
     rows += steady_newcomer[155:]
 
+    for number in range(15):
+        mild = series(metrics.CPU_SECONDS, {"id": f"/docker/{number:012}"}, counter(500, 501), "m1:90", "pool")
+        write_input(tmp_path, "host_samples", mild)
+
     ranked = rank_alert_causes(spark, write_input(tmp_path, "metric_samples", rows * 2))
     suspects = rows_of(ranked.filter("score > 0.3"), "alertname", "kind", "place", "cause")
-    resources = [("resource", 1, "cpu aaaaaaaaaaaa on m2:90"), ("resource", 2, "cpu cccccccccccc on far:90")]
     expected = {
-        "HighErrorRate": [("endpoint", 1, "/a"), ("instance", 1, "m2:80"), *resources],
-        "HighLatency": [("endpoint", 1, "/b"), ("instance", 1, "m1:80"), *resources],
+        "HighErrorRate": {("endpoint", 1, "/a"), ("instance", 1, "m2:80")},
+        "HighLatency": {("endpoint", 1, "/b"), ("instance", 1, "m1:80")},
     }
-    assert suspects == [(name, *suspect) for name, leading in expected.items() for suspect in leading]
+    near, far = "cpu aaaaaaaaaaaa on m2:90", "cpu cccccccccccc on far:90"
+    for name, leading in expected.items():
+        assert {row[1:] for row in suspects if row[0] == name} == {*leading, ("resource", 1, near)}
+    assert {row[3] for row in suspects if row[1] == "fleet" and row[2] <= 2} == {near, far}
+    own_machines = ranked.filter("alertname = 'HighLatency' AND kind = 'resource' AND score > 0.001")
+    assert rows_of(own_machines, "place") == [(place,) for place in range(1, 17)]
+
+
+def test_error_and_latency_alerts_fire_on_their_ninth_tick_and_not_at_the_threshold(spark, tmp_path):
+    def counter(step, until=99):
+        return [1000 + step * min(number, until) for number in range(40)]
+
+    rows = series(metrics.REQUESTS, {"status": "5xx"}, counter(10, until=12))
+    for job, within_a_second in {"edge": 95, "slow": 94}.items():
+        for bound, step in {"1": within_a_second, "5": 100, "+Inf": 100}.items():
+            rows += series(metrics.LATENCY_BUCKETS, {"le": bound}, counter(step, until=12), job=job)
+    history = alert_jobs.evaluate_alert_rules(spark, write_input(tmp_path, "metric_samples", rows))
+    states = [*["pending"] * 8, *["firing"] * 23, "resolved"]
+    assert rows_of(history, "job", "alertname", "tick", "state") == [
+        (*alert, tick(number), state)
+        for alert in (("api", "HighErrorRate"), ("slow", "HighLatency"))
+        for number, state in enumerate(states, 1)
+    ]

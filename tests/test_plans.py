@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support.tables import assert_same_rows, at, stated_result
+from tests.support.tables import assert_same_rows, at, input_frame, stated_result, write_input
 from wellwatch.functions.clock import HOUR, MINUTE, micros
 from wellwatch.operators.grid import Grid
 from wellwatch.operators.joins import lookup_join
@@ -13,10 +13,13 @@ from wellwatch.operators.lookback import Lookback
 from wellwatch.operators.timeline import Timeline
 from wellwatch.plans.alerts.evaluation import evaluate_rules
 from wellwatch.plans.dashboard import panels
+from wellwatch.plans.dashboard.queries import api_status, dashboard_headlines
 from wellwatch.plans.samples import queries as samples
 from wellwatch.plans.samples.jobs import merge_sample_store
 from wellwatch.plans.samples.source import read_for_grid, read_history
 from wellwatch.plans.scrapes import queries as scrapes
+from wellwatch.plans.traffic.counters import running_totals
+from wellwatch.plans.traffic.observed import observed_requests
 from wellwatch.plans.traffic.queries import slowest_requests
 from wellwatch.plans.wells import queries as wells
 
@@ -43,6 +46,13 @@ def plain_partitions_and_full_plans(spark):
         spark.conf.unset(key)
 
 
+@pytest.fixture(scope="module")
+def store(spark, small_tables, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("store"))
+    merge_sample_store(spark, small_tables, folder, loads=1)
+    return folder
+
+
 @pytest.fixture
 def one_hot_key(spark):
     every_tick = f"timestamp_micros({micros(at(0))} + id * 15000000) AS ts"
@@ -50,9 +60,33 @@ def one_hot_key(spark):
 
 
 @pytest.mark.parametrize("query", [samples.instant_values, samples.counter_rate])
-def test_reading_series_takes_one_shuffle_and_one_sort(spark, small_tables, query):
-    plan = plan_of(query(spark, small_tables))
+def test_reading_series_takes_one_shuffle_and_raw_samples_one_more(spark, small_tables, store, query):
+    plan = plan_of(query(spark, store))
     assert (plan.count("Exchange "), plan.count("Sort [")) == (1, 1)
+    assert plan_of(query(spark, small_tables)).count("Exchange ") == 2
+
+
+def test_building_a_panel_runs_one_job_and_its_deployment_reaches_the_scan(spark, small_tables):
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", "building")
+    panel = api_status(spark, small_tables, job="chosen")
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert "EqualTo(job,chosen)" in plan_of(panel)
+    assert len(context.statusTracker().getJobIdsForGroup("building")) == 1
+
+
+def test_the_end_of_a_store_is_found_without_reading_older_days(spark, tmp_path):
+    rows = [("up", "api", "m1:80", {}, at(seconds), at(seconds), 1.0) for seconds in (0, 90_000)]
+    merge_sample_store(spark, write_input(tmp_path, "metric_samples", rows), f"{tmp_path}/out", loads=1)
+    # The older day is corrupted on purpose, so that reading it would fail.
+    next(tmp_path.glob("out/samples/day=2026-04-07/**/*.parquet")).write_text("unreadable")
+    assert dashboard_headlines(spark, f"{tmp_path}/out").count() == 1
+
+
+def test_a_long_idle_span_is_split_over_tasks(spark):
+    log = [(day, at(day * 86_400), at(0), "api", "m1:80", "/a", "GET", 200, 0.1) for day in (0, 90)]
+    totals = running_totals(observed_requests(input_frame(spark, "request_log", log)))
+    assert largest_share(totals) < 0.2 and totals.count() == 90 * 5_760 + 1
 
 
 def test_metric_and_time_reach_the_scan(spark, small_tables):
@@ -63,12 +97,11 @@ def test_metric_and_time_reach_the_scan(spark, small_tables):
     assert "GreaterThanOrEqual(ts," in pushed
 
 
-def test_a_written_store_is_a_source_that_is_pruned_by_metric_and_day(spark, small_tables, tmp_path):
-    merge_sample_store(spark, small_tables, str(tmp_path), loads=1)
-    assert_same_rows(samples.counter_rate(spark, str(tmp_path)), stated_result("counter_rate", small_tables))
+def test_a_written_store_is_a_source_that_is_pruned_by_metric_and_day(spark, small_tables, store):
+    assert_same_rows(samples.counter_rate(spark, store), stated_result("counter_rate", small_tables))
 
     grid = Grid(at(3500)).last(MINUTE)
-    plan = plan_of(panels.total_requests(read_for_grid(spark, str(tmp_path), grid), grid))
+    plan = plan_of(panels.total_requests(read_for_grid(spark, store, grid), grid))
     pruning = re.search(r"PartitionFilters: \[(.*?)\]", plan)[1]
     assert "http_requests_total" in pruning and "2026-04-07" in pruning
 

@@ -1,6 +1,9 @@
 """Selectors, instant values, rates and vector operators, against hand-worked values."""
 
 import math
+from fractions import Fraction
+from itertools import pairwise
+from random import Random
 
 import pytest
 
@@ -10,7 +13,7 @@ from wellwatch.operators import series, vectors
 from wellwatch.operators.grid import Grid
 from wellwatch.plans.dashboard import panels
 from wellwatch.plans.samples import store
-from wellwatch.sources.inputs import read_input
+from wellwatch.plans.samples.source import read_history
 
 
 def samples(spark, points, metric="m_total"):
@@ -56,19 +59,35 @@ def test_instant_values_last_five_minutes_or_until_an_end_marker(spark):
 
 @pytest.mark.parametrize("read", [series.instant_values, series.rate])
 def test_a_part_of_the_grid_gives_the_same_ticks_as_the_whole(spark, awkward_tables, read):
-    history, whole = store.sample_history(read_input(spark, awkward_tables, "metric_samples"))
+    history, whole = read_history(spark, awkward_tables)
     part = Grid(start=at(3601), end=at(7300))
     everything = read(history, whole)
     assert_same_rows(read(history, part), everything.filter(part.contains(everything.tick)))
 
 
-def test_resends_are_settled_alike_before_and_while_sorting(spark, awkward_tables, monkeypatch):
-    landed = read_input(spark, awkward_tables, "metric_samples")
-    with_resends, grid = store.sample_history(landed)
-    monkeypatch.setattr(store, "MAX_ROWS_PER_SNAPSHOT", 1)
-    collapsed, _ = store.sample_history(landed)
-    assert collapsed.count() < with_resends.count()
-    assert_same_rows(series.rate(collapsed, grid), series.rate(with_resends, grid))
+def plain_rate(points, now):
+    seen = [(Fraction(ts), Fraction(value)) for ts, value in points if now - 300 <= ts <= now]
+    if len(seen) < 2:
+        return None
+    (start, first), (end, last) = seen[0], seen[-1]
+    increase = last - first + sum(before for (_, before), (_, after) in pairwise(seen) if after < before)
+    gap = (end - start) / (len(seen) - 1)
+    head, tail = (gap / 2 if edge * 10 >= gap * 11 else edge for edge in (start - now + 300, now - end))
+    if increase > 0:
+        head = min(head, (end - start) * first / increase)
+    return float(increase * (end - start + head + tail) / (end - start) / 300)
+
+
+def test_a_rate_depends_on_its_window_alone_however_large_earlier_values_were(spark):
+    random, counters = Random(0), {}
+    for case in range(40):
+        times = sorted(random.sample(range(2700, 4200, 5), 60))
+        counters[str(case)] = [(ts, random.choice([ts / 7] * 30 + [0.0, 3.0, 1e15, 1.8e19])) for ts in times]
+    points = [({"case": case}, *point) for case, own in counters.items() for point in own]
+    rates = vectors.with_labels(series.rate(samples(spark, points), Grid(at(4500))), "case")
+    plain = {(case, at(t)): plain_rate(counters[case], t) for case in counters for t in range(2700, 4501, 15)}
+    expected = {key: value for key, value in plain.items() if value is not None}
+    assert {row[:2]: row[2] for row in rows_of(rates, "case", "tick", "value")} == pytest.approx(expected)
 
 
 def test_only_whole_container_ids_are_containers(spark):

@@ -1,4 +1,7 @@
-"""The catalog, request validation and forecasts, on three made-up wells."""
+"""The catalog, request validation and forecasts, on three wells.
+
+The production figures of `north` are those of the service's known forecast. All else is made up.
+"""
 
 import json
 from datetime import date
@@ -9,10 +12,10 @@ from tests.support.tables import assert_same_rows, at, input_frame, rows_of, sta
 from wellwatch.plans.wells import activity, catalog, forecasts, jobs, outlook, requests
 
 WELLS = [
-    ("north", "North", "2020-01-01", None, 180.0, 0.15),
-    ("south", "South", "2021-06-01", "", 145.0, 0.10),
-    ("west", "West", "2019-03-15", "2026-12-31", 110.0, 0.05),
-    ("broken", "Broken", "15/03/2019", None, 1.0, 0.0),
+    ("north", "North", "2018-09-10", None, 180.0, 0.15),
+    ("south", "South", "2022-02-14", "", 96.5, 0.21),
+    ("west", "West", "2017-08-08", "2026-04-30", 64.0, 0.08),
+    ("broken", "Broken", "08/08/2017", None, 1.0, 0.0),
 ]
 
 
@@ -70,15 +73,16 @@ def test_forecast_requests_are_refused_for_the_first_reason(spark, wells):
 
 def test_both_ends_of_the_active_period_count(spark, wells):
     answers = {
-        "2019-03-14": [],
-        "2019-03-15": ["west"],
-        "2026-12-31": ["north", "south", "west"],
-        "2027-01-01": ["north", "south"],
-        "2027-1-1": ["north", "south"],
+        "2017-08-07": [],
+        "2017-08-08": ["west"],
+        "2026-04-30": ["north", "south", "west"],
+        "2026-05-01": ["north", "south"],
+        "2026-5-1": ["north", "south"],
         "2027-02-30": [],
     }
     asked = input_frame(spark, "well_requests", numbered((True, day) for day in answers))
-    listed = activity.active_wells_by_request(requests.validate_well_requests(asked), wells)
+    validated = requests.validate_well_requests(asked)
+    listed = activity.active_wells_by_date(validated, wells).join(validated, "query_date")
     expected = [(number, well) for number, names in enumerate(answers.values()) for well in names]
     assert rows_of(listed, "request_id", "id_well") == expected
 
@@ -89,7 +93,7 @@ def test_production_declines_from_the_first_requested_day(spark, wells):
 
 
 def test_a_closed_well_is_still_forecast(spark, wells):
-    assert forecast(spark, wells, "west", "2027-01-01", "2027-01-02") == [110.0, 109.95]
+    assert forecast(spark, wells, "west", "2027-01-01", "2027-01-02") == [64.0, 63.92]
 
 
 def test_days_at_zero_stay_in(spark, wells):
@@ -108,17 +112,17 @@ def test_quarantine_keeps_the_raw_text_and_a_rerun_replaces_it(spark, tmp_path):
     for _ in range(2):
         jobs.load_well_catalog(spark, source, output)
     rejected = spark.read.parquet(f"{output}/rejected_wells")
-    assert rows_of(rejected, "active_from", "reject_reason") == [("15/03/2019", "active_from")]
+    assert rows_of(rejected, "active_from", "reject_reason") == [("08/08/2017", "active_from")]
     assert spark.read.parquet(f"{output}/catalog").count() == 3
 
 
 def test_each_date_is_listed_once(spark, tmp_path):
     write_input(tmp_path, "wells", WELLS)
-    asked = numbered([(True, "2019-3-15"), (True, "2019-03-15"), (False, "2026-03-15")])
+    asked = numbered([(True, "2017-8-8"), (True, "2017-08-08"), (False, "2026-03-15")])
     source, output = write_input(tmp_path, "well_requests", asked * 2), str(tmp_path / "out")
     for _ in range(2):
         jobs.answer_well_requests(spark, source, output)
-    assert rows_of(spark.read.parquet(f"{output}/well_lists")) == [(date(2019, 3, 15), "west", "West")]
+    assert rows_of(spark.read.parquet(f"{output}/well_lists")) == [(date(2017, 8, 8), "west", "West")]
     assert rows_of(spark.read.parquet(f"{output}/rejected_well_requests"), "status_code") == [(403,)]
 
 

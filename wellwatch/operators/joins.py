@@ -47,18 +47,17 @@ def lookup_join(
     how: str = "inner",
     broadcast_limit: int = BROADCAST_LIMIT_BYTES,
     size_bound: int | None = None,
-    key_rows: DataFrame | None = None,
 ) -> DataFrame:
     """Like `sized_join`, for `facts` that may have hot keys and a `lookup` of few rows per key.
 
     A known `size_bound` spares measuring the lookup. If it is too large to broadcast, the rows of each
-    hot key are salted and only their lookup rows copied. Keys are counted in the facts or, where these
-    are costly to compute, in `key_rows` that hold the same keys about as often.
+    hot key are salted and only their lookup rows copied. Finding those keys takes a pass over the facts,
+    so these should be cheap to read too.
     """
     if (size_bound or _size_in_bytes(lookup)) <= broadcast_limit:
         return facts.join(F.broadcast(lookup), list(keys), how)
 
-    salt, salts = f"_salt_{uuid4().hex}", _salts(facts if key_rows is None else key_rows, keys)
+    salt, salts = f"_salt_{uuid4().hex}", _salts(facts, keys)
     hashable = [name for name, kind in facts.dtypes if name.isidentifier() and kind in _SALTED_TYPES]
     # The partition number parts exact copies, and is the same in every attempt of a task.
     salted = facts.withColumn(salt, F.pmod(F.hash(F.spark_partition_id(), *hashable), salts))

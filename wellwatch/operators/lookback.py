@@ -40,18 +40,15 @@ class Lookback:
         self._slice_until = f"least({self._until}, _slice + {self._width - 1})"
         self._latest_until = f"least({self._slice_until}, _next - 1)"
 
-    def split(self, rows: DataFrame, ties: Sequence[str] = ()) -> DataFrame:
-        """Put each row into every slice with a tick that can see it.
-
-        Rows must be unique in their keys and `ts`, unless `ties` says which of them comes first.
-        """
+    def split(self, rows: DataFrame) -> DataFrame:
+        """Put each row, unique in its keys and `ts`, into every slice with a tick that can see it."""
         slice_starts = _multiples(self._width, f"{self._from} - {self._width - 1}", self._until)
         copies = (
             rows.filter(self._visible.contains(F.col("ts")))
             .selectExpr("*", "unix_micros(ts) AS _at")
             .selectExpr("*", f"explode({slice_starts}) AS _slice")
         )
-        return self.slices.prepare(copies, ties)
+        return self.slices.prepare(copies)
 
     def reigns(self, sliced: DataFrame) -> DataFrame:
         """Add `first_tick` and `last_tick`, between which a row is the latest one in range.
@@ -70,30 +67,42 @@ class Lookback:
             .drop("_at", "_slice", "_hash", "_next")
         )
 
-    def range_ends(self, sliced: DataFrame, columns: Sequence[str]) -> DataFrame:
+    def range_ends(self, sliced: DataFrame, columns: Sequence[str], step: str = "double(NULL)") -> DataFrame:
         """For each key and tick: `n_samples` in range, and `columns` of its first and last row.
 
-        The results are named `first_<column>` and `last_<column>`. A row is repeated only for the
-        ticks at which it is one of the two ends, so the work does not grow with the reach.
+        The results are named `first_<column>` and `last_<column>`. Of the non-null values that the SQL
+        expression `step` takes after the first row, `first_step` is the earliest and `later_steps` the
+        sum of the rest. A row is repeated only for the ticks at which it is one of the two ends or has a
+        step, so the work does not grow with the reach.
         """
         previous_gone = f"greatest({self._slice_from}, _previous + {self._reach + 1})"
+        previous_seen = f"least({self._slice_until}, _previous + {self._reach})"
         as_first = _multiples(self._step, previous_gone, self._slice_until)
         as_last = _multiples(self._step, self._slice_from, self._latest_until)
-        ends = [
-            f"max(IF({role}, {name}, NULL)) AS {end}_{name}"
-            for end, role in (("first", "NOT _is_last"), ("last", "_is_last"))
-            for name in columns
+        as_step = _multiples(self._step, self._slice_from, previous_seen)
+        ticks = f"CASE _role WHEN 0 THEN {as_first} WHEN 1 THEN {as_last} ELSE {as_step} END"
+        follows_step = f"coalesce(_earlier_step + {self._reach} >= _tick, false)"
+        results = [
+            "max(_number) - min(_number) + 1 AS n_samples",
+            f"max(IF(_role = 2 AND NOT {follows_step}, _step, NULL)) AS first_step",
+            f"sum(IF(_role = 2 AND {follows_step}, _step, 0)) AS later_steps",
         ]
+        for role, end in enumerate(("first", "last")):
+            results += [f"max(IF(_role = {role}, {name}, NULL)) AS {end}_{name}" for name in columns]
+        has_step = "_step IS NOT NULL AND _previous IS NOT NULL"
+        before = self.slices.over("ts ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING")
         return (
             self._with_next(
                 sliced,
                 f"lag(_at) {self.slices.over()} AS _previous",
                 f"row_number() {self.slices.over()} AS _number",
+                f"{step} AS _step",
             )
-            .selectExpr("*", "explode(array(false, true)) AS _is_last")
-            .selectExpr("*", f"explode(IF(_is_last, {as_last}, {as_first})) AS _tick")
+            .selectExpr("*", f"max(IF({has_step}, _previous, NULL)) {before} AS _earlier_step")
+            .selectExpr("*", f"explode(IF({has_step}, array(0, 1, 2), array(0, 1))) AS _role")
+            .selectExpr("*", f"explode({ticks}) AS _tick")
             .groupBy(*self.slices.partition, F.timestamp_micros("_tick").alias("tick"))
-            .agg(F.expr("max(_number) - min(_number) + 1 AS n_samples"), *map(F.expr, ends))
+            .agg(*map(F.expr, results))
             .drop("_hash", "_slice")
         )
 

@@ -1,7 +1,7 @@
 """From samples to vectors.
 
 Samples have the columns `metric, job, instance, label_text, ts, value`; a null value marks the end
-of a series. If they also have `received_at` they may hold resends, which are settled on the way.
+of a series. There is one row for each series and time.
 A vector has `tick` in place of `ts` and holds the value of every series at every tick of a grid.
 """
 
@@ -46,7 +46,7 @@ def exclude_label(samples: DataFrame, name: str, pattern: str) -> DataFrame:
 def instant_values(samples: DataFrame, grid: Grid, lookback: timedelta = LOOKBACK) -> DataFrame:
     """Each series' latest sample within `lookback` of each tick, unless that is an end marker."""
     ranges = Lookback(SERIES, grid, lookback)
-    reigns = ranges.reigns(ranges.split(samples, _resend_order(samples))).filter("value IS NOT NULL")
+    reigns = ranges.reigns(ranges.split(samples)).filter("value IS NOT NULL")
     ticks = explode_times(reigns, "first_tick", "last_tick", grid.step)
     return ticks.selectExpr(*SERIES, "tick", "ts AS sample_ts", "value")
 
@@ -58,20 +58,12 @@ def rate(samples: DataFrame, grid: Grid, window: timedelta = RATE_WINDOW) -> Dat
     and a tick needs two of them. Take rates before any sum, because a sum hides restarts.
     """
     ranges = Lookback(SERIES, grid, window)
-    in_order, so_far = ranges.slices.over(), ranges.slices.over("ts ROWS UNBOUNDED PRECEDING")
-    with_losses = (
-        ranges.split(samples, _resend_order(samples))
-        .filter(is_finite("value"))
-        .selectExpr("*", f"lag(value) {in_order} AS previous")
-        .selectExpr("*", f"sum(IF(value < previous, previous, 0)) {so_far} AS lost")
-    )
-    # Without a restart in range, earlier losses are left out so that they cost no precision.
-    increases = ranges.range_ends(with_losses, ["ts", "value", "lost"]).selectExpr(
-        "*",
-        """IF(first_lost = last_lost,
-              last_value - first_value,
-              (last_value + last_lost) - (first_value + first_lost)) AS increase""",
-    )
+    previous = f"lag(value) {ranges.slices.over()}"
+    finite = ranges.split(samples.filter(is_finite("value")))
+    ends = ranges.range_ends(finite, ["ts", "value"], step=f"IF(value < {previous}, {previous}, NULL)")
+    # The first value is taken off the peak that it grew to, so that a huge one swallows no later growth.
+    increase = "(coalesce(first_step, 0) - first_value) + later_steps + last_value"
+    increases = ends.withColumn("increase", F.expr(increase))
     return extrapolate(increases, window).selectExpr(*SERIES, "tick", "value")
 
 
@@ -105,7 +97,7 @@ def hourly_steps(samples: DataFrame) -> DataFrame:
     `is_last` marks each hour's last sample. The result is partitioned as `Slices(SERIES)`.
     """
     slices = Slices(SERIES)
-    hours = slices.prepare(samples.withColumn("_slice", floor_time("ts", HOUR)), _resend_order(samples))
+    hours = slices.prepare(samples.withColumn("_slice", floor_time("ts", HOUR)))
     return hours.filter(is_finite("value")).selectExpr(
         "*",
         f"lag(value) {slices.over()} AS previous",
@@ -128,8 +120,3 @@ def over_time(
 def max_over_time(vector: DataFrame, keys: Sequence[str], grid: Grid, window: timedelta) -> DataFrame:
     """The greatest value of a vector over the closed `window` that ends at each tick."""
     return over_time(vector, keys, grid, window, value="max(value)")
-
-
-def _resend_order(samples: DataFrame) -> list[str]:
-    """Of rows for one sample, the one that landed first wins; on a tie, the greatest value."""
-    return ["received_at", "value DESC NULLS LAST"] if "received_at" in samples.columns else []

@@ -24,10 +24,6 @@ class Slices:
         """The SQL window clause for an order, which a frame may follow."""
         return f"OVER (PARTITION BY {', '.join(self.partition)} ORDER BY {order})"
 
-    def prepare(self, rows: DataFrame, ties: Sequence[str] = ()) -> DataFrame:
-        """Add the hash and, if `ties` orders the rows that share a `ts`, keep only the first."""
-        hashed = rows.selectExpr("*", f"xxhash64({', '.join(self.partition[1:])}) AS _hash")
-        if not ties:
-            return hashed
-        repeats = f"lag(ts) {self.over(', '.join(['ts', *ties]))} <=> ts AS _repeats"
-        return hashed.selectExpr("*", repeats).filter("NOT _repeats").drop("_repeats")
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        """Add the hash."""
+        return rows.selectExpr("*", f"xxhash64({', '.join(self.partition[1:])}) AS _hash")

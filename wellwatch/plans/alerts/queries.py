@@ -5,49 +5,49 @@ from pyspark.sql import DataFrame, SparkSession
 from wellwatch.plans.alerts import causes, restarts, rules, tuning
 from wellwatch.plans.alerts.evaluation import evaluate_rules
 from wellwatch.plans.samples import availability
-from wellwatch.plans.samples.source import read_grid, read_history, read_samples
+from wellwatch.plans.samples.source import read_grid, read_history, read_samples, read_with_hosts
 
 
-def alert_api_down(spark: SparkSession, source: str) -> DataFrame:
+def alert_api_down(spark: SparkSession, source: str, job: str | None = None) -> DataFrame:
     """A critical alert for each instance that has been down for a minute."""
-    return _history_of(rules.API_DOWN, spark, source)
+    return _history_of(rules.API_DOWN, spark, source, job)
 
 
-def alert_high_error_rate(spark: SparkSession, source: str) -> DataFrame:
+def alert_high_error_rate(spark: SparkSession, source: str, job: str | None = None) -> DataFrame:
     """A warning when over 5% of a deployment's requests have failed with 5xx for two minutes."""
-    return _history_of(rules.HIGH_ERROR_RATE, spark, source)
+    return _history_of(rules.HIGH_ERROR_RATE, spark, source, job)
 
 
-def alert_high_latency(spark: SparkSession, source: str) -> DataFrame:
+def alert_high_latency(spark: SparkSession, source: str, job: str | None = None) -> DataFrame:
     """A warning when a deployment's P95 latency has stayed above one second for two minutes."""
-    return _history_of(rules.HIGH_LATENCY, spark, source)
+    return _history_of(rules.HIGH_LATENCY, spark, source, job)
 
 
-def alert_api_recovered(spark: SparkSession, source: str) -> DataFrame:
+def alert_api_recovered(spark: SparkSession, source: str, job: str | None = None) -> DataFrame:
     """A notice for each instance that has been stable for five minutes after recent downtime."""
-    return _history_of(rules.API_RECOVERED, spark, source)
+    return _history_of(rules.API_RECOVERED, spark, source, job)
 
 
-def outage_episodes(spark: SparkSession, source: str) -> DataFrame:
+def outage_episodes(spark: SparkSession, source: str, job: str | None = None) -> DataFrame:
     """Every outage of every target, with its recovery and whether the down alert caught it."""
-    stored, grid = read_samples(spark, source), read_grid(spark, source)
+    stored, grid = read_samples(spark, source, job), read_grid(spark, source)
     return availability.outage_episodes(stored, grid, rules.API_DOWN.hold)
 
 
-def alert_threshold_sweep(spark: SparkSession, source: str) -> DataFrame:
+def alert_threshold_sweep(spark: SparkSession, source: str, job: str | None = None) -> DataFrame:
     """The error and latency rules, backtested under other thresholds and hold times."""
-    return tuning.threshold_sweep(*read_history(spark, source))
+    return tuning.threshold_sweep(*read_history(spark, source, job))
 
 
 def rank_alert_causes(spark: SparkSession, source: str) -> DataFrame:
     """The instances, endpoints and resources that most likely explain each error or latency alert."""
-    return causes.rank_causes(*read_history(spark, source))
+    return causes.rank_causes(read_with_hosts(spark, source), read_grid(spark, source))
 
 
-def restart_impact(spark: SparkSession, source: str) -> DataFrame:
+def restart_impact(spark: SparkSession, source: str, job: str | None = None) -> DataFrame:
     """Every restart of an instance, and whether it failed more afterwards, as a cue to roll back."""
-    return restarts.restart_impact(*read_history(spark, source))
+    return restarts.restart_impact(*read_history(spark, source, job))
 
 
-def _history_of(rule: rules.AlertRule, spark: SparkSession, source: str) -> DataFrame:
-    return evaluate_rules(*read_history(spark, source), [rule]).drop("summary")
+def _history_of(rule: rules.AlertRule, spark: SparkSession, source: str, job: str | None) -> DataFrame:
+    return evaluate_rules(*read_history(spark, source, job), [rule]).drop("summary")

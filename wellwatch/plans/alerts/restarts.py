@@ -7,11 +7,13 @@ from wellwatch.functions.clock import ceil_time, floor_time, shifted
 from wellwatch.functions.numbers import compare
 from wellwatch.operators.grid import Grid
 from wellwatch.operators.series import RATE_WINDOW, TARGET, select_series
+from wellwatch.operators.timeline import Timeline
 from wellwatch.plans import metrics
 from wellwatch.plans.alerts.rules import HIGH_ERROR_RATE, AlertRule
 from wellwatch.plans.dashboard.panels import status_matches
 from wellwatch.plans.samples.reading import request_rates
 from wellwatch.plans.samples.summaries import counter_resets
+from wellwatch.sources.workspace import materialize
 
 
 def restart_impact(samples: DataFrame, grid: Grid, rule: AlertRule = HIGH_ERROR_RATE) -> DataFrame:
@@ -25,11 +27,7 @@ def restart_impact(samples: DataFrame, grid: Grid, rule: AlertRule = HIGH_ERROR_
         "before": floor_time("previous_ts", grid.step),
         "after": ceil_time(shifted("ts", RATE_WINDOW), grid.step),
     }
-    probes = (
-        counter_resets(select_series(samples, metrics.REQUESTS))
-        .withColumns(sides)
-        .unpivot([*TARGET, "ts"], list(sides), "side", "tick")
-    )
+    probes = _restarts(samples).withColumns(sides).unpivot([*TARGET, "ts"], list(sides), "side", "tick")
     errors = F.sum(F.when(status_matches(metrics.SERVER_ERRORS), F.col("value")).otherwise(0.0))
     served = (
         request_rates(samples, grid)
@@ -58,3 +56,14 @@ def restart_impact(samples: DataFrame, grid: Grid, rule: AlertRule = HIGH_ERROR_
         .agg(*measures)
         .withColumn("verdict", verdict.otherwise("unknown"))
     )
+
+
+def _restarts(samples: DataFrame) -> DataFrame:
+    """The first fall of a request counter after each restart.
+
+    A series returns only with its next request, so it may show its fall much later. A fall is no news if
+    the target had another since the series was last seen.
+    """
+    falls = materialize(counter_resets(select_series(samples, metrics.REQUESTS)))
+    linked = Timeline.by_time(TARGET).previous(falls, earlier_fall=F.col("ts"))
+    return linked.filter(F.col("earlier_fall").isNull() | (F.col("earlier_fall") <= F.col("previous_ts")))

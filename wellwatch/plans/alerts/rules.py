@@ -57,7 +57,7 @@ API_DOWN = AlertRule(
     threshold=0,
     hold=MINUTE,
     severity="critical",
-    summary="API caida",
+    summary="Scrapes of the instance keep failing",
     description="La instancia {instance} lleva mas de 1 minuto sin responder.",
 )
 HIGH_ERROR_RATE = AlertRule(
@@ -68,7 +68,7 @@ HIGH_ERROR_RATE = AlertRule(
     decimals=COMPARISON_DECIMALS,
     hold=2 * MINUTE,
     severity="warning",
-    summary="Alta tasa de errores 5xx",
+    summary="Too many requests end in server errors",
     description="Mas del 5% de los requests estan fallando con 5xx en los ultimos 5 minutos.",
 )
 HIGH_LATENCY = AlertRule(
@@ -79,7 +79,7 @@ HIGH_LATENCY = AlertRule(
     decimals=COMPARISON_DECIMALS,
     hold=2 * MINUTE,
     severity="warning",
-    summary="Latencia P95 elevada",
+    summary="The slowest requests take too long",
     description="El percentil 95 de latencia supera 1 segundo en los ultimos 5 minutos.",
 )
 API_RECOVERED = AlertRule(
@@ -89,7 +89,7 @@ API_RECOVERED = AlertRule(
     threshold=1,
     hold=5 * MINUTE,
     severity="info",
-    summary="API recuperada",
+    summary="The instance is stable again after downtime",
     description=(
         "La API {instance} volvio a estar disponible y lleva 5 minutos estable "
         "despues de un periodo de downtime."

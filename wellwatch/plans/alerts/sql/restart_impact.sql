@@ -1,7 +1,10 @@
 -- uses: finite_steps, request_rates
-WITH restarts AS (
+WITH falls AS (
     SELECT job, instance, ts, max(previous_ts) AS last_seen
     FROM finite_steps WHERE metric = 'http_requests_total' AND value < previous GROUP BY ALL
+), restarts AS (
+    SELECT * FROM falls f ANTI JOIN falls e
+        ON e.job = f.job AND e.instance = f.instance AND e.ts > f.last_seen AND e.ts < f.ts
 ), served AS (
     SELECT job, instance, tick, sum(value) AS rate,
            coalesce(sum(value) FILTER (regexp_full_match(status, '5..')), 0) / nullif(rate, 0) AS ratio

@@ -12,7 +12,11 @@ from wellwatch.sources.workspace import output_folder
 
 
 def refresh_dashboard(
-    spark: SparkSession, source: str, output: str | None = None, end: datetime | None = None
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    end: datetime | None = None,
+    job: str | None = None,
 ) -> DataFrame:
     """Compute all panels for every deployment over the hour up to `end`, or to the latest sample.
 
@@ -21,7 +25,7 @@ def refresh_dashboard(
     """
     output = output_folder(spark, output)
     grid = (read_grid(spark, source) if end is None else Grid(end)).last(board.TIME_RANGE)
-    samples = read_for_grid(spark, source, grid)
+    samples = read_for_grid(spark, source, grid, job)
     table = Table(f"{output}/panels", ["panel"], ["job", "instance", "label_text", "legend", "tick"])
     published = table.replace(board.all_panels(samples, grid))
     Table(f"{output}/headlines", sort_by=["job"]).replace(board.headlines(published))

@@ -7,72 +7,72 @@ from wellwatch.plans.samples.reading import bucket_rates, request_rates
 from wellwatch.plans.samples.source import read_for_grid, read_grid, read_history, read_samples
 
 
-def total_requests(spark: SparkSession, source: str) -> DataFrame:
+def total_requests(spark: SparkSession, source: str, job: str | None = None) -> DataFrame:
     """The sum of each deployment's raw request counters at every tick."""
-    return panels.total_requests(*read_history(spark, source))
+    return panels.total_requests(*read_history(spark, source, job))
 
 
-def error_ratio(spark: SparkSession, source: str) -> DataFrame:
+def error_ratio(spark: SparkSession, source: str, job: str | None = None) -> DataFrame:
     """The share of each deployment's requests that fail with 5xx, with its colour."""
-    return panels.error_ratio(request_rates(*read_history(spark, source)))
+    return panels.error_ratio(request_rates(*read_history(spark, source, job)))
 
 
-def latency_p95(spark: SparkSession, source: str) -> DataFrame:
+def latency_p95(spark: SparkSession, source: str, job: str | None = None) -> DataFrame:
     """Each deployment's overall P95 latency, with its colour."""
-    return panels.latency_p95(bucket_rates(*read_history(spark, source)))
+    return panels.latency_p95(bucket_rates(*read_history(spark, source, job)))
 
 
-def api_status(spark: SparkSession, source: str) -> DataFrame:
+def api_status(spark: SparkSession, source: str, job: str | None = None) -> DataFrame:
     """Every target as UP or DOWN at each tick."""
-    return panels.api_status(*read_history(spark, source))
+    return panels.api_status(*read_history(spark, source, job))
 
 
-def request_rate_by_handler(spark: SparkSession, source: str) -> DataFrame:
+def request_rate_by_handler(spark: SparkSession, source: str, job: str | None = None) -> DataFrame:
     """Requests per second for each endpoint of each deployment."""
-    return panels.request_rate_by_handler(request_rates(*read_history(spark, source)))
+    return panels.request_rate_by_handler(request_rates(*read_history(spark, source, job)))
 
 
-def latency_p95_by_handler(spark: SparkSession, source: str) -> DataFrame:
+def latency_p95_by_handler(spark: SparkSession, source: str, job: str | None = None) -> DataFrame:
     """P95 latency for each endpoint of each deployment."""
-    return panels.latency_p95_by_handler(bucket_rates(*read_history(spark, source)))
+    return panels.latency_p95_by_handler(bucket_rates(*read_history(spark, source, job)))
 
 
-def error_rates_by_handler(spark: SparkSession, source: str) -> DataFrame:
+def error_rates_by_handler(spark: SparkSession, source: str, job: str | None = None) -> DataFrame:
     """Client and server errors per second for each endpoint of each deployment."""
-    return panels.error_rates_by_handler(request_rates(*read_history(spark, source)))
+    return panels.error_rates_by_handler(request_rates(*read_history(spark, source, job)))
 
 
-def container_cpu(spark: SparkSession, source: str) -> DataFrame:
+def container_cpu(spark: SparkSession, source: str, job: str | None = None) -> DataFrame:
     """CPU seconds per second of every container, with its short id."""
-    return panels.container_cpu(*read_history(spark, source))
+    return panels.container_cpu(*read_history(spark, source, job))
 
 
-def container_memory(spark: SparkSession, source: str) -> DataFrame:
+def container_memory(spark: SparkSession, source: str, job: str | None = None) -> DataFrame:
     """The memory use of every container at each tick, with its short id."""
-    return panels.container_memory(*read_history(spark, source))
+    return panels.container_memory(*read_history(spark, source, job))
 
 
-def network_io(spark: SparkSession, source: str) -> DataFrame:
+def network_io(spark: SparkSession, source: str, job: str | None = None) -> DataFrame:
     """Bytes received and sent per second on each host interface, except loopback and dummies."""
-    return panels.network_io(*read_history(spark, source))
+    return panels.network_io(*read_history(spark, source, job))
 
 
-def forecast_latency_quantiles(spark: SparkSession, source: str) -> DataFrame:
+def forecast_latency_quantiles(spark: SparkSession, source: str, job: str | None = None) -> DataFrame:
     """P50, P95 and P99 latency of each deployment's forecast endpoint."""
-    return panels.forecast_latency_quantiles(bucket_rates(*read_history(spark, source)))
+    return panels.forecast_latency_quantiles(bucket_rates(*read_history(spark, source, job)))
 
 
-def dashboard_headlines(spark: SparkSession, source: str) -> DataFrame:
+def dashboard_headlines(spark: SparkSession, source: str, job: str | None = None) -> DataFrame:
     """The current number and colour of the four single-value panels, for every deployment."""
     grid = read_grid(spark, source).last(board.TIME_RANGE)
-    return board.headlines(board.single_value_panels(read_for_grid(spark, source, grid), grid))
+    return board.headlines(board.single_value_panels(read_for_grid(spark, source, grid, job), grid))
 
 
-def container_sizing(spark: SparkSession, source: str) -> DataFrame:
+def container_sizing(spark: SparkSession, source: str, job: str | None = None) -> DataFrame:
     """Each container's CPU and memory use over its life, as a basis for resource limits."""
-    return capacity.container_sizing(*read_history(spark, source))
+    return capacity.container_sizing(*read_history(spark, source, job))
 
 
-def memory_growth_trend(spark: SparkSession, source: str) -> DataFrame:
+def memory_growth_trend(spark: SparkSession, source: str, job: str | None = None) -> DataFrame:
     """Each container's memory trend, projected an hour ahead to spot leaks."""
-    return capacity.memory_trend(read_samples(spark, source), read_grid(spark, source))
+    return capacity.memory_trend(read_samples(spark, source, job), read_grid(spark, source))

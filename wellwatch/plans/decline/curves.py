@@ -12,6 +12,9 @@ _RELATIVE_TOLERANCE = 1e-7
 _CURVATURES = np.concatenate([[0.0], np.geomspace(1e-7, 1.0, 57)])
 _CURVATURE_ZOOMS = 6
 
+# For normal noise: its deviation over its median size, times a median's error over that of a mean.
+_ERROR_PER_MEDIAN_RESIDUAL = 1.4826 * 1.2533
+
 _SPIKE_NEIGHBOURS = 4
 _SPIKE_FACTOR = 1.5
 _ANCHOR_READINGS = 14
@@ -39,6 +42,14 @@ def least_absolute_line(days: np.ndarray, prod: np.ndarray) -> tuple[float, floa
     return bases[best], declines[best], errors[best]
 
 
+def robust_decline(days: np.ndarray, prod: np.ndarray) -> tuple[float, float]:
+    """The decline of `least_absolute_line`, and its standard error as the median residual implies it."""
+    base, decline, _ = least_absolute_line(days, prod)
+    # The line passes through two readings, whose residuals say nothing about the noise.
+    residuals = np.sort(np.abs(prod - base + decline * days))[2:]
+    return decline, _ERROR_PER_MEDIAN_RESIDUAL * np.median(residuals) / np.sqrt(len(days) * days.var())
+
+
 def hyperbolic_curve(days: np.ndarray, prod: np.ndarray) -> tuple[float, float, float, float]:
     """Initial production, decline, shape and squared log error of the best hyperbolic decline.
 

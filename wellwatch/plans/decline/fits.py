@@ -53,7 +53,7 @@ def fit_each(
 
 
 def linear_fit(producing: DataFrame) -> DataFrame:
-    """The least-squares line of each well, its `rmse`, and the `standard_error` of its decline.
+    """The least-squares line of each well, and its `rmse`.
 
     Residuals get a pass of their own. Taking them from the variances would lose half the digits
     of a close fit.
@@ -72,12 +72,7 @@ def linear_fit(producing: DataFrame) -> DataFrame:
     )
     residual = prod - F.col("base_prod") + F.datediff("prod_date", "first_date") * F.col("daily_decline")
     rmse = F.sqrt(F.avg(residual * residual))
-    standard_error = rmse / F.sqrt((F.col("n_days") - 2) * F.var_pop(day))
-    return (
-        producing.join(lines, "id_well")
-        .groupBy(*lines.columns)
-        .agg(rmse.alias("rmse"), standard_error.alias("standard_error"))
-    )
+    return producing.join(lines, "id_well").groupBy(*lines.columns).agg(rmse.alias("rmse"))
 
 
 def robust_fit(producing: DataFrame) -> DataFrame:
@@ -86,6 +81,12 @@ def robust_fit(producing: DataFrame) -> DataFrame:
     return fit_each(histories, curves.least_absolute_line, ["base_prod", "daily_decline", "abs_error"])
 
 
+def robust_declines(producing: DataFrame) -> DataFrame:
+    """Each well's decline and its `standard_error`, neither of which meter spikes inflate."""
+    histories = well_histories(producing, MIN_DAYS_FOR_LINE)
+    return fit_each(histories, curves.robust_decline, ["daily_decline", "standard_error"])
+
+
 def hyperbolic_fit(producing: DataFrame) -> DataFrame:
     """The hyperbolic decline of each well, fitted to the logarithm of its production."""
     histories = well_histories(producing, MIN_DAYS_FOR_CURVE)

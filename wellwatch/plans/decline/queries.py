@@ -25,7 +25,7 @@ def cluster_decline_profiles(spark: SparkSession, source: str) -> DataFrame:
 
 def catalog_drift(spark: SparkSession, source: str) -> DataFrame:
     """The wells whose meter shows another decline than the one that their forecasts use."""
-    return reviews.catalog_drift(read_catalog(spark, source), fits.linear_fit(_producing(spark, source)))
+    return reviews.catalog_drift(read_catalog(spark, source), fits.robust_declines(_producing(spark, source)))
 
 
 def shut_in_periods(spark: SparkSession, source: str) -> DataFrame:

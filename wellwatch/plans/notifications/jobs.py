@@ -1,22 +1,25 @@
 """Jobs that end in the outbox. They only write messages; delivering them is someone else's work."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wellwatch.operators.frames import union_all
 from wellwatch.operators.grid import Grid
 from wellwatch.plans.alerts.evaluation import evaluate_rules, history_table
 from wellwatch.plans.alerts.rules import RULES, AlertRule
 from wellwatch.plans.notifications import firing, routing
+from wellwatch.plans.notifications.policies import POLICIES, Policy, policy_messages
 from wellwatch.plans.notifications.queries import read_reports
 from wellwatch.plans.notifications.routing import ROUTE, Route
 from wellwatch.plans.samples.store import series_table
 from wellwatch.plans.scrapes import ingest
-from wellwatch.sources.inputs import read_input
+from wellwatch.sources.inputs import of_job, read_input
 from wellwatch.sources.tables import Table, with_day
-from wellwatch.sources.workspace import output_folder
+from wellwatch.sources.workspace import concurrently, materialize, output_folder
 
 
 def route_notifications(
@@ -28,6 +31,27 @@ def route_notifications(
     return _outbox(output_folder(spark, output)).replace(messages).drop("day")
 
 
+def route_by_policy(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    policies: Mapping[str, Policy] = POLICIES,
+    route: Route = ROUTE,
+    job: str | None = None,
+) -> DataFrame:
+    """Route the same alerts under several policies, to compare their messages before adopting one.
+
+    Writes `policy_outbox`, with a folder for each policy, replacing the previous comparison.
+    """
+    reports, grid = read_reports(spark, source)
+    reports = materialize(of_job(reports, job))
+    routings = [partial(policy_messages, reports, grid, policy, route) for policy in policies.values()]
+    routed = zip(policies, concurrently(spark, *routings))
+    messages = union_all(rows.select(F.lit(name).alias("policy"), "*") for name, rows in routed)
+    table = Table(f"{output_folder(spark, output)}/policy_outbox", ["policy"], ["job", "group_key", "tick"])
+    return table.replace(messages)
+
+
 def scrapes_to_notifications(
     spark: SparkSession,
     source: str,

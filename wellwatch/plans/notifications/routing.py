@@ -6,7 +6,7 @@ what came before, and it needs no more than the times at which anything fired. E
 group's members, who may be many, is left to joins and aggregates.
 """
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -73,7 +73,11 @@ def configured_route(settings: Mapping[str, object]) -> Route:
 
 
 def group_openings(
-    spans: DataFrame, grid: Grid, route: Route = ROUTE, earlier: DataFrame | None = None
+    spans: DataFrame,
+    grid: Grid,
+    route: Route = ROUTE,
+    earlier: DataFrame | None = None,
+    by: Sequence[str] = GROUP,
 ) -> DataFrame:
     """Each time that a group opens, as `opened_at`, and the examination `closed_at` that ends it.
 
@@ -87,7 +91,7 @@ def group_openings(
         current = opened_at = closed_at = None
         for batch in batches:
             times = []
-            for *group, first, last in zip(*batch.select([*GROUP, *TICK_SPAN]).to_pydict().values()):
+            for *group, first, last in zip(*batch.select([*by, *TICK_SPAN]).to_pydict().values()):
                 if group != current or first > closed_at:
                     current, opened_at = group, first
                 examined = max((last - opened_at - wait) // interval + 1, 0)
@@ -98,22 +102,24 @@ def group_openings(
     on_grid = spans.filter(grid.contains(F.col("last_tick"))).withColumn(
         "first_tick", ceil_time(grid.clip_start(F.col("first_tick")), grid.step)
     )
-    busy = covered_ticks(on_grid, GROUP, grid.step).withColumn("sent_at", F.lit(None).cast("timestamp"))
+    busy = covered_ticks(on_grid, by, grid.step).withColumn("sent_at", F.lit(None).cast("timestamp"))
     if earlier is not None:
         busy = union_all([busy, earlier.withColumnRenamed("opened_at", "first_tick")])
     busy = busy.withColumns({end: F.unix_micros(end) for end in TICK_SPAN})
     scheduled = (
-        busy.repartition(*GROUP)
-        .sortWithinPartitions(*GROUP, "first_tick")
+        busy.repartition(*by)
+        .sortWithinPartitions(*by, "first_tick")
         .mapInArrow(follow_schedules, f"{busy.schema.toNullable().toDDL()}, times array<bigint>")
     )
     opened_at, closed_at = (F.timestamp_micros(F.col("times")[index]) for index in (0, 1))
-    return scheduled.groupBy(*GROUP, opened_at.alias("opened_at")).agg(
+    return scheduled.groupBy(*by, opened_at.alias("opened_at")).agg(
         F.max(closed_at).alias("closed_at"), F.max("sent_at").alias("sent_at")
     )
 
 
-def examined_members(spans: DataFrame, openings: DataFrame, grid: Grid, route: Route = ROUTE) -> DataFrame:
+def examined_members(
+    spans: DataFrame, openings: DataFrame, grid: Grid, route: Route = ROUTE, by: Sequence[str] = GROUP
+) -> DataFrame:
     """For each examination, the members that have fired since the one before, or since opening.
 
     `fires` and `fired` tell whether a member fires at this examination and did at the one before.
@@ -130,7 +136,7 @@ def examined_members(spans: DataFrame, openings: DataFrame, grid: Grid, route: R
         return F.col(time).between(F.col("first_tick"), F.col("last_tick"))
 
     return (
-        overlap_join(spans, TICK_SPAN, examinations, ("since", "tick"), GROUP, route.interval)
+        overlap_join(spans, TICK_SPAN, examinations, ("since", "tick"), by, route.interval)
         .groupBy(*_EXAMINATION, *MEMBER, "opened_at", "sent_at")
         .agg(
             F.bool_or(covers("tick")).alias("fires"),

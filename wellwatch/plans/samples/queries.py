@@ -6,6 +6,7 @@ from wellwatch.operators import series
 from wellwatch.plans.metrics import is_counter
 from wellwatch.plans.samples import audits, availability, backfill, reading, summaries
 from wellwatch.plans.samples.source import read_history, read_samples
+from wellwatch.plans.samples.store import stored_samples
 from wellwatch.sources.inputs import read_input
 
 
@@ -63,7 +64,7 @@ def series_cardinality(spark: SparkSession, source: str) -> DataFrame:
 
 def sample_lateness(spark: SparkSession, source: str) -> DataFrame:
     """How many samples a stream would miss under each allowed delay, for choosing that setting."""
-    return backfill.lateness(read_input(spark, source, "metric_samples"))
+    return backfill.lateness(stored_samples(read_input(spark, source, "metric_samples")))
 
 
 def histogram_integrity(spark: SparkSession, source: str) -> DataFrame:

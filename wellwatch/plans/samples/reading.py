@@ -2,19 +2,17 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wellwatch.functions.clock import MINUTE
 from wellwatch.functions.exposition import parse_bound
-from wellwatch.functions.labels import label, without_label
-from wellwatch.operators.frames import union_all
+from wellwatch.functions.labels import label, whole_text, without_label
 from wellwatch.operators.grid import Grid
 from wellwatch.operators.quantiles import histogram_quantile
 from wellwatch.operators.series import (
     SERIES,
     TARGET,
-    exclude_label,
     instant_values,
     match_label,
     over_time,
@@ -50,20 +48,22 @@ def with_bound(buckets: DataFrame) -> DataFrame:
 
 
 def named_selections(stored: DataFrame) -> DataFrame:
-    """The samples of four common selectors, each marked with its `selector`."""
-    live = stored.filter(F.col("value").isNotNull())
-    forecasts = select_series(live, metrics.REQUESTS, handler=metrics.FORECAST_HANDLER)
-    host_links = select_series(live, metrics.RECEIVED_BYTES, id=metrics.HOST_ID)
-    selections = {
-        "forecast_errors": match_label(forecasts, "status", metrics.SERVER_ERRORS),
-        "containers": container_samples(live, metrics.MEMORY_BYTES),
-        "host_links": exclude_label(host_links, "interface", metrics.VIRTUAL_INTERFACES),
-        "unnamed": select_series(live, metrics.CPU_SECONDS, name=""),
+    """The samples of four common selectors, each marked with its `selector`, all in one pass."""
+
+    def matches(name: str, pattern: str) -> Column:
+        return label(name).rlike(whole_text(pattern))
+
+    is_forecast, is_host = label("handler") == metrics.FORECAST_HANDLER, label("id") == metrics.HOST_ID
+    selectors = {
+        "forecast_errors": (metrics.REQUESTS, is_forecast & matches("status", metrics.SERVER_ERRORS)),
+        "containers": (metrics.MEMORY_BYTES, matches("id", metrics.CONTAINER_ID)),
+        "host_links": (metrics.RECEIVED_BYTES, is_host & ~matches("interface", metrics.VIRTUAL_INTERFACES)),
+        "unnamed": (metrics.CPU_SECONDS, label("name") == ""),
     }
-    return union_all(
-        selected.select(F.lit(name).alias("selector"), *SERIES, "ts", "value")
-        for name, selected in selections.items()
-    )
+    metric = F.col("metric")
+    names = [F.when((metric == wanted) & holds, name) for name, (wanted, holds) in selectors.items()]
+    live = stored.filter(metric.isin([wanted for wanted, _ in selectors.values()])).filter("value IS NOT NULL")
+    return live.select(F.explode(F.array_compact(F.array(*names))).alias("selector"), *SERIES, "ts", "value")
 
 
 def target_health(samples: DataFrame, grid: Grid) -> DataFrame:

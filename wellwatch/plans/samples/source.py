@@ -9,45 +9,56 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wellwatch.functions.clock import time_literal, utc_date
+from wellwatch.operators.frames import union_all
 from wellwatch.operators.grid import Grid
 from wellwatch.operators.series import LOOKBACK, RATE_WINDOW
-from wellwatch.plans.samples.store import sample_history, series_table, stored_samples
+from wellwatch.plans.samples.store import series_table, stored_samples
 from wellwatch.sources import files
-from wellwatch.sources.inputs import input_path, read_input
+from wellwatch.sources.inputs import input_path, of_job, read_input
 
 _WRITTEN_SCHEMA = (
     "metric string, job string, instance string, label_text string, ts timestamp, value double, day date"
 )
 
 
-def read_samples(spark: SparkSession, source: str) -> DataFrame:
-    """The samples, settled to one value per series and time."""
+def read_samples(spark: SparkSession, source: str, job: str | None = None) -> DataFrame:
+    """The samples of one deployment or of all, settled to one value per series and time.
+
+    Filters on a series or on time pass through the settling and reach the scan.
+    """
     rows, is_settled = _read(spark, source)
-    return rows.drop("day") if is_settled else stored_samples(rows)
+    return of_job(rows.drop("day") if is_settled else stored_samples(rows), job)
 
 
 def read_grid(spark: SparkSession, source: str) -> Grid:
-    """The grid through the latest sample."""
-    rows, _ = _read(spark, source)
-    return Grid.through(rows)
+    """The grid through the latest sample. Of written samples, only the newest day is read for it."""
+    rows, is_settled = _read(spark, source)
+    days = files.partition_values(spark, f"{source}/samples", "day") if is_settled else []
+    return Grid.through(rows.filter(F.col("day") == max(days)) if days else rows)
 
 
-def read_history(spark: SparkSession, source: str) -> tuple[DataFrame, Grid]:
-    """The samples as the operators on series take them, and the grid through the latest one."""
-    rows, is_settled = _read(spark, source)
-    return (rows.drop("day"), Grid.through(rows)) if is_settled else sample_history(rows)
+def read_history(spark: SparkSession, source: str, job: str | None = None) -> tuple[DataFrame, Grid]:
+    """The samples of one deployment or of all, and the grid through the latest sample of any."""
+    return read_samples(spark, source, job), read_grid(spark, source)
 
 
-def read_for_grid(spark: SparkSession, source: str, grid: Grid) -> DataFrame:
+def read_for_grid(spark: SparkSession, source: str, grid: Grid, job: str | None = None) -> DataFrame:
     """The part of the history that instant values and rates need on a grid with a start."""
     needed = grid.extended_back(max(LOOKBACK, RATE_WINDOW))
     rows, is_settled = _read(spark, source)
-    rows = rows.filter(needed.contains(F.col("ts")))
+    rows = of_job(rows.filter(needed.contains(F.col("ts"))), job)
     if not is_settled:
-        return sample_history(rows)[0]
+        return stored_samples(rows)
     first_day, last_day = (utc_date(time_literal(end)) for end in (needed.start, needed.end))
-    # A stream's samples lie by batch, and have no day.
-    return rows.filter(F.col("day").isNull() | F.col("day").between(first_day, last_day)).drop("day")
+    return rows.filter(F.col("day").between(first_day, last_day)).drop("day")
+
+
+def read_with_hosts(spark: SparkSession, source: str) -> DataFrame:
+    """The samples, and those of the machines' agents if the folder has `host_samples`."""
+    tables = [read_samples(spark, source)]
+    if files.exists(spark, input_path(source, "host_samples")):
+        tables.append(stored_samples(read_input(spark, source, "host_samples")))
+    return union_all(tables)
 
 
 def _read(spark: SparkSession, source: str) -> tuple[DataFrame, bool]:

@@ -1,21 +1,22 @@
 """One value per series and time, however often and however late a sample was sent."""
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wellwatch.functions.clock import moment
+from wellwatch.functions.clock import DAY, HOUR, elapsed, floor_time
 from wellwatch.functions.labels import label_text_from_map
 from wellwatch.operators.frames import greatest_per_key
-from wellwatch.operators.grid import Grid
-from wellwatch.operators.series import SERIES, TARGET
-from wellwatch.sources.merged import Conflicts, MergedTable
-from wellwatch.sources.tables import Table
+from wellwatch.operators.series import SERIES
+from wellwatch.sources.merged import Conflicts, MergedTable, with_bucket
+from wellwatch.sources.tables import Table, with_day
 
 # Time comes first because it tells rows apart soonest when they are sorted for aggregation.
 SAMPLE_KEY = ("ts", *SERIES)
+CELL = ("day", "hour", "bucket")
 
-# A snapshot has thousands of samples at most. Far more rows than that must be copies.
-MAX_ROWS_PER_SNAPSHOT = 50_000
+_BUCKETS_PER_HOUR = 4
 
 
 def precedence() -> list[Column | str]:
@@ -34,25 +35,24 @@ def stored_samples(landed: DataFrame) -> DataFrame:
     return greatest_per_key(identified_samples(landed), SAMPLE_KEY, precedence())
 
 
-def sample_history(landed: DataFrame) -> tuple[DataFrame, Grid]:
-    """Landed rows as input for the operators on series, and the grid through the latest of them.
-
-    Those operators settle resends while they sort, which saves a shuffle but sends all copies of a
-    sample to one task. So a narrow first pass measures the largest snapshot, and only if it is
-    swollen with copies are these collapsed beforehand.
-    """
-    snapshots = landed.groupBy("ts", F.xxhash64(*TARGET)).count()
-    latest, largest = snapshots.selectExpr("unix_micros(max(ts))", "max(count)").first()
-    settle = stored_samples if (largest or 0) > MAX_ROWS_PER_SNAPSHOT else identified_samples
-    return settle(landed), Grid(moment(latest or 0))
-
-
 def series_table(path: str, time: str = "ts") -> Table:
     """A table of series that can be read by day and metric, and within these by time."""
     return Table(path, ["day", "metric"], [time], cluster_time=time, free_text="metric")
 
 
+def celled_table(path: str, time: str = "ts") -> Table:
+    """A `series_table` cut further by hour and series, so that a merge rewrites only the cells it hits."""
+    return replace(series_table(path, time), partition_by=["day", "metric", "hour", "bucket"])
+
+
+def with_cell(rows: DataFrame, table: Table) -> DataFrame:
+    """Add the `CELL` columns of a `celled_table`."""
+    time = table.cluster_time
+    hour = elapsed(floor_time(time, DAY), time, HOUR).cast("int")
+    return with_bucket(with_day(rows, time).withColumn("hour", hour), table, SERIES, _BUCKETS_PER_HOUR)
+
+
 def sample_store(path: str, conflicts_path: str) -> MergedTable:
-    """The lasting store into which loads of identified samples, with their `day`, are merged."""
+    """The lasting store into which loads of identified samples, `with_cell`, are merged."""
     conflicts = Conflicts("value", Table(conflicts_path, ["day"]))
-    return MergedTable(series_table(path), SAMPLE_KEY, precedence(), conflicts)
+    return MergedTable(celled_table(path), SAMPLE_KEY, precedence(), conflicts)

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wellwatch.plans.samples.store import series_table, stored_samples
+from wellwatch.plans.samples.source import read_samples
+from wellwatch.plans.samples.store import series_table
 from wellwatch.plans.scrapes import export, ingest
 from wellwatch.sources.inputs import input_path, read_input
 from wellwatch.sources.tables import Table, with_day
@@ -29,5 +30,8 @@ def export_metric_snapshots(spark: SparkSession, source: str, output: str | None
 
     Writes `scrapes.parquet`, which makes the output folder an input folder for `ingest_scrapes`.
     """
-    snapshots = export.export_snapshots(stored_samples(read_input(spark, source, "metric_samples")))
+    samples = read_samples(spark, source)
+    if "received_at" not in samples.columns:
+        samples = samples.withColumn("received_at", samples["ts"])
+    snapshots = export.export_snapshots(samples)
     return Table(input_path(output_folder(spark, output), "scrapes")).replace(snapshots).drop("received_at")

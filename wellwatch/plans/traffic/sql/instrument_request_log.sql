@@ -1,8 +1,7 @@
--- uses: observed_requests, latency_bounds
+-- uses: observed_requests, latency_bounds, last_ticks
 WITH series AS (
-    SELECT job, instance, handler, method, status, min(tick) AS first_tick,
-           max(max(tick)) OVER (PARTITION BY job, instance) AS last_tick
-    FROM observed_requests GROUP BY job, instance, handler, method, status
+    SELECT job, instance, handler, method, status, min(tick) AS first_tick, last_tick
+    FROM observed_requests JOIN last_ticks USING (job, instance) GROUP BY ALL
 ), ticks AS (
     SELECT * EXCLUDE (first_tick, last_tick),
            unnest(generate_series(first_tick, last_tick, INTERVAL 15 SECOND)) AS tick

@@ -46,21 +46,6 @@ def active_wells_by_date(validated: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def active_wells_by_request(validated: DataFrame, catalog: DataFrame, lanes: int = 64) -> DataFrame:
-    """The full answer of every accepted request, one row per request and active well.
-
-    A date has many requests and many wells, so its wells are dealt over `lanes` join keys.
-    """
-    wells = active_wells_by_date(validated, catalog)
-    dealt = wells.withColumn("lane", F.pmod(F.hash("id_well"), lanes))
-    asking = validated.filter(is_accepted()).select(
-        "request_id", "query_date", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))).alias("lane")
-    )
-    return asking.join(dealt.hint("merge"), ["query_date", "lane"]).select(
-        "request_id", "id_well", "name"
-    )
-
-
 def well_responses(validated: DataFrame, wells_by_date: DataFrame) -> DataFrame:
     """One response per request: its status, and the size and ends of its list of wells."""
     answers = wells_by_date.groupBy("query_date").agg(

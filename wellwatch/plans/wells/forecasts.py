@@ -11,7 +11,7 @@ from wellwatch.functions.dates import days_spanned
 from wellwatch.functions.decline import DECIMALS, LinearDecline
 from wellwatch.functions.numbers import rounded
 from wellwatch.operators.frames import spread
-from wellwatch.operators.joins import lookup_join
+from wellwatch.operators.joins import lookup_join, sized_join
 from wellwatch.sources.workspace import materialize
 
 # Each forecast horizon and the first day index that belongs to it.
@@ -117,7 +117,7 @@ def backtest(accepted: DataFrame, metered: DataFrame) -> DataFrame:
     prod = LinearDecline.of_well().production(F.col("day_index"))
     weight, error = F.col("weight"), prod - F.col("actual")
     return (
-        lookup_join(days, actuals, ["id_well", "prod_date"])
+        sized_join(days, actuals, ["id_well", "prod_date"])
         .groupBy("id_well", horizon.alias("horizon"))
         .agg(
             F.sum(weight).alias("n_points"),

@@ -77,7 +77,7 @@ def merge_well_updates(
     quarantine.merge(catalog.check_updates(updates).filter(F.col("reject_reason").isNotNull()))
     first, *later = [catalog.update_entries(load) for load in split_into_loads(updates, loads)]
     first = catalog.initial_entries(read_catalog(spark, source)).unionByName(first)
-    entries = current.merge_all([with_bucket(load, "id_well") for load in (first, *later)])
+    entries = current.merge_all([with_bucket(load, current.table, current.key) for load in (first, *later)])
     return entries.filter(~F.col("deleted")).select("id_well", *catalog.RECORD, "update_id")
 
 
@@ -94,10 +94,11 @@ def merge_well_readings(
 ) -> DataFrame:
     """Merge metered production into `readings`, which keeps one current reading per well and day."""
     store = MergedTable(
-        Table(f"{output_folder(spark, output)}/readings", ["month"], readings.READING_KEY),
+        Table(f"{output_folder(spark, output)}/readings", ["month", "bucket"], readings.READING_KEY),
         key=readings.READING_KEY,
         precedence=readings.READING_PRECEDENCE,
     )
     landed = readings.with_quality(read_input(spark, source, "well_readings"))
     monthly = landed.withColumn("month", F.trunc("prod_date", "month"))
-    return store.merge_all(split_into_loads(monthly, loads)).drop("month")
+    celled = with_bucket(monthly, store.table, ["id_well"])
+    return store.merge_all(split_into_loads(celled, loads)).drop("month", "bucket")

@@ -31,11 +31,6 @@ def active_wells_by_date(spark: SparkSession, source: str) -> DataFrame:
     return activity.active_wells_by_date(_well_requests(spark, source), read_catalog(spark, source))
 
 
-def active_wells_by_request(spark: SparkSession, source: str) -> DataFrame:
-    """Every accepted request with all of its wells, which makes as many rows as their product."""
-    return activity.active_wells_by_request(_well_requests(spark, source), read_catalog(spark, source))
-
-
 def active_well_counts(spark: SparkSession, source: str) -> DataFrame:
     """The number of active wells over the catalog's whole history, with openings and closings."""
     return activity.active_well_counts(read_catalog(spark, source))

@@ -25,6 +25,13 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
+    """The values of a table's first partition column, from the names of its folders."""
+    file_system, location = _locate(spark, path)
+    names = [status.getPath().getName() for status in file_system.listStatus(location)]
+    return [name.partition("=")[2] for name in names if name.startswith(f"{column}=")]
+
+
 def read_marker(spark: SparkSession, path: str) -> str:
     """The text of a marker file; empty if there is none."""
     file_system, location = _locate(spark, path)

@@ -16,6 +16,7 @@ _WELL = (
     "id_well string, name string, active_from string, active_to string, "
     "base_prod double, daily_decline double"
 )
+_SAMPLE = f"metric string, job string, instance string, labels map<string,string>, {_TIMES}, value double"
 
 SCHEMAS = {
     "wells": _WELL,
@@ -31,10 +32,9 @@ SCHEMAS = {
         "handler string, method string, status_code int, duration_s double"
     ),
     "scrapes": f"{_TIMES}, job string, instance string, ok boolean, body string",
-    "metric_samples": (
-        "metric string, job string, instance string, labels map<string,string>, "
-        f"{_TIMES}, value double"
-    ),
+    "metric_samples": _SAMPLE,
+    "host_samples": _SAMPLE,
+    "releases": f"release_id bigint, {_TIMES}, job string, instance string, version string",
     "alert_updates": (
         f"{_TIMES}, job string, alertname string, instance string, severity string, state string, "
         "active_at timestamp, value double, summary string, description string"
@@ -57,6 +57,18 @@ def stream_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.readStream.schema(SCHEMAS[name]).parquet(input_path(folder, name))
 
 
+def of_job(rows: DataFrame, job: str | None) -> DataFrame:
+    """The rows of one deployment, or all if none is named."""
+    return rows if job is None else rows.filter(F.col("job") == job)
+
+
+def load_name(landed: DataFrame) -> str:
+    """Names a load after the row that landed first, so that it keeps its name when replayed or grown."""
+    row_hash = F.xxhash64(*[name for name, kind in landed.dtypes if not kind.startswith("map")])
+    first = landed.select("received_at", row_hash.alias("hash")).orderBy("received_at", "hash").first()
+    return f"load_{first.hash % 2**64 if first else 0:016x}"
+
+
 def is_late(allowed_delay: timedelta = ALLOWED_DELAY) -> Column:
     """Whether a row landed more than `allowed_delay` after it happened."""
     return F.col("received_at") > shifted("ts", allowed_delay)

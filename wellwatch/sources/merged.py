@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from wellwatch.functions.clock import moment, time_literal
 from wellwatch.operators.frames import standing
-from wellwatch.operators.joins import lookup_join
+from wellwatch.operators.joins import sized_join
 from wellwatch.sources import files
 from wellwatch.sources.tables import Table
 from wellwatch.sources.workspace import concurrently, materialize
@@ -17,13 +17,20 @@ BUCKETS_SETTING = "spark.wellwatch.table.buckets"
 DEFAULT_BUCKETS = 8
 
 
-def with_bucket(rows: DataFrame, *key: str) -> DataFrame:
-    """Add the partition column `bucket`, for tables whose key has no time in it.
+def with_bucket(
+    rows: DataFrame, table: Table, key: Sequence[str], default: int = DEFAULT_BUCKETS
+) -> DataFrame:
+    """Add the partition column `bucket`, a hash of the key.
 
-    The number of buckets is a session setting, and must stay the same for the life of a table.
+    A new table takes its number of buckets from `BUCKETS_SETTING`, if that is set, and keeps it for life.
     """
-    buckets = int(rows.sparkSession.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
-    return rows.withColumn("bucket", F.pmod(F.xxhash64(*key), buckets).cast("int"))
+    spark, marker = rows.sparkSession, table.marker("buckets")
+    if not (buckets := files.read_marker(spark, marker)):
+        buckets = spark.conf.get(BUCKETS_SETTING, str(default))
+        if int(buckets) < 1:
+            raise ValueError(f"{BUCKETS_SETTING} must be at least 1")
+        files.write_marker(spark, marker, buckets)
+    return rows.withColumn("bucket", F.pmod(F.xxhash64(*key), int(buckets)).cast("int"))
 
 
 @dataclass(frozen=True)
@@ -74,7 +81,7 @@ class MergedTable:
         if outdated:
             stored = self.table.read(spark, load.schema).filter(in_outdated)
             incoming = changes.filter(in_outdated)
-            unbeaten = lookup_join(stored, incoming.select(*self.key), self.key, "left_anti")
+            unbeaten = sized_join(stored, incoming.select(*self.key), self.key, "left_anti")
             self._rewrite(unbeaten.unionByName(incoming))
 
     def merge_all(self, loads: Sequence[DataFrame]) -> DataFrame:
@@ -117,7 +124,7 @@ class MergedTable:
         """Runs before any row is replaced, so that a stop in between loses none."""
         rows, value = contest.drop("_stored"), F.col(self.conflicts.column)
         winning = verdicts.filter("_disputed").select(*self.key, value.alias("_winning"))
-        losers = lookup_join(rows, winning, self.key).filter(~value.eqNullSafe(F.col("_winning")))
+        losers = sized_join(rows, winning, self.key).filter(~value.eqNullSafe(F.col("_winning")))
         MergedTable(self.conflicts.table, key=rows.columns).merge(materialize(losers.select(*rows.columns)))
 
     @property

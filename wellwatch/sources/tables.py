@@ -72,11 +72,19 @@ class Table:
         self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "static").save()
         return self.read(rows.sparkSession, rows.schema)
 
-    def replace_partitions(self, rows: DataFrame) -> DataFrame:
-        """Replace only the partitions that `rows` fall into, and return the whole table."""
+    def write_partitions(self, rows: DataFrame) -> None:
+        """Replace only the partitions that `rows` fall into, without listing the others."""
         self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").save()
+
+    def replace_partitions(self, rows: DataFrame) -> DataFrame:
+        """`write_partitions`, and return the whole table."""
+        self.write_partitions(rows)
         return self.read(rows.sparkSession, rows.schema)
 
+    def replace_load(self, rows: DataFrame, load: str) -> DataFrame:
+        """`replace_partitions` of one load, in a table whose partition columns include `load`."""
+        return self.replace_partitions(rows.withColumn("load", F.lit(load)))
+
     def append(self, rows: DataFrame) -> None:
         """Add `rows` to the table."""
         # Under a shared attempt number, Hadoop would also commit the files that a killed job left behind.
@@ -99,6 +107,11 @@ class Table:
         """A text that identifies the partition of a row."""
         return F.concat_ws("/", *[self._folder(name).cast("string") for name in self.partition_by])
 
+    def marker(self, kind: str) -> str:
+        """The path of a hidden file beside the table, which outlasts any rewrite of it."""
+        parent, _, name = self.path.rpartition("/")
+        return f"{parent}/.{name}.{kind}"
+
     def _folder(self, name: str) -> Column:
         value = F.col(name)
         if name != self.free_text:
@@ -107,8 +120,7 @@ class Table:
 
     def _claim(self, rows: DataFrame) -> None:
         """Mark a new folder as a table of these columns. Refuse any other, so that it is not replaced."""
-        parent, _, name = self.path.rpartition("/")
-        marker, columns = f"{parent}/.{name}.table", ",".join(sorted(rows.columns))
+        marker, columns = self.marker("table"), ",".join(sorted(rows.columns))
         if files.read_marker(rows.sparkSession, marker) != columns:
             if files.exists(rows.sparkSession, self.path):
                 raise FileExistsError(f"{self.path} exists and holds something other than this table")

@@ -1,18 +1,12 @@
 """Each streaming job, replayed over the recorded table of an input folder."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame, SparkSession
 
-from wellwatch.operators.frames import SHUFFLE_PARTITIONS, shuffle_partitions
 from wellwatch.sources.inputs import DEFAULT_LOADS, input_path, read_input, split_into_loads
 from wellwatch.sources.workspace import output_folder
 from wellwatch.streaming import jobs
 from wellwatch.streaming.feed import FeedJob
 
-_ROWS_PER_PARTITION = 500_000
-
 
 def replay(
     job_type: type[FeedJob],
@@ -29,33 +23,14 @@ def replay(
     job = job_type(spark, f"{folder}/landing", f"{folder}/output", **settings)
     recorded, landing = read_input(spark, source, job.feed), input_path(job.source, job.feed)
     *earlier, last = split_into_loads(recorded, loads)
-    with _partitions_to_suit(recorded):
-        for load in earlier:
-            load.write.mode("append").parquet(landing)
-            job.catch_up()
-        last.write.mode("append").parquet(landing)
-        job.finish()
+    for load in earlier:
+        load.write.mode("append").parquet(landing)
+        job.catch_up()
+    last.write.mode("append").parquet(landing)
+    job.finish()
     return job.result()
 
 
-@contextmanager
-def _partitions_to_suit(recorded: DataFrame) -> Iterator[None]:
-    """Use no more shuffle partitions than the table needs.
-
-    A stream with state pays for each partition in every batch, and Spark does not merge them.
-    """
-    spark, configured = recorded.sparkSession, shuffle_partitions(recorded)
-    needed = max(spark.sparkContext.defaultParallelism, recorded.count() // _ROWS_PER_PARTITION)
-    if needed >= configured:
-        yield
-        return
-    spark.conf.set(SHUFFLE_PARTITIONS, needed)
-    try:
-        yield
-    finally:
-        spark.conf.set(SHUFFLE_PARTITIONS, configured)
-
-
 def stream_forecast_requests(spark: SparkSession, source: str) -> DataFrame:
     """The answer to every forecast request, given once as it arrived."""
     return replay(jobs.ForecastRequests, spark, source, catalog_source=source)
@@ -86,6 +61,11 @@ def stream_alerts(spark: SparkSession, source: str) -> DataFrame:
     return replay(jobs.Alerts, spark, source).drop("summary")
 
 
+def stream_request_log_to_alerts(spark: SparkSession, source: str, job: str | None = None) -> DataFrame:
+    """The error and latency alerts of the requests that landed in time."""
+    return replay(jobs.RequestLogToAlerts, spark, source, job=job).drop("summary")
+
+
 def stream_notifications(spark: SparkSession, source: str) -> DataFrame:
     """The outbox of the alert reports that landed in time."""
     return replay(jobs.Notifications, spark, source)
