@@ -44,7 +44,9 @@ def test_declared_lengths_frame_any_content(version, contents):
 def test_each_version_has_its_own_fields():
     odd = {"url": "http://example.org/a é", "date": "199701020304", "kind": "text/html; charset=x"}
     _, old, _, new = parsed(*archive(1, record(1, b"", **odd)), *archive(2, record(2, b"", **odd)))
-    expected = ("http://example.org/a%20%C3%A9", "192.0.2.1", datetime(1997, 1, 2, 3, 4, tzinfo=UTC), odd["kind"])
+    expected = (
+        "http://example.org/a%20%C3%A9", "192.0.2.1", datetime(1997, 1, 2, 3, 4, tzinfo=UTC), odd["kind"]
+    )
     assert old[2:7] == (*expected, ())
     assert new[2:7] == (*expected, (("status", "200"), ("checksum", "0a1b")))
 
@@ -53,7 +55,9 @@ def test_damage_is_kept_and_reading_resumes():
     damaged = record(1, b"lost\n\nlines", date="19971345000000")
     _, unreadable, whole, cut = parsed(*archive(1, damaged, record(1, b"whole"), record(1, b"cut off")[:-5]))
     assert (unreadable.url, unreadable.content) == (None, damaged)
-    assert (whole.content, whole.is_truncated, cut.content, cut.is_truncated) == (b"whole", False, b"cut", True)
+    assert (whole.content, whole.is_truncated, cut.content, cut.is_truncated) == (
+        b"whole", False, b"cut", True
+    )
 
 
 @pytest.mark.parametrize("spoil", [lambda data: data.replace(b"content", b"CONTENT"), lambda data: data[:-6]])
@@ -74,7 +78,9 @@ def legacy(spark, tmp_path_factory):
         b"no header line\n",
         record(1, HEADERS + bytes(range(256)) * 80_000, "http://example.org/long"),
     )
-    second = archive(2, *[record(2, HEADERS + PAGE, f"http://example.org/{name}") for name in ("first", "tied")])
+    second = archive(
+        2, *[record(2, HEADERS + PAGE, f"http://example.org/{name}") for name in ("first", "tied")]
+    )
     (folder / "one 100%+.arc").write_bytes(b"".join(first))
     (folder / "two.arc.gz").write_bytes(b"".join(map(gzip.compress, second)))
     return list_arc_files(spark, str(folder))
@@ -90,9 +96,13 @@ def test_records_get_types_digests_and_references(spark, legacy, tmp_path):
     assert len({row.record_id for row in records}) == len(records) == 11
     for name in ("later", "tied"):
         revisit = named[name]
-        assert (revisit.record_type, revisit.refers_to, revisit.payload) == ("revisit", named["first"].record_id, b"")
+        assert (revisit.record_type, revisit.refers_to, revisit.payload) == (
+            "revisit", named["first"].record_id, b""
+        )
         assert revisit.payload_digest == f"sha256:{hashlib.sha256(PAGE).hexdigest()}"
-    payloads = {"first": PAGE, "short": PAGE[:99], "file": PAGE, "empty": b"", "long": bytes(range(256)) * 80_000}
+    payloads = {
+        "first": PAGE, "short": PAGE[:99], "file": PAGE, "empty": b"", "long": bytes(range(256)) * 80_000
+    }
     assert {name: named[name].payload for name in payloads} == payloads
     assert named["later"].date.astimezone(UTC) == datetime(1999, 1, 1, tzinfo=UTC)
 
@@ -100,7 +110,9 @@ def test_records_get_types_digests_and_references(spark, legacy, tmp_path):
 def test_a_second_conversion_writes_the_same_bytes(legacy, tmp_path):
     first, second = (sorted(convert_arc_files(legacy, str(tmp_path / name)).collect()) for name in "ab")
     for one, other in zip(first, second, strict=True):
-        assert Path(one.path.removeprefix("file:")).read_bytes() == Path(other.path.removeprefix("file:")).read_bytes()
+        assert Path(one.path.removeprefix("file:")).read_bytes() == Path(
+            other.path.removeprefix("file:")
+        ).read_bytes()
     with pytest.raises(FileExistsError):
         convert_arc_files(legacy, str(tmp_path / "a"))
 

@@ -18,7 +18,9 @@ LEAKS = [(300, f"{prose(50, 301)} {ITEM} {prose(50, 302)}")]
 def write_folder(spark, folder, rows):
     flags = [(row[0], 1, int(row in TOXIC)) for row in rows if row in CLEAN[::2] + TOXIC[::2]]
     documents(spark, rows).write.parquet(f"{folder}/documents.parquet")
-    spark.createDataFrame(flags, "doc_id bigint, quality int, toxic int").write.parquet(f"{folder}/labels.parquet")
+    spark.createDataFrame(flags, "doc_id bigint, quality int, toxic int").write.parquet(
+        f"{folder}/labels.parquet"
+    )
     items = spark.createDataFrame([(1, ITEM)] if rows else [], "item_id bigint, text string")
     items.write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)

@@ -16,7 +16,9 @@ COMPILED_METHOD_BYTES = 8_000
 
 
 def benchmark(spark, items):
-    return spark.createDataFrame([(*item, "mine") for item in items], "item_id bigint, text string, words string")
+    return spark.createDataFrame(
+        [(*item, "mine") for item in items], "item_id bigint, text string, words string"
+    )
 
 
 def majority(hashes):
@@ -59,7 +61,9 @@ def test_the_index_finds_every_window_within_the_radius(spark):
     listed = spark.createDataFrame([(-1, item), *copies.items()], "n int, words array<string>")
     pairs = dict(listed.select("n", pair_hashes("words")).collect())
     own = [majority(pairs[-1][start : start + 40]) for start in range(11)]
-    close = {n for n in copies if any((majority(pairs[n][:40]) ^ other).bit_count() <= RADIUS for other in own)}
+    close = {
+        n for n in copies if any((majority(pairs[n][:40]) ^ other).bit_count() <= RADIUS for other in own)
+    }
 
     rows = documents(spark, [(n, " ".join(copy)) for n, copy in copies.items()])
     leaks = find_leaks(rows, benchmark(spark, [(1, " ".join(item))]), min_similarity=0)
@@ -69,7 +73,8 @@ def test_the_index_finds_every_window_within_the_radius(spark):
 def test_similarity_is_the_cosine_in_which_shared_wording_weighs_less(spark):
     wording, endings = words(44, 0), [[f"end{seed}", *words(7, seed)] for seed in range(1, 11)]
     items = benchmark(spark, [(n, " ".join(wording + ending)) for n, ending in enumerate(endings)])
-    rows = documents(spark, [(1, " ".join(wording + endings[3])), (2, " ".join(wording + words(8, 99)))])
+    opening = words(11, 98) + wording
+    rows = documents(spark, [(1, " ".join(opening + endings[3])), (2, " ".join(opening + words(8, 99)))])
     similarity = {row[1:3]: row.similarity for row in find_leaks(rows, items, min_similarity=0).collect()}
     shared = 40 / (1 + math.log(10)) ** 2
     assert similarity[1, 3] == 1
@@ -78,7 +83,9 @@ def test_similarity_is_the_cosine_in_which_shared_wording_weighs_less(spark):
 
 def test_odd_rows_and_items(spark):
     item = prose(25, 1)
-    items = benchmark(spark, [(1, item), (1, item), (2, item), (None, prose(9, 2)), (3, None), (4, ""), (5, "ba")])
+    items = benchmark(
+        spark, [(1, item), (1, item), (2, item), (None, prose(9, 2)), (3, None), (4, ""), (5, "ba")]
+    )
     leaky = [(1, f"{prose(100_000, 3)} {item}"), (None, item), (2, prose(9, 2)), (2, prose(9, 2))]
     rows = documents(spark, odd_rows() + leaky)
     leaks = spark.createDataFrame(find_leaks(rows, items).toArrow())

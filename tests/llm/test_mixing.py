@@ -61,7 +61,9 @@ def test_every_shard_holds_its_quotas_of_full_blocks(mix):
     assert len({(row.source, row.block) for row in blocks}) == len(blocks)
     assert Counter(row.words for row in blocks) == {16: 624, 8: 2}
     for shard in range(12):
-        assert sum(quotas[shard, source] for source in WEIGHTS) == 50 and abs(quotas[shard, "large"] - 20) <= 1
+        assert (
+            sum(quotas[shard, source] for source in WEIGHTS) == 50 and abs(quotas[shard, "large"] - 20) <= 1
+        )
 
 
 def test_the_plan_depends_on_the_seed_and_not_on_partitions(corpus, mix):
@@ -91,11 +93,13 @@ def test_an_empty_table_gives_an_empty_mix(spark):
 
 
 def test_sources_are_ordered_by_code_point_with_null_last(spark):
-    ordered = ["", "B", "a", "￿", "🙂", None]
+    ordered = ["", "B", "a", "\uffff", "🙂", None]
     assert source_names(documents(spark, [(1, "text", source) for source in reversed(ordered)])) == ordered
 
 
 def test_the_query_meets_every_target(spark, small_tables):
-    totals = queries.source_mix(spark, small_tables).groupBy("source", "target").sum("taken", "size").collect()
+    totals = (
+        queries.source_mix(spark, small_tables).groupBy("source", "target").sum("taken", "size").collect()
+    )
     assert all(taken == pytest.approx(target, rel=0.01) for _, target, taken, _ in totals)
     assert sum(row.target for row in totals) == pytest.approx(sum(row[-1] for row in totals))

@@ -55,7 +55,9 @@ def test_tiles_connect_what_all_pairs_would(spark, radius, tile_size):
     signed = np.unique(np.array(values, np.uint64).view(np.int64)).tolist()
     frame = spark.createDataFrame([(value,) for value in signed], "fingerprint bigint")
     links = hamming_links(frame, radius, tile_size).collect()
-    assert least_reachable(signed, links) == least_reachable(signed, all_close({v: v for v in signed}, radius))
+    assert least_reachable(signed, links) == least_reachable(
+        signed, all_close({v: v for v in signed}, radius)
+    )
 
 
 def test_a_chain_of_edits_is_grouped_as_by_brute_force(spark):
@@ -82,7 +84,8 @@ def test_an_empty_table_has_no_groups(spark):
 
 
 def test_the_query_equals_brute_force(spark, small_tables):
-    prints = {row.doc_id: plain_fingerprint(row.text) for row in read_table(spark, small_tables, "documents").collect()}
+    rows = read_table(spark, small_tables, "documents").collect()
+    prints = {row.doc_id: plain_fingerprint(row.text) for row in rows}
     least = least_reachable(prints, all_close(prints, 3))
     expected = {(n, f"{value:016x}", least[n]) for n, value in prints.items()}
     assert set(map(tuple, queries.near_duplicates(spark, small_tables).collect())) == expected

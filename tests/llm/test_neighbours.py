@@ -23,7 +23,8 @@ def clustered(count):
 
 
 def brute_force(vectors, query, k=5):
-    cosines = (vectors * vectors[query]).sum(axis=1) / np.linalg.norm(vectors, axis=1) / np.linalg.norm(vectors[query])
+    norms = np.linalg.norm(vectors, axis=1)
+    cosines = (vectors * vectors[query]).sum(axis=1) / norms / norms[query]
     return [(n, cosines[n]) for n in np.argsort(-cosines, kind="stable") if n != query][:k]
 
 
@@ -46,7 +47,9 @@ def test_an_index_from_a_sample_holds_every_row_and_needs_few_probes(spark):
     index = build_index(rows, partitions=16, sample_rows=600)
     probes = calibrate(index, rows.filter("vec_id % 21 = 0"), 5).probes
     assert index.sizes.sum() == 2_000 and probes <= 4
-    assert recall(search(index, rows.filter("vec_id % 21 = 1"), 5, probes), vectors, range(1, 2_000, 21)) >= 0.9
+    assert (
+        recall(search(index, rows.filter("vec_id % 21 = 1"), 5, probes), vectors, range(1, 2_000, 21)) >= 0.9
+    )
 
 
 def test_with_all_probes_split_cells_give_the_exact_result_and_ties(spark):
@@ -81,4 +84,6 @@ def test_without_candidates_nothing_is_found(spark, rows):
 def test_the_query_reaches_its_recall(spark, recorded_tables):
     stored = read_table(spark, recorded_tables, "embeddings").orderBy("vec_id").collect()
     vectors = np.array([row.embedding for row in stored])
-    assert recall(queries.nearest_neighbours(spark, recorded_tables), vectors, range(0, len(vectors), 50)) >= 0.9
+    assert (
+        recall(queries.nearest_neighbours(spark, recorded_tables), vectors, range(0, len(vectors), 50)) >= 0.9
+    )

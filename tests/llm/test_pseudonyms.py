@@ -31,7 +31,9 @@ VALUES = [
     "Jane.Roe+7@mail.example.com",
     "jane.roe+7@mail.example.com",
 ]
-LOOK_ALIKES = "4111111111111112 DE00370400440532013000 666-09-9999 192.0.2.256 1.2.3.4.5 1983-02-29 112-555-0123"
+LOOK_ALIKES = (
+    "4111111111111112 DE00370400440532013000 666-09-9999 192.0.2.256 1.2.3.4.5 1983-02-29 112-555-0123"
+)
 
 
 def replaced(spark, texts, key=KEY, **options):
@@ -53,7 +55,9 @@ def test_the_network_permutes_its_whole_domain(spark):
     number = F.array(n % 7, F.floor(n / 7) % 10, F.floor(n / 70)).cast("array<int>")
     rows = spark.range(210).select(number.alias("plain"))
     rows = rows.withColumn("hidden", feistel(F.col("plain"), radices, F.lit(KEY)))
-    plain, hidden, restored = zip(*rows.select("*", feistel(F.col("hidden"), radices, F.lit(KEY), True)).collect())
+    plain, hidden, restored = zip(
+        *rows.select("*", feistel(F.col("hidden"), radices, F.lit(KEY), True)).collect()
+    )
     assert sorted(hidden) == sorted(plain) and hidden != plain and restored == plain
 
 

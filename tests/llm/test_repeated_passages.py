@@ -63,7 +63,9 @@ def test_a_passage_stays_in_the_first_document_only(spark):
     for n in range(1, 40):
         ((start, end),), original = result[n].removed_spans, texts[n].encode()
         assert result[n].text.encode() == original[:start] + original[end:]
-        assert (result[n].removed_bytes, result[n].removed_words) == (end - start, len(original[start:end].split()))
+        assert (result[n].removed_bytes, result[n].removed_words) == (
+            end - start, len(original[start:end].split())
+        )
         assert original[start:end].decode().strip() in passage and result[n].removed_words >= 60
 
 
@@ -77,5 +79,7 @@ def test_copies_own_repeats_and_unspaced_scripts(spark):
 
 def test_odd_rows_lose_nothing(spark):
     result = remove_repeated_passages(documents(spark, odd_rows())).select("doc_id", "text", "removed_bytes")
-    assert sorted(map(repr, map(tuple, result.collect()))) == sorted(repr((*row[:2], 0)) for row in odd_rows())
+    assert sorted(map(repr, map(tuple, result.collect()))) == sorted(
+        repr((*row[:2], 0)) for row in odd_rows()
+    )
     assert remove_repeated_passages(documents(spark, [])).isEmpty()

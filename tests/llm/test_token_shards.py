@@ -41,7 +41,9 @@ def test_neighbours_are_scattered_and_keys_differ():
 
 
 @settings(deadline=None)
-@given(st.lists(st.text("ab's1 \n\t.é\xa0\x85 　日🙂", min_size=1, max_size=30), min_size=1, max_size=5))
+@given(
+    st.lists(st.text("ab's1 \n\t.é\xa0\x85\u2003\u3000日🙂", min_size=1, max_size=30), min_size=1, max_size=5)
+)
 def test_remembered_words_give_the_plain_encoding(tokenizer, texts):
     expected = [[*tokenizer.encoding.encode_ordinary(text), tokenizer.end_of_text] for text in texts]
     assert tokenizer.encode(pa.array(["before", *texts])[1:]).to_pylist() == expected
@@ -63,7 +65,8 @@ def test_shards_decode_to_the_documents(written, tokenizer):
         stream += slots[row.slot][: row.n_tokens].tolist()
         ids += np.repeat(row.doc_ids, np.diff([*row.doc_starts, row.n_tokens])).tolist()
     ends = np.flatnonzero(np.array(stream) == tokenizer.end_of_text)
-    decoded = [(ids[end], tokenizer.encoding.decode(stream[start + 1 : end])) for start, end in zip([-1, *ends], ends)]
+    spans = zip([0, *ends + 1], ends)
+    decoded = [(ids[end], tokenizer.encoding.decode(stream[start:end])) for start, end in spans]
     assert Counter(decoded) == Counter(row[:2] for row in ROWS if row[1])
     assert sorted(row.slot for row in index) == list(range(len(slots)))
 
@@ -72,9 +75,13 @@ def test_reading_resumes_at_any_slot_by_its_address(written):
     folder, index = written
     everything, shards = np.array(list(read_sequences(str(folder)))), sorted(folder.glob("*.bin"))
     for slot in (1, 299, 300, 301, len(index) - 1, len(index)):
-        assert np.array_equal(np.reshape(list(read_sequences(str(folder), slot)), (-1, 512)), everything[slot:])
+        assert np.array_equal(
+            np.reshape(list(read_sequences(str(folder), slot)), (-1, 512)), everything[slot:]
+        )
     for row in index[::97]:
-        assert np.array_equal(np.fromfile(shards[row.shard], "<u2", 512, offset=row.byte_offset), everything[row.slot])
+        assert np.array_equal(
+            np.fromfile(shards[row.shard], "<u2", 512, offset=row.byte_offset), everything[row.slot]
+        )
     assert {shard.stat().st_size for shard in shards[:-1]} == {300 * 512 * 2}
 
 
