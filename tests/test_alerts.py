@@ -181,7 +181,9 @@ def test_planted_causes_rank_first(spark, tmp_path):
     rows += steady_newcomer[155:]
 
     for number in range(15):
-        mild = series(metrics.CPU_SECONDS, {"id": f"/docker/{number:012}"}, counter(500, 501), "m1:90", "pool")
+        mild = series(
+            metrics.CPU_SECONDS, {"id": f"/docker/{number:012}"}, counter(500, 501), "m1:90", "pool"
+        )
         write_input(tmp_path, "host_samples", mild)
 
     ranked = rank_alert_causes(spark, write_input(tmp_path, "metric_samples", rows * 2))

@@ -61,7 +61,9 @@ def test_without_equal_labels_a_critical_alert_mutes_across_names(spark, tmp_pat
     policies = configured_policies({"narrow": {}, "wide": {"equal": []}})
     source = write_input(tmp_path, "alert_updates", updates)
     routed = route_by_policy(spark, source, policies=policies, job="api")
-    assert rows_of(routed, "policy", "group_key") == [("narrow", "Down"), ("narrow", "Slow"), ("wide", "Down")]
+    assert rows_of(routed, "policy", "group_key") == [
+        ("narrow", "Down"), ("narrow", "Slow"), ("wide", "Down")
+    ]
 
 
 @pytest.mark.parametrize(

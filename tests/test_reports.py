@@ -43,7 +43,9 @@ def test_resource_panels(spark, tmp_path):
     for group in ("/docker/0123456789a", "/docker/0123456789ab", "/"):
         rows += steady(metrics.CPU_SECONDS, 0.5, id=group) + steady(metrics.SENT_BYTES, 9, id=f"{group}x")
     source = write_input(tmp_path, "metric_samples", rows)
-    assert at_the_end(dashboard.network_io(spark, source), "legend", "value") == [("rx - lo2", 3), ("tx - eth0", 7)]
+    assert at_the_end(dashboard.network_io(spark, source), "legend", "value") == [
+        ("rx - lo2", 3), ("tx - eth0", 7)
+    ]
     assert at_the_end(dashboard.container_cpu(spark, source), "short_id", "value") == [("0123456789ab", 0.5)]
 
 
@@ -114,7 +116,9 @@ def test_releases_are_audited_while_in_force(spark, tmp_path):
 
 
 def test_a_late_resend_of_a_punctual_sample_is_not_missed(spark, tmp_path):
-    rows = [("up", "api", "m1:80", {}, at(ts), at(landed), 1.0) for ts, landed in ((0, 5), (0, 999), (15, 75))]
+    rows = [
+        ("up", "api", "m1:80", {}, at(ts), at(landed), 1.0) for ts, landed in ((0, 5), (0, 999), (15, 75))
+    ]
     lateness = samples.sample_lateness(spark, write_input(tmp_path, "metric_samples", rows * 2))
     assert dict(rows_of(lateness, "allowed_delay_s", "n_late")) == {5: 1, 15: 1, 60: 0, 300: 0, 900: 0}
 
@@ -131,7 +135,9 @@ def test_each_histogram_fault_is_named(spark, tmp_path):
 
 
 def test_an_error_burns_budget_for_five_and_for_sixty_minutes(spark, tmp_path):
-    log = [(n, at(60 * n), at(0), "api", "m1:80", "/a", "GET", 200 if n else 500, 0.1) for n in (0, 4, 5, 59, 60)]
+    log = [
+        (n, at(60 * n), at(0), "api", "m1:80", "/a", "GET", 200 if n else 500, 0.1) for n in (0, 4, 5, 59, 60)
+    ]
     burn = rows_of(error_budget_burn(spark, write_input(tmp_path, "request_log", log)))
     expected = [(20, 20, 20), (10, 10, 10), (0, 20 / 3, 20 / 3), (0, 5, 5), (0, 0, 4)]
     assert [row[-3:] for row in burn] == [pytest.approx(row) for row in expected]
@@ -143,7 +149,9 @@ def test_a_log_becomes_snapshots_that_read_back_as_its_samples(spark, small_tabl
     ingested = ingest_scrapes(spark, f"{tmp_path}/text").filter(F.col("metric") != metrics.UP)
     assert metrics.REQUESTS in snapshots.first().body
     assert_same_rows(ingested, read_samples(spark, f"{tmp_path}/direct"))
-    assert_same_rows(export_metric_snapshots(spark, f"{tmp_path}/direct").drop("body"), snapshots.drop("body"))
+    assert_same_rows(
+        export_metric_snapshots(spark, f"{tmp_path}/direct").drop("body"), snapshots.drop("body")
+    )
 
 
 def test_meter_spikes_do_not_hide_a_drifted_well(spark, tmp_path):
@@ -171,7 +179,9 @@ def test_forecasts_by_version_by_horizon_and_for_the_field(spark, tmp_path):
     write_input(tmp_path, "well_readings", readings([5.0] * 8))
     source = write_input(tmp_path, "forecast_requests", asked)
 
-    assert rows_of(wells.forecast_as_of_request(spark, source), "request_id", "total_prod") == [(0, 60), (1, 100)]
+    assert rows_of(
+        wells.forecast_as_of_request(spark, source), "request_id", "total_prod"
+    ) == [(0, 60), (1, 100)]
     backtest = rows_of(wells.forecast_backtest(spark, source), "horizon", "n_points", "mae")
     assert backtest == [("month", 2, 5), ("week", 14, pytest.approx(65 / 7))]
     outlook = rows_of(wells.field_production_outlook(spark, source, FIRST_DAY, date(2026, 3, 5)))

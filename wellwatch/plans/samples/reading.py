@@ -62,7 +62,8 @@ def named_selections(stored: DataFrame) -> DataFrame:
     }
     metric = F.col("metric")
     names = [F.when((metric == wanted) & holds, name) for name, (wanted, holds) in selectors.items()]
-    live = stored.filter(metric.isin([wanted for wanted, _ in selectors.values()])).filter("value IS NOT NULL")
+    is_wanted = metric.isin([wanted for wanted, _ in selectors.values()])
+    live = stored.filter(is_wanted & F.col("value").isNotNull())
     return live.select(F.explode(F.array_compact(F.array(*names))).alias("selector"), *SERIES, "ts", "value")
 
 
