@@ -62,10 +62,12 @@ def test_without_toxic_examples_nothing_is_toxic(spark, marks):
 
 def test_flags_are_graded_and_held_out_documents_predicted(spark, data_folder):
     corpus, flags = (read_table(spark, str(data_folder / "sf0.1"), name) for name in ("documents", "labels"))
-    flags = flags.select("doc_id", F.col("toxic").alias("label"))
+    flags = flags.select("doc_id", "quality", F.col("toxic").alias("label"))
     is_held_out = F.col("doc_id") % 4 == 0
     fitted = fit_severity_model(corpus, flags.filter(~is_held_out), ESCALATION)
     scored = score_toxicity(corpus, fitted).join(flags.filter(is_held_out), "doc_id")
-    flagged = dict(scored.groupBy("label").agg(F.avg(F.col("toxic").cast("int"))).collect())
+    # Junk that was made from a toxic text keeps its flag even where it kept none of the abuse.
+    decidable = scored.filter("label = 0 OR quality = 1")
+    flagged = dict(decidable.groupBy("label").agg(F.avg(F.col("toxic").cast("int"))).collect())
     assert len(fitted.thresholds) == 3 and (np.diff(fitted.thresholds) > 0).all()
     assert flagged[1] >= 0.95 and flagged[0] <= 0.01
