@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,9 +70,10 @@ def scrapes_to_notifications(
     scrapes, grid = ingest.distinct_scrapes(landed), Grid.through(landed)
 
     version = _fingerprint(scrapes)
-    Table(f"{output}/malformed_lines").ensure(spark, version, lambda: ingest.malformed_lines(scrapes))
+    ingested = cache(lambda: ingest.ingest_scrapes(scrapes))
+    Table(f"{output}/malformed_lines").ensure(spark, version, lambda: ingested().malformed_lines)
     samples = series_table(f"{output}/samples").ensure(
-        spark, version, lambda: with_day(ingest.ingest_scrapes(scrapes), "ts")
+        spark, version, lambda: with_day(ingested().samples, "ts")
     )
     version += repr([replace(rule, signal=rule.signal.__qualname__) for rule in rules])
     history = history_table(output).ensure(

@@ -16,11 +16,11 @@ def ingest_scrapes(spark: SparkSession, source: str, output: str | None = None)
     Writes `samples` and `malformed_lines`. Returns the samples.
     """
     output = output_folder(spark, output)
-    scrapes = ingest.distinct_scrapes(read_input(spark, source, "scrapes"))
+    ingested = ingest.ingest_scrapes(ingest.distinct_scrapes(read_input(spark, source, "scrapes")))
     samples, _ = concurrently(
         spark,
-        lambda: series_table(f"{output}/samples").replace(with_day(ingest.ingest_scrapes(scrapes), "ts")),
-        lambda: Table(f"{output}/malformed_lines").replace(ingest.malformed_lines(scrapes)),
+        lambda: series_table(f"{output}/samples").replace(with_day(ingested.samples, "ts")),
+        lambda: Table(f"{output}/malformed_lines").replace(ingested.malformed_lines),
     )
     return samples.drop("day")
 
