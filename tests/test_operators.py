@@ -128,6 +128,7 @@ def test_exact_percentiles_equal_sorting(spark):
         "twenty": [float(number) for number in range(20)],
         "tied": [random.choice((0.0, 0.1, 5.0)) for _ in range(200)],
         "close": [1 + random.random() * 1e-9 for _ in range(200)],
+        "close_but_one": [1.001, *[1 + random.randrange(50) * 1e-12 for _ in range(200)]],
         "wide": [random.uniform(-1, 1) * 10.0 ** random.randint(-320, 300) for _ in range(500)],
     }
     rows = [(key, value) for key, values in groups.items() for value in values]

@@ -12,6 +12,7 @@ from wellwatch.functions.numbers import COMPARISON_DECIMALS, rounded
 # bounds the number of bins of any group.
 _BINS_PER_DOUBLING = 64
 _LEAST_EXPONENT = -1075
+_CELLS_PER_BIN = 2**16
 
 
 def histogram_quantile(
@@ -64,8 +65,9 @@ def exact_percentiles(
 ) -> DataFrame:
     """For each key and `pct`: the least `value` that at least pct percent of `column` don't exceed.
 
-    Values must be finite. No group is sorted or collected as a whole: counts per narrow bin tell
-    which bin holds each rank, and only the distinct values of that bin are put in order.
+    Values must be finite. No group is sorted or collected as a whole: counts per narrow bin tell which
+    bin holds each rank. The range of that bin's values is cut into equal cells, however tight it is, and
+    only the distinct values of one cell are put in order.
     """
     value = F.col("value")
     magnitude = F.floor((F.log2(F.abs(value)) - _LEAST_EXPONENT) * _BINS_PER_DOUBLING)
@@ -74,29 +76,28 @@ def exact_percentiles(
         .agg(F.count("*").alias("n"))
         .withColumn("bin", F.when(value > 0, magnitude).when(value < 0, -magnitude).otherwise(0))
     )
-
-    group = Window.partitionBy(*keys)
-    # Ranks are compared in hundredths of a row, which keeps the arithmetic in whole numbers.
-    wanted_bins = (
+    bins = (
         values.groupBy(*keys, "bin")
-        .agg(F.sum("n").alias("in_bin"))
-        .withColumns(
-            {
-                "before": F.sum("in_bin").over(group.orderBy("bin")) - F.col("in_bin"),
-                "total": F.sum("in_bin").over(group),
-            }
-        )
+        .agg(F.sum("n").alias("n"), F.min(value).alias("low"), F.max(value).alias("high"))
+        .withColumn("total", F.sum("n").over(Window.partitionBy(*keys)))
         .withColumn("pct", F.explode(F.lit(list(percents))))
-        .withColumn("rank", F.col("pct") * F.col("total") - 100 * F.col("before"))
-        .filter(F.col("rank").between(1, 100 * F.col("in_bin")))
-        .select(*keys, "bin", "pct", "rank")
-    )
-    through_value = F.sum("n").over(Window.partitionBy(*keys, "bin", "pct").orderBy("value"))
-    return (
-        values.join(wanted_bins, [*keys, "bin"])
-        .withColumn("reached", 100 * through_value >= F.col("rank"))
-        .filter("reached")
-        .groupBy(*keys, "bin", "pct")
-        .agg(F.min("value").alias("value"))
-        .drop("bin")
+        .withColumn("rank", F.col("pct") * F.col("total"))
     )
+
+    search = [*keys, "pct"]
+    place = F.zeroifnull(F.try_divide(value - F.col("low"), F.col("high") - F.col("low")))
+    in_bin = values.join(_holding_rank(bins, search, "bin"), [*keys, "bin"])
+    in_bin = in_bin.select(*search, "rank", F.floor(place * _CELLS_PER_BIN).alias("cell"), "value", "n")
+    cells = in_bin.groupBy(*search, "rank", "cell").agg(F.sum("n").alias("n"))
+    in_cell = in_bin.drop("rank").join(_holding_rank(cells, search, "cell"), [*search, "cell"])
+    return _holding_rank(in_cell, [*search, "cell"], "value").select(*search, "value")
+
+
+def _holding_rank(counts: DataFrame, search: Sequence[str], order: str) -> DataFrame:
+    """Of each search's rows of `n` values, the one that holds its `rank`, with the rank within that row.
+
+    Ranks are in hundredths of a value, which keeps the arithmetic in whole numbers.
+    """
+    before = F.sum("n").over(Window.partitionBy(*search).orderBy(order)) - F.col("n")
+    ranked = counts.withColumn("rank", F.col("rank") - 100 * before)
+    return ranked.filter(F.col("rank").between(1, 100 * F.col("n"))).drop("n")
