@@ -9,7 +9,7 @@ from tests.support.tables import assert_same_rows, rows_of
 from wellwatch.operators.frames import union_all
 from wellwatch.sources import workspace
 from wellwatch.sources.inputs import read_input, split_into_loads
-from wellwatch.sources.merged import Conflicts, MergedTable
+from wellwatch.sources.merged import Conflicts, CorrectedTable, MergedTable
 from wellwatch.sources.tables import Table
 
 SCHEMA = "key int, version int, value double, part string"
@@ -33,6 +33,23 @@ def merged(tmp_path):
     return MergedTable(table, ["key"], ["version"], conflicts)
 
 
+@pytest.fixture
+def corrected(spark, tmp_path):
+    table = CorrectedTable(Table(f"{tmp_path}/table", ["part"]), ["key"], ["version"])
+    table.merge(versions(spark, dict.fromkeys(range(50), 1)))
+    return table
+
+
+def versions(spark, by_key):
+    rows = [(key, version, 0.0, "ab"[key % 2]) for key, version in by_key.items()]
+    return spark.createDataFrame(rows, SCHEMA)
+
+
+def changed(rows):
+    assert rows_of(rows, "key") == [(key,) for key in range(50)]
+    return dict(rows_of(rows.filter("version != 1"), "key", "version"))
+
+
 def data_files(folder):
     return set(folder.glob("*/part=*/*.parquet"))
 
@@ -87,6 +104,41 @@ def test_files_that_a_killed_append_left_behind_are_not_added(merged, loads, tmp
     assert rows_of(merged.merge_all(loads[2:])) == MERGED
 
 
+def test_few_corrections_touch_no_stored_file_and_more_are_folded_in(spark, corrected, tmp_path):
+    before = data_files(tmp_path)
+    small = [versions(spark, load) for load in ({0: 3, 1: 2}, {0: 2, 1: 4, 2: 0}, {0: 3, 1: 2})]
+    assert changed(corrected.merge_all(small)) == {0: 3, 1: 4}
+    assert data_files(tmp_path) == before
+    assert spark.read.parquet(f"{tmp_path}/table_corrections").count() == 3
+
+    corrected.merge(versions(spark, {5: 2, 6: 2, 7: 1}))
+    plain = spark.read.parquet(corrected.table.path)
+    assert changed(plain) == changed(corrected.read(spark)) == {0: 3, 1: 4, 5: 2, 6: 2}
+
+
+def test_a_stop_in_the_middle_of_a_fold_loses_nothing(spark, corrected, tmp_path, monkeypatch):
+    def stop_after_removing_the_old_partition(*_):
+        shutil.rmtree(tmp_path / "table" / "part=a")
+        raise InterruptedError
+
+    edits = dict.fromkeys(range(6), 2)
+    corrected.merge(versions(spark, {8: 2}))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Table, "replace_partitions", stop_after_removing_the_old_partition)
+        corrected.merge(versions(spark, edits))
+    assert changed(corrected.merge_all([versions(spark, edits)])) == {**edits, 8: 2}
+
+
+def test_new_keys_are_stored_at_once_and_corrections_on_a_fold(spark, corrected):
+    def plain():
+        return rows_of(spark.read.parquet(corrected.table.path).filter("version > 1"), "key", "version")
+
+    corrected.merge(versions(spark, {0: 2, 99: 2}))
+    assert plain() == [(99, 2)]
+    corrected.fold(spark)
+    assert plain() == [(0, 2), (99, 2)]
+
+
 def test_a_finished_version_is_not_computed_again(spark, loads, tmp_path):
     table = Table(f"{tmp_path}/table", ["part"], free_text="part")
     table.ensure(spark, "one", lambda: loads[1])

@@ -7,6 +7,8 @@ from wellwatch.functions.dates import parse_date
 from wellwatch.functions.numbers import is_finite
 from wellwatch.operators.frames import greatest_per_key
 from wellwatch.operators.timeline import Timeline
+from wellwatch.sources.merged import CorrectedTable
+from wellwatch.sources.tables import Table
 
 RECORD = ("name", "active_from", "active_to", "base_prod", "daily_decline")
 
@@ -69,6 +71,12 @@ def catalog_history(entries: DataFrame) -> DataFrame:
     )
 
 
+def catalog_store(output: str) -> CorrectedTable:
+    """The lasting catalog of an output folder, which holds each well's deciding entry."""
+    table = Table(f"{output}/current_catalog", ["bucket"], ["id_well"])
+    return CorrectedTable(table, key=["id_well"], precedence=["ts", "update_id"])
+
+
 def _record_fault() -> Column:
     end = F.col("active_to")
     return (

@@ -63,14 +63,11 @@ def merge_well_updates(
     """Apply the feed of upserts and deletes to a lasting catalog and return the wells that remain.
 
     Writes `current_catalog` and `rejected_well_updates`. A deleted well stays in the table as a row
-    marked `deleted`, so that an older upsert that lands later cannot revive it.
+    marked `deleted`, so that an older upsert that lands later cannot revive it. Small changes wait in
+    `current_catalog_corrections`, so read the table through `catalog.catalog_store`.
     """
     output = output_folder(spark, output)
-    current = MergedTable(
-        Table(f"{output}/current_catalog", ["bucket"], ["id_well"]),
-        key=["id_well"],
-        precedence=["ts", "update_id"],
-    )
+    current = catalog.catalog_store(output)
     quarantine = MergedTable(Table(f"{output}/rejected_well_updates", ["reject_reason"]), ["update_id"])
 
     updates = read_input(spark, source, "well_updates")
@@ -92,12 +89,11 @@ def well_catalog_history(spark: SparkSession, source: str, output: str | None =
 def merge_well_readings(
     spark: SparkSession, source: str, output: str | None = None, loads: int = DEFAULT_LOADS
 ) -> DataFrame:
-    """Merge metered production into `readings`, which keeps one current reading per well and day."""
-    store = MergedTable(
-        Table(f"{output_folder(spark, output)}/readings", ["month", "bucket"], readings.READING_KEY),
-        key=readings.READING_KEY,
-        precedence=readings.READING_PRECEDENCE,
-    )
+    """Merge metered production into `readings`, which keeps one current reading per well and day.
+
+    Small changes wait in `readings_corrections`, so read the table through `readings.reading_store`.
+    """
+    store = readings.reading_store(output_folder(spark, output))
     landed = readings.with_quality(read_input(spark, source, "well_readings"))
     monthly = landed.withColumn("month", F.trunc("prod_date", "month"))
     celled = with_bucket(monthly, store.table, ["id_well"])

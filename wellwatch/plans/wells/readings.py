@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from wellwatch.functions.numbers import is_finite
 from wellwatch.operators.frames import greatest_per_key
+from wellwatch.sources.merged import CorrectedTable
+from wellwatch.sources.tables import Table
 
 READING_KEY = ("id_well", "prod_date")
 
@@ -32,3 +34,9 @@ def sound_readings(landed: DataFrame) -> DataFrame:
 def producing_readings(landed: DataFrame) -> DataFrame:
     """The current readings of the days on which a well produced."""
     return current_readings(landed).filter(F.col("quality") == "producing")
+
+
+def reading_store(output: str) -> CorrectedTable:
+    """The lasting table of an output folder's current readings."""
+    table = Table(f"{output}/readings", ["month", "bucket"], READING_KEY)
+    return CorrectedTable(table, READING_KEY, READING_PRECEDENCE)

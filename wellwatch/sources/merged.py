@@ -5,9 +5,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wellwatch.functions.clock import moment, time_literal
-from wellwatch.operators.frames import standing
+from wellwatch.operators.frames import greatest_per_key, standing
 from wellwatch.operators.joins import sized_join
 from wellwatch.sources import files
 from wellwatch.sources.tables import Table
@@ -59,8 +60,7 @@ class MergedTable:
         """Append the new keys of `load`, and rewrite only partitions in which a row is beaten."""
         spark = load.sparkSession
         self._finish_rewrite(spark)
-        contest = self._rivals(load).withColumn("_stored", F.lit(True))
-        contest = contest.unionByName(load.withColumn("_stored", F.lit(False)))
+        contest = _contest(self._rivals(load), load)
         verdicts = materialize(self._verdicts(contest))
 
         partition = self.table.partition_name()
@@ -88,7 +88,11 @@ class MergedTable:
         """Merge one load after the other and return the table's content."""
         for load in loads:
             self.merge(load)
-        return self.table.read(loads[0].sparkSession, loads[0].schema)
+        return self.read(loads[0].sparkSession, loads[0].schema)
+
+    def read(self, spark: SparkSession, schema: StructType | None = None) -> DataFrame:
+        """The row that stands for each key. Without a `schema`, the table must hold a row."""
+        return self.table.read(spark, schema or spark.read.parquet(self.table.path).schema)
 
     def _rivals(self, load: DataFrame) -> DataFrame:
         """The stored rows in the partitions, and the range of clustered time, that `load` touches."""
@@ -144,3 +148,72 @@ class MergedTable:
         if stage:
             self.table.replace_partitions(spark.read.parquet(stage))
             files.write_marker(spark, self._rewrite_marker, "")
+
+
+@dataclass(frozen=True)
+class CorrectedTable(MergedTable):
+    """A `MergedTable` whose loads beat a few rows in every partition. Its keys must not be null.
+
+    Rows that beat stored ones are appended to a small table of corrections, which `read` applies. They are
+    folded in with the load that takes them beyond `max_pending` times the table's rows, so rewriting costs a
+    bounded multiple of the loads. The plain files hold one row per key, and all changes after a `fold`.
+    """
+
+    max_pending: float = 0.1
+
+    def __post_init__(self) -> None:
+        if self.conflicts:
+            raise ValueError("a table with corrections does not set conflicts aside")
+
+    def merge(self, load: DataFrame) -> None:
+        """Append the new keys of `load` to the table, and the rows that beat others to the corrections."""
+        spark = load.sparkSession
+        self._finish_rewrite(spark)
+        corrections = self._corrections(spark)
+        stored, pending = (table.read(spark, load.schema) for table in (self.table, corrections))
+        if pending.unionByName(load).count() > self.max_pending * stored.count():
+            self._fold_in(pending.unionByName(load))
+            return
+
+        rivals = self._rivals(load).unionByName(pending)
+        rivals = sized_join(rivals, load.select(*self.key), self.key, "left_semi")
+        winners, is_known = materialize(self._verdicts(_contest(rivals, load))), F.col("_known")
+        any_new, any_better = winners.select(F.bool_or(~is_known), F.bool_or(is_known)).first()
+        if any_new:
+            self.table.append(winners.filter(~is_known).select(*load.columns))
+        if any_better:
+            corrections.append(winners.filter(is_known).select(*load.columns).hint("rebalance"))
+
+    def fold(self, spark: SparkSession) -> None:
+        """Merge the corrections into the table now."""
+        corrections = self._corrections(spark)
+        if corrections.is_written(spark):
+            self._fold_in(spark.read.parquet(corrections.path))
+
+    def read(self, spark: SparkSession, schema: StructType | None = None) -> DataFrame:
+        """The row that stands for each key. Only rows that have a correction are compared."""
+        stored, corrections = super().read(spark, schema), self._corrections(spark)
+        if not files.exists(spark, corrections.path):
+            return stored
+        pending = corrections.read(spark, stored.schema)
+        untouched, corrected = (
+            sized_join(stored, pending.select(*self.key), self.key, how) for how in ("left_anti", "left_semi")
+        )
+        winners = greatest_per_key(pending.unionByName(corrected), self.key, self.precedence)
+        return winners.unionByName(untouched)
+
+    def _fold_in(self, rows: DataFrame) -> None:
+        """Merge rows that include all corrections, and only then begin a new generation of these."""
+        spark = rows.sparkSession
+        super().merge(rows)
+        files.write_marker(spark, self.table.marker("generation"), str(self._generation(spark) + 1))
+
+    def _generation(self, spark: SparkSession) -> int:
+        return int(files.read_marker(spark, self.table.marker("generation")) or 0)
+
+    def _corrections(self, spark: SparkSession) -> Table:
+        return Table(f"{self.table.path}_corrections/generation={self._generation(spark)}")
+
+
+def _contest(stored: DataFrame, load: DataFrame) -> DataFrame:
+    return stored.withColumn("_stored", F.lit(True)).unionByName(load.withColumn("_stored", F.lit(False)))
