@@ -53,6 +53,18 @@ def test_items_of_every_length_are_found_at_any_position(spark, broadcast_limit)
     assert sorted(map(tuple, leaks.drop("key").collect())) == [(n, n, 1.0, n % 17, n) for n in items]
 
 
+def test_an_index_in_several_parts_finds_what_a_whole_one_does(spark):
+    items = {length: words(length, length) for length in range(5, 80)}
+    edited = [(n, " ".join([*words(n % 7, -n), *item[:-3], "edit", *item[-2:]])) for n, item in items.items()]
+    listed = [(length, " ".join(item)) for length, item in items.items()]
+    rows = documents(spark, edited + [(-length, text) for length, text in listed])
+    whole, in_parts = (
+        sorted(find_leaks(rows, benchmark(spark, listed), min_similarity=0, rows_per_pass=size).collect())
+        for size in (10**9, 25_000)
+    )
+    assert in_parts == whole and len(whole) > len(items)
+
+
 def test_the_index_finds_every_window_within_the_radius(spark):
     item, draw, copies = words(51, 0), random.Random(0), {}
     for n in range(120):

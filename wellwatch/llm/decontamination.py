@@ -11,13 +11,15 @@ A copy that differs only in case, spacing and punctuation is always found. An ed
 its windows stays within the radius and the passage reaches the similarity.
 """
 
-from itertools import combinations
+from collections.abc import Iterator
+from itertools import accumulate, combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wellwatch.llm.corpus import document_key, scratch_name
 from wellwatch.llm.window_fingerprints import BITS, pair_hashes, window_fingerprints, words
+from wellwatch.operators.frames import union_all
 from wellwatch.operators.joins import lookup_join, sized_join
 from wellwatch.sources.workspace import materialize_as_table
 
@@ -25,7 +27,8 @@ BLOCKS = 4
 RADIUS = 7
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
-INDEX_BROADCAST_BYTES = 512 * 2**20
+INDEX_ROWS_PER_PASS = 2**21
+INDEX_BROADCAST_BYTES = 128 * 2**20
 
 # The widths of windows, in pairs of words, and the strides at which they slide over documents.
 STRIDES = {4: 1, 6: 2, 10: 3, 13: 4, 17: 5, 23: 6, 30: 8, 40: 11, 60: 16}
@@ -38,6 +41,7 @@ def find_leaks(
     benchmark: DataFrame,
     radius: int = RADIUS,
     min_similarity: float = MIN_SIMILARITY,
+    rows_per_pass: int = INDEX_ROWS_PER_PASS,
     broadcast_limit: int = INDEX_BROADCAST_BYTES,
 ) -> DataFrame:
     """The best passage for each document and item that it holds.
@@ -45,8 +49,9 @@ def find_leaks(
     Rows have the document's `key` and `doc_id`, the `item_id`, the `similarity`, and the passage's
     `first_word`, counted from 0, and `n_words`. Of equally similar passages the first is given.
 
-    The index takes about 40 kB for an item of 40 words, and a sixteenth of that for a radius below
-    `BLOCKS`. Within `broadcast_limit` bytes it is broadcast and no window is shuffled; beyond, all are.
+    The index has about a thousand rows for an item of 40 words, and a seventeenth of that for a radius below
+    `BLOCKS`. It is broadcast in parts of about `rows_per_pass` rows, each for one pass over the documents, so
+    no window is shuffled. Only a part that measures over `broadcast_limit` bytes is joined by a shuffle.
 
     Whole texts are read. Null texts, and texts or items of fewer words than a shingle, match nothing.
     Null ids are reported as null, repeated rows count once, and other columns are ignored.
@@ -54,23 +59,15 @@ def find_leaks(
     named = benchmark.select("item_id", words("text").alias("words"))
     named = named.filter(F.size("words") >= SHINGLE_WORDS).withColumn("item", F.xxhash64("words"))
     items = materialize_as_table(named.select("item", "words", _fitting_width()).dropDuplicates(["item"]))
-    widths = items.select(F.array_sort(F.collect_set("width"))).first()[0] or [min(STRIDES)]
-    index = materialize_as_table(_block_index(items, max(widths), radius))
+    max_width = items.select(F.max("width")).first()[0] or min(STRIDES)
+    index = materialize_as_table(_block_index(items, max_width, radius))
 
     texts = documents.select(document_key().alias("key"), "doc_id", "text")
-    shapes = [F.expr(f"struct({width} AS width, {STRIDES[width]} AS stride)") for width in widths]
-    hashed = texts.withColumn("words", words("text")).select("key", pair_hashes("words").alias("hashes"))
-    windows = window_fingerprints(hashed.select("*", F.inline(F.array(*shapes))), max(widths))
-    probes = windows.select("key", "start", "fingerprint", F.explode(_blocks()).alias("block"))
-    alignment = F.struct("item", "length", (F.col("start") - F.col("offset")).alias("start"))
-    candidates = (
-        sized_join(probes, index, ["block"], broadcast_limit=broadcast_limit)
-        .filter(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint"))) <= radius)
-        .groupBy("key")
-        .agg(F.collect_set(alignment).alias("alignments"))
+    candidates = union_all(
+        materialize_as_table(_alignments(texts, part, widths, radius, broadcast_limit))
+        for part, widths in _index_parts(index, rows_per_pass)
     )
-
-    suspects = sized_join(texts, materialize_as_table(candidates), ["key"])
+    suspects = sized_join(texts, candidates, ["key"])
     best = _best_passages(suspects, items).filter(F.col("similarity") >= min_similarity)
     leaks = sized_join(best, named.select("item", "item_id").distinct(), ["item"])
     return leaks.select("key", "doc_id", "item_id", "similarity", "first_word", "n_words")
@@ -128,10 +125,42 @@ def _block_index(items: DataFrame, max_width: int, radius: int) -> DataFrame:
             "key.item",
             "key.length",
             F.col("start").alias("offset"),
+            "width",
         )
     )
 
 
+def _index_parts(index: DataFrame, part_rows: int) -> Iterator[tuple[DataFrame, list[int]]]:
+    """Cut the index into parts, each with the widths in it. An empty index is one part.
+
+    Rows are lined up by width, so that a pass fingerprints the documents in as few widths as it can.
+    """
+    counts = dict(sorted(index.groupBy("width").count().collect())) or {min(STRIDES): 1}
+    ends = dict(zip(counts, accumulate(counts.values())))
+    draw = F.xxhash64("item", "offset", "block")
+    places = [F.when(F.col("width") == width, ends[width] - F.pmod(draw, counts[width])) for width in counts]
+    for before in range(0, max(ends.values()), part_rows):
+        part = index.filter(F.coalesce(*places).between(before + 1, before + part_rows)).drop("width")
+        yield part, [width for width, end in ends.items() if 0 < end - before < part_rows + counts[width]]
+
+
+def _alignments(
+    texts: DataFrame, index: DataFrame, widths: list[int], radius: int, broadcast_limit: int
+) -> DataFrame:
+    """For each `key` with a window near one in the index, the `alignments` at which an item would begin."""
+    shapes = [F.expr(f"struct({width} AS width, {STRIDES[width]} AS stride)") for width in widths]
+    hashed = texts.withColumn("words", words("text")).select("key", pair_hashes("words").alias("hashes"))
+    windows = window_fingerprints(hashed.select("*", F.inline(F.array(*shapes))), max(widths))
+    probes = windows.select("key", "start", "fingerprint", F.explode(_blocks()).alias("block"))
+    alignment = F.struct("item", "length", (F.col("start") - F.col("offset")).alias("start"))
+    return (
+        sized_join(probes, index, ["block"], broadcast_limit=broadcast_limit)
+        .filter(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint"))) <= radius)
+        .groupBy("key")
+        .agg(F.collect_set(alignment).alias("alignments"))
+    )
+
+
 def _shingles(passage: str) -> Column:
     """The distinct hashes of the shingles of a column of words."""
     starts = F.sequence(F.lit(1), F.greatest(F.size(passage) - SHINGLE_WORDS + 1, F.lit(1)))
