@@ -71,3 +71,4 @@ def test_flags_are_graded_and_held_out_documents_predicted(spark, data_folder):
     flagged = dict(decidable.groupBy("label").agg(F.avg(F.col("toxic").cast("int"))).collect())
     assert len(fitted.thresholds) == 3 and (np.diff(fitted.thresholds) > 0).all()
     assert flagged[1] >= 0.95 and flagged[0] <= 0.01
+    assert scored.filter("label = 1").select(F.avg(F.col("toxic").cast("int"))).first()[0] >= 0.8
