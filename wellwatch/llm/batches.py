@@ -6,10 +6,13 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 LINE_FEED = 0x0A
 # An odd number with well-mixed bits: 2**64 divided by the golden ratio.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 2**22
 
 _SLICE_BYTES = 2**19
 
@@ -52,6 +55,16 @@ class Texts:
         return (sums[ends] - sums[starts]) * inverses[starts] * GOLDEN
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have the session hand rows to Python `BATCH_BYTES` at a time, unless it names a size of its own.
+
+    By default a whole input split is one batch, which the executor and its worker hold several times over,
+    outside the heap. The size of a batch changes no result.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 def runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The starts and the ends of the runs of true flags."""
     edges = np.flatnonzero(np.diff(flags, prepend=False, append=False))
