@@ -6,6 +6,7 @@ return rows with the columns that they were given, whatever their names, and an
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wellwatch.llm.batches import prefer_small_batches
 from wellwatch.llm.corpus import read_table
 from wellwatch.llm.decontamination import drop_contaminated, find_leaks
 from wellwatch.llm.mixing import mixed_documents
@@ -18,11 +19,13 @@ from wellwatch.sources.workspace import materialize_as_table, output_folder
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a model of the folder's labelled documents finds toxic. Texts without words stay."""
+    prefer_small_batches(spark)
     return drop_toxic(docs, severity_model(spark, sf_dir))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group, that of the smallest id. All texts without words form one group."""
+    prefer_small_batches(spark)
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
@@ -38,6 +41,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def write_training_order(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Write every row, repeats too, to shards in the shared folder, and return the index beside them."""
+    prefer_small_batches(spark)
     return write_token_shards(docs, output_folder(spark))
 
 
