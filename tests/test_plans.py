@@ -12,6 +12,7 @@ from wellwatch.operators.joins import lookup_join
 from wellwatch.operators.lookback import Lookback
 from wellwatch.operators.timeline import Timeline
 from wellwatch.plans.alerts.evaluation import evaluate_rules
+from wellwatch.plans.alerts.rules import API_DOWN, API_RECOVERED
 from wellwatch.plans.dashboard import panels
 from wellwatch.plans.dashboard.queries import api_status, dashboard_headlines
 from wellwatch.plans.samples import queries as samples
@@ -75,6 +76,12 @@ def test_building_a_panel_runs_one_job_and_its_deployment_reaches_the_scan(spark
     assert len(context.statusTracker().getJobIdsForGroup("building")) == 1
 
 
+def test_the_rules_on_health_share_one_scan(spark, small_tables):
+    stored, grid = read_history(spark, small_tables)
+    for ticks in (grid, grid.last(5 * MINUTE)):
+        assert plan_of(evaluate_rules(stored, ticks, [API_DOWN, API_RECOVERED])).count("FileScan") == 1
+
+
 def test_the_end_of_a_store_is_found_without_reading_older_days(spark, tmp_path):
     rows = [("up", "api", "m1:80", {}, at(seconds), at(seconds), 1.0) for seconds in (0, 90_000)]
     merge_sample_store(spark, write_input(tmp_path, "metric_samples", rows), f"{tmp_path}/out", loads=1)

@@ -66,8 +66,12 @@ def divide_series(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataF
 
 
 def and_series(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The rows of `left` for which `right` has a row with equal `on` and tick."""
-    return left.join(right.hint("merge"), [*on, "tick"], "left_semi")
+    """The rows of `left` for which `right` has a row with equal `on` and tick. Nulls in `on` are equal."""
+    # Plain equality would push not-null filters into both sides, whose shuffles other readers of the same
+    # vector could then not reuse.
+    matches = [F.col(f"kept.{name}").eqNullSafe(F.col(f"other.{name}")) for name in on]
+    same_tick = F.col("kept.tick") == F.col("other.tick")
+    return left.alias("kept").join(right.alias("other").hint("merge"), [*matches, same_tick], "left_semi")
 
 
 def last_not_null(vector: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -12,15 +12,14 @@ from wellwatch.plans.samples import reading
 
 def health(samples: DataFrame, grid: Grid) -> DataFrame:
     """Each target's health."""
-    return reading.target_health(samples, grid)
+    return _health_history(samples, grid).filter(grid.contains(F.col("tick")))
 
 
 def health_after_downtime(samples: DataFrame, grid: Grid) -> DataFrame:
     """The health of the targets that were recently down, if only for one tick."""
-    history = reading.target_health(samples, grid.extended_back(reading.DOWNTIME_MEMORY))
-    was_down = max_over_time(compare_bool(history, "==", 0), TARGET, grid, reading.DOWNTIME_MEMORY)
-    current = history.filter(grid.contains(F.col("tick")))
-    return and_series(current, compare_filter(was_down, ">", 0), TARGET)
+    is_down = compare_bool(_health_history(samples, grid), "==", 0)
+    was_down = max_over_time(is_down, TARGET, grid, reading.DOWNTIME_MEMORY)
+    return and_series(health(samples, grid), compare_filter(was_down, ">", 0), TARGET)
 
 
 def error_ratio(samples: DataFrame, grid: Grid) -> DataFrame:
@@ -31,3 +30,8 @@ def error_ratio(samples: DataFrame, grid: Grid) -> DataFrame:
 def latency_p95(samples: DataFrame, grid: Grid) -> DataFrame:
     """Each deployment's P95 latency."""
     return panels.latency_p95(reading.bucket_rates(samples, grid))
+
+
+def _health_history(samples: DataFrame, grid: Grid) -> DataFrame:
+    """Health as far back as any rule looks. With one plan for all rules, Spark scans and shuffles it once."""
+    return reading.target_health(samples, grid.extended_back(reading.DOWNTIME_MEMORY))
