@@ -2,13 +2,14 @@
 
 import math
 import random
+from collections import Counter
 
 import pytest
 
 from tests.llm.corpora import by_id, documents, odd_rows, prose, uses_python, words
 from wellwatch.llm import queries
 from wellwatch.llm.corpus import read_table
-from wellwatch.llm.decontamination import RADIUS, STRIDES, drop_contaminated, find_leaks, flag_contaminated
+from wellwatch.llm.decontamination import RADIUS, WIDTHS, drop_contaminated, find_leaks, flag_contaminated
 from wellwatch.llm.window_fingerprints import pair_hashes, window_fingerprints
 
 # The JVM does not compile a method that is longer than this.
@@ -25,16 +26,41 @@ def majority(hashes):
     return sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
 
 
+def shingles(passage):
+    return [tuple(passage[at : at + 5]) for at in range(len(passage) - 4)]
+
+
+def brute_force(texts, items):
+    """The best similarity of each text and item that share a shingle, over all passages."""
+    holders, best = Counter(one for item in items for one in set(shingles(item))), {}
+    for item_id, item in enumerate(items):
+        own = shingles(item)
+        squares = {one: (1 + math.log(holders[one])) ** -2 for one in own}
+        for doc_id, text in enumerate(texts):
+            if squares.keys().isdisjoint(shingles(text)):
+                continue
+            for start in range(5 - len(item), len(text) - 4):
+                passage = text[max(start, 0) : start + len(item)]
+                held = shingles(passage)
+                is_in_place = any(a == b for a, b in zip(held, own[max(-start, 0) :]))
+                if is_in_place or len(passage) == min(len(item), len(text)):
+                    shared, norm = (sum(squares.get(one, other) for one in set(held)) for other in (0, 1))
+                    cosine = round(shared / math.sqrt(norm * sum(squares.values())), 9)
+                    best[doc_id, item_id] = max(best.get((doc_id, item_id), 0), cosine)
+    return best
+
+
 def test_windows_equal_a_plain_vote_in_code_that_the_jvm_compiles(spark):
     draw = random.Random(0)
     hashes = [draw.getrandbits(64) - 2**63 for _ in range(90)]
-    shapes = [("text", hashes, *shape) for shape in STRIDES.items()]
-    rows = spark.createDataFrame(shapes, "key string, hashes array<bigint>, width int, stride int")
-    windows = window_fingerprints(rows, max(STRIDES))
+    widths = {*WIDTHS, 6, 10, 13, 17, 23, 30, 40, 60}
+    shapes = [("text", hashes, width) for width in widths]
+    rows = spark.createDataFrame(shapes, "key string, hashes array<bigint>, width int")
+    windows = window_fingerprints(rows, max(widths))
     assert {(row.width, row.start): row.fingerprint % 2**64 for row in windows.collect()} == {
         (width, start): majority(hashes[start : start + width])
-        for width, stride in STRIDES.items()
-        for start in range(0, len(hashes) - width + 1, stride)
+        for width in widths
+        for start in range(len(hashes) - width + 1)
     }
     code = spark._jvm.PythonSQLUtils.explainString(windows._jdf.queryExecution(), "codegen")
     sizes = [int(part.partition(";")[0]) for part in code.split("maxMethodCodeSize:")[1:]]
@@ -65,17 +91,36 @@ def test_an_index_in_several_parts_finds_what_a_whole_one_does(spark):
     assert in_parts == whole and len(whole) > len(items)
 
 
+def test_edited_copies_are_found_just_as_by_brute_force(spark):
+    # Items and their corrupted copies are made up for the test. Some share wording or repeat themselves.
+    draw, texts = random.Random(0), []
+    items = [words(length, length) for length in [*range(6, 60, 2), 150]]
+    items += [words(20, 1) + words(length, 200 + length) for length in (3, 8, 20)] + [words(9, 2) * 3]
+    for item in items:
+        for n in range(30):
+            copy = list(item)
+            for _ in range(1 + n % 2):
+                at, (dropped, added) = draw.randrange(len(copy)), draw.choice([(1, 1), (1, 0), (0, 1)])
+                copy[at : at + dropped] = ["edit"] * added
+            copy = copy[at:] + copy[:at] if n % 10 == 0 else copy
+            texts.append(words(draw.choice([0, n]), 300 + n) + copy + words(draw.choice([0, 9]), 400 + n))
+        texts += [item[len(item) // 4 :] + words(30, 500), words(30, 501) + item[: -len(item) // 4]]
+    expected = {pair: cosine for pair, cosine in brute_force(texts, items).items() if cosine >= 0.8}
+
+    rows, listed = (list(enumerate(map(" ".join, side))) for side in (texts, items))
+    leaks = find_leaks(documents(spark, rows), benchmark(spark, listed)).collect()
+    assert 300 < len(expected) < len(texts) and len(leaks) == len(expected)
+    assert {row[1:3]: row.similarity for row in leaks} == pytest.approx(expected)
+
+
 def test_the_index_finds_every_window_within_the_radius(spark):
-    item, draw, copies = words(51, 0), random.Random(0), {}
-    for n in range(120):
-        edited = draw.sample(range(10, 40), 1 + n % 3)
-        copies[n] = [f"edit{n}" if at in edited else word for at, word in enumerate(item)]
+    # Each copy is one window with an edit, so only the radius can lead to it.
+    item, width = words(51, 0), min(WIDTHS)
+    copies = {n: [*item[n % 47 : n % 47 + width], f"edit{n}"] for n in range(470)}
     listed = spark.createDataFrame([(-1, item), *copies.items()], "n int, words array<string>")
     pairs = dict(listed.select("n", pair_hashes("words")).collect())
-    own = [majority(pairs[-1][start : start + 40]) for start in range(11)]
-    close = {
-        n for n in copies if any((majority(pairs[n][:40]) ^ other).bit_count() <= RADIUS for other in own)
-    }
+    own = [majority(pairs[-1][start : start + width]) for start in range(len(item) - width)]
+    close = {n for n in copies if any((majority(pairs[n]) ^ other).bit_count() <= RADIUS for other in own)}
 
     rows = documents(spark, [(n, " ".join(copy)) for n, copy in copies.items()])
     leaks = find_leaks(rows, benchmark(spark, [(1, " ".join(item))]), min_similarity=0)

@@ -1,14 +1,15 @@
 """Benchmark items that have leaked into documents, found in Spark SQL expressions alone.
 
-1. Each item gets the widest window that is sure to fit into a copy of it, and all its windows of that
-   width are fingerprinted. So are the sliding windows of every document, in each width that is in use.
+1. Each item gets the widest window that every passage similar enough to it must hold unedited, and all its
+   windows of that width are fingerprinted. So is the window at every word of every document, in each width
+   that is in use.
 2. Fingerprints are cut into `BLOCKS` blocks. Two within the radius differ by at most `radius // BLOCKS`
    bits in some block, so an index of the items' blocks and their variants finds every such pair.
-3. A pair tells where the item would begin. The passage there, as long as the item, is compared with it
-   exactly, by the cosine of their weighted shingles.
+3. Every passage around such a pair, as long as the item, is compared with it exactly, by the cosine of their
+   weighted shingles.
 
-A copy that differs only in case, spacing and punctuation is always found. An edited one is found if one of
-its windows stays within the radius and the passage reaches the similarity.
+So every passage that reaches the similarity is found, however it was edited. Case, spacing and punctuation
+do not count.
 """
 
 from collections.abc import Iterator
@@ -30,10 +31,11 @@ MIN_SIMILARITY = 0.8
 INDEX_ROWS_PER_PASS = 2**21
 INDEX_BROADCAST_BYTES = 128 * 2**20
 
-# The widths of windows, in pairs of words, and the strides at which they slide over documents.
-STRIDES = {4: 1, 6: 2, 10: 3, 13: 4, 17: 5, 23: 6, 30: 8, 40: 11, 60: 16}
+# The widths of windows, in pairs of words. The least is one shingle; a wider one matches less by chance.
+WIDTHS = (SHINGLE_WORDS - 1, 7)
 
 _BLOCK_BITS = BITS // BLOCKS
+_DECIMALS = 9
 
 
 def find_leaks(
@@ -47,9 +49,10 @@ def find_leaks(
     """The best passage for each document and item that it holds.
 
     Rows have the document's `key` and `doc_id`, the `item_id`, the `similarity`, and the passage's
-    `first_word`, counted from 0, and `n_words`. Of equally similar passages the first is given.
+    `first_word`, counted from 0, and `n_words`. Of equally similar passages the first is given. A passage
+    is shorter than its item only if the whole document is, or if a copy runs over the document's edge.
 
-    The index has about a thousand rows for an item of 40 words, and a seventeenth of that for a radius below
+    The index has about 2,000 rows for an item of 40 words, and a seventeenth of that for a radius below
     `BLOCKS`. It is broadcast in parts of about `rows_per_pass` rows, each for one pass over the documents, so
     no window is shuffled. Only a part that measures over `broadcast_limit` bytes is joined by a shuffle.
 
@@ -58,13 +61,14 @@ def find_leaks(
     """
     named = benchmark.select("item_id", words("text").alias("words"))
     named = named.filter(F.size("words") >= SHINGLE_WORDS).withColumn("item", F.xxhash64("words"))
-    items = materialize_as_table(named.select("item", "words", _fitting_width()).dropDuplicates(["item"]))
-    max_width = items.select(F.max("width")).first()[0] or min(STRIDES)
+    vectors = _item_vectors(named.select("item", "words").dropDuplicates(["item"]))
+    items = materialize_as_table(vectors.withColumn("width", _intact_width(min_similarity)))
+    max_width = items.select(F.max("width")).first()[0] or min(WIDTHS)
     index = materialize_as_table(_block_index(items, max_width, radius))
 
     texts = documents.select(document_key().alias("key"), "doc_id", "text")
     candidates = union_all(
-        materialize_as_table(_alignments(texts, part, widths, radius, broadcast_limit))
+        materialize_as_table(_stretches(texts, part, widths, radius, broadcast_limit))
         for part, widths in _index_parts(index, rows_per_pass)
     )
     suspects = sized_join(texts, candidates, ["key"])
@@ -94,10 +98,23 @@ def drop_contaminated(documents: DataFrame, leaks: DataFrame) -> DataFrame:
     return sized_join(documents.withColumn(key, document_key()), found, [key], "left_anti").drop(key)
 
 
-def _fitting_width() -> Column:
-    """The greatest width at which a copy of an item's `words` holds a whole window, wherever it lies."""
-    fitting = [F.when(F.size("words") >= width + stride, width) for width, stride in STRIDES.items()]
-    return F.greatest(*fitting).alias("width")
+def _intact_width(min_similarity: float) -> Column:
+    """The greatest width at which each passage of that similarity to an item holds one of its windows.
+
+    The shingles that a passage shares lie in runs, with at least `gap` foreign ones between two runs: four,
+    less the longest phrase that the item repeats. The similarity asks for enough shared shingles and allows
+    only so many foreign ones. The longest run is shortest either with none of those or with the most.
+    """
+    similarity, norm = max(min_similarity - 10**-_DECIMALS, 0.0), F.col("squared_norm")
+    gap = F.lit(0)
+    for size in range(1, SHINGLE_WORDS):
+        phrases = _shingles("words", size)
+        gap += (F.array_distinct(phrases) == phrases).cast("int")
+    most = F.least(F.size("item_shingles"), F.try_divide(norm, F.lit(similarity**2)))
+    shared = similarity * F.sqrt(most * norm)
+    run = F.least(similarity**2 * norm, F.zeroifnull(F.try_divide(shared * gap, most - shared + gap)))
+    pairs = F.ceil(run) + SHINGLE_WORDS - 2
+    return F.greatest(F.lit(min(WIDTHS)), *[F.when(pairs >= width, width) for width in WIDTHS])
 
 
 def _blocks() -> Column:
@@ -112,7 +129,7 @@ def _blocks() -> Column:
 def _block_index(items: DataFrame, max_width: int, radius: int) -> DataFrame:
     """Each `block` that leads to the window at a word `offset` of an `item` of some `length`."""
     key = F.struct("item", F.size("words").alias("length"))
-    hashed = items.withColumns({"key": key, "hashes": pair_hashes("words"), "stride": F.lit(1)})
+    hashed = items.withColumns({"key": key, "hashes": pair_hashes("words")})
     windows = window_fingerprints(hashed, max_width)
     bits = [1 << bit for bit in range(_BLOCK_BITS)]
     flips = [sum(chosen) for count in range(radius // BLOCKS + 1) for chosen in combinations(bits, count)]
@@ -135,7 +152,7 @@ def _index_parts(index: DataFrame, part_rows: int) -> Iterator[tuple[DataFrame,
 
     Rows are lined up by width, so that a pass fingerprints the documents in as few widths as it can.
     """
-    counts = dict(sorted(index.groupBy("width").count().collect())) or {min(STRIDES): 1}
+    counts = dict(sorted(index.groupBy("width").count().collect())) or {min(WIDTHS): 1}
     ends = dict(zip(counts, accumulate(counts.values())))
     draw = F.xxhash64("item", "offset", "block")
     places = [F.when(F.col("width") == width, ends[width] - F.pmod(draw, counts[width])) for width in counts]
@@ -144,66 +161,93 @@ def _index_parts(index: DataFrame, part_rows: int) -> Iterator[tuple[DataFrame,
         yield part, [width for width, end in ends.items() if 0 < end - before < part_rows + counts[width]]
 
 
-def _alignments(
+def _stretches(
     texts: DataFrame, index: DataFrame, widths: list[int], radius: int, broadcast_limit: int
 ) -> DataFrame:
-    """For each `key` with a window near one in the index, the `alignments` at which an item would begin."""
-    shapes = [F.expr(f"struct({width} AS width, {STRIDES[width]} AS stride)") for width in widths]
+    """For each `key` with a window near one in the index, the `stretches` where passages with it begin.
+
+    A stretch is as many words as the item's `length`, from an `origin` that is a multiple of that.
+    """
     hashed = texts.withColumn("words", words("text")).select("key", pair_hashes("words").alias("hashes"))
-    windows = window_fingerprints(hashed.select("*", F.inline(F.array(*shapes))), max(widths))
+    windows = window_fingerprints(hashed.withColumn("width", F.explode(F.lit(widths))), max(widths))
     probes = windows.select("key", "start", "fingerprint", F.explode(_blocks()).alias("block"))
-    alignment = F.struct("item", "length", (F.col("start") - F.col("offset")).alias("start"))
+    origin = F.col("start") - F.col("start") % F.col("length")
     return (
         sized_join(probes, index, ["block"], broadcast_limit=broadcast_limit)
         .filter(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint"))) <= radius)
+        .withColumn("origin", F.explode(F.array(origin - F.col("length"), origin)))
         .groupBy("key")
-        .agg(F.collect_set(alignment).alias("alignments"))
+        .agg(F.collect_set(F.struct("item", "length", "origin")).alias("stretches"))
     )
 
 
-def _shingles(passage: str) -> Column:
-    """The distinct hashes of the shingles of a column of words."""
-    starts = F.sequence(F.lit(1), F.greatest(F.size(passage) - SHINGLE_WORDS + 1, F.lit(1)))
-    hashes = F.transform(starts, lambda start: F.xxhash64(F.slice(passage, start, SHINGLE_WORDS)))
-    return F.array_distinct(hashes)
+def _shingles(passage: str, size: int = SHINGLE_WORDS) -> Column:
+    """The hashes of the shingles of a column of words, in their order."""
+    starts = F.sequence(F.lit(1), F.greatest(F.size(passage) - size + 1, F.lit(1)))
+    return F.transform(starts, lambda start: F.xxhash64(F.slice(passage, start, size)))
+
+
+def _total(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
 
 
 def _item_vectors(items: DataFrame) -> DataFrame:
-    """For each `item`, a map from its shingles to their `squared_weights`.
+    """Add the `item_shingles` in order, their `squared_weights`, and the `squared_norm` of the distinct ones.
 
     A shingle that several items share, such as the wording of a question, weighs less than 1.
     """
-    shingles = items.select("item", F.explode(_shingles("words")).alias("shingle"))
-    weights = shingles.groupBy("shingle").agg(F.pow(1 + F.log(F.count("*")), -2).alias("square"))
-    entries = F.array_sort(F.collect_list(F.struct("shingle", "square")))
+    shingles = items.select("item", F.posexplode(_shingles("words")).alias("place", "shingle"))
+    weights = shingles.groupBy("shingle").agg(F.pow(1 + F.log(F.count_distinct("item")), -2).alias("square"))
     weighted = lookup_join(shingles, materialize_as_table(weights), ["shingle"])
-    return weighted.groupBy("item").agg(F.map_from_entries(entries).alias("squared_weights"))
+    entry = F.struct("place", F.struct("shingle", "square").alias("entry"))
+    vectors = weighted.groupBy("item").agg(F.array_sort(F.collect_list(entry))["entry"].alias("entries"))
+    return items.join(vectors, "item").select(
+        *items.columns,
+        F.col("entries.shingle").alias("item_shingles"),
+        F.col("entries.square").alias("squared_weights"),
+        _total(F.array_distinct("entries")["square"]).alias("squared_norm"),
+    )
+
+
+def _passages(suspects: DataFrame, items: DataFrame) -> DataFrame:
+    """Each passage that begins in a stretch, with its `shingles` and their `places` in the item, else 0."""
+    start, origin, length = F.col("start"), F.col("origin"), F.col("length")
+    # Only the excerpt with a stretch's passages is passed on, never the words of the whole document.
+    split = suspects.select("key", "doc_id", "stretches", words("text").alias("words"))
+    skipped = F.greatest(origin, F.lit(0))
+    excerpt = F.slice("words", skipped + 1, origin + 2 * length - 1 - skipped)
+    excerpts = (
+        split.select("key", "doc_id", "words", F.inline_outer("stretches"))
+        .withColumns({"excerpt": excerpt, "all_words": F.size("words")})
+        .drop("words")
+    )
+    first_word = F.greatest(start, F.lit(0))
+    n_words = F.least(start + length, "all_words") - first_word
+
+    def covered(values: str, begin: Column) -> Column:
+        return F.slice(values, first_word - begin + 1, F.greatest(n_words - SHINGLE_WORDS + 1, F.lit(0)))
+
+    in_place = F.zip_with(covered("shingles", skipped), covered("item_shingles", start), lambda a, b: a == b)
+    return (
+        sized_join(excerpts, items.drop("words", "width"), ["item"])
+        .withColumn("shingles", _shingles("excerpt"))
+        .withColumn("places", F.transform("shingles", lambda one: F.array_position("item_shingles", one)))
+        .withColumn("start", F.explode(F.sequence(origin, origin + length - 1)))
+        .filter((n_words == F.least(length, "all_words")) | F.array_contains(in_place, True))
+        .withColumns({name: covered(name, skipped) for name in ("shingles", "places")})
+        .withColumns({"first_word": first_word, "n_words": n_words})
+    )
 
 
 def _best_passages(suspects: DataFrame, items: DataFrame) -> DataFrame:
-    """Compare each alignment's passage with its item. A shingle that the item lacks weighs 1."""
-    # Only the passage is passed on, never the words of the whole document.
-    split = suspects.select("key", "doc_id", "alignments", words("text").alias("words"))
-    aligned = split.select("key", "doc_id", "words", F.inline_outer("alignments"))
-    first_word = F.greatest("start", F.lit(0))
-    passages = aligned.select(
-        "key",
-        "doc_id",
-        "item",
-        first_word.alias("first_word"),
-        F.slice("words", first_word + 1, F.col("start") + F.col("length") - first_word).alias("passage"),
-    ).withColumn("shingles", _shingles("passage"))
-
-    def total(values: Column) -> Column:
-        return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
-
-    squares = F.col("squared_weights")
-    shared = total(F.transform(F.array_intersect("shingles", F.map_keys(squares)), lambda key: squares[key]))
-    foreign = F.size(F.array_except("shingles", F.map_keys(squares)))
-    cosine = F.col("shared") / F.sqrt((F.col("shared") + foreign) * total(F.map_values(squares)))
-    standing = F.struct((-F.round(cosine, 9)).alias("cost"), "first_word", F.size("passage").alias("n_words"))
+    """Compare each passage with its item. A shingle that the item lacks weighs 1."""
+    shared = _total(F.transform("known", lambda place: F.get("squared_weights", place.cast("int") - 1)))
+    foreign = F.size(F.array_distinct("shingles")) - F.size("known")
+    cosine = F.col("shared") / F.sqrt((F.col("shared") + foreign) * F.col("squared_norm"))
+    standing = F.struct((-F.round(cosine, _DECIMALS)).alias("cost"), "first_word", "n_words")
     return (
-        sized_join(passages, materialize_as_table(_item_vectors(items)), ["item"])
+        _passages(suspects, items)
+        .withColumn("known", F.array_remove(F.array_distinct("places"), 0))
         .withColumn("shared", shared)
         .groupBy("key", "doc_id", "item")
         .agg(F.min(standing).alias("best"))

@@ -25,11 +25,11 @@ def pair_hashes(words_column: str) -> Column:
 def window_fingerprints(rows: DataFrame, max_width: int) -> DataFrame:
     """The `key`, `width`, `start` and `fingerprint` of each window of each row.
 
-    A row has a `key`, an array of `hashes`, and the `width` and `stride` of its windows. A bit of a
-    fingerprint is set if over half of the window's hashes set it.
+    A row has a `key`, an array of `hashes`, and the `width` of its windows, which begin at every hash.
+    A bit of a fingerprint is set if over half of the window's hashes set it.
     """
     last = F.size("hashes") - F.col("width")
-    windows = rows.withColumn("start", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last, "stride"))))
+    windows = rows.withColumn("start", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))
     windows = windows.withColumn("hashes", F.expr("coalesce(slice(hashes, start + 1, width), array())"))
     votes = []
     for place in range(2 ** max_width.bit_length() - 1):
