@@ -52,6 +52,27 @@ def test_odd_rows_are_harmless_and_kept_as_they_are(spark, model):
     assert [scored[n].severity for n in (900, 901, 902)] == [0, 0, 0]
 
 
+def fit_with_flagged(spark, texts):
+    rows = [(n, f"{prose(30, n)} {INSULTS[n % 4 == 0]}") for n in range(200)]
+    flagged = list(enumerate(texts, 1000))
+    marks = [(n, int(n % 4 == 0)) for n, _ in rows] + [(n, 1) for n, _ in flagged]
+    return fit_severity_model(documents(spark, rows + flagged), labels(spark, marks))
+
+
+def test_copies_of_a_long_flagged_document_count_once(spark):
+    once, copied = (fit_with_flagged(spark, [prose(5_000, 1000)] * copies) for copies in (1, 300))
+    rows = documents(spark, [(grade, f"{prose(30, 300)} {INSULTS[grade]}") for grade in range(2)])
+    assert by_id(drop_toxic(rows, copied)).keys() == {0}
+    assert np.array_equal(copied.terms, once.terms) and copied.weights == pytest.approx(once.weights)
+
+
+def test_every_significant_term_is_a_feature(spark):
+    wording = " ".join(f"word{n}" for n in range(3_000))
+    fitted = fit_with_flagged(spark, [f"{wording} ending{n}" for n in range(100)])
+    rows = documents(spark, [(grade, f"{prose(30, 300)} {INSULTS[grade]}") for grade in range(2)])
+    assert len(fitted.terms) > 3_000 and by_id(drop_toxic(rows, fitted)).keys() == {0}
+
+
 @pytest.mark.parametrize("marks", [[], [(1, 0)]])
 def test_without_toxic_examples_nothing_is_toxic(spark, marks):
     rows = documents(spark, [(1, INSULTS[3])])

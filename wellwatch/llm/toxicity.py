@@ -66,18 +66,21 @@ def fit_severity_model(
     labels: DataFrame,
     escalation: Sequence[int] = (),
     max_documents: int = 20_000,
-    max_terms: int = 2_048,
     penalty: float = 0.1,
 ) -> SeverityModel:
     """Fit the model to the grades in `label`, on a sample of at most `max_documents` whole documents.
 
-    The `max_terms` terms that go most significantly with higher grades become the features. Where labels
-    only flag documents, `escalation` grades them: a flagged document starts at 1 and rises by one at
-    each of these numbers of abusive terms. Without any grade above 0, the model finds nothing toxic.
+    Equal texts count once, with their greatest grade. All terms that go significantly with higher grades
+    become the features. Where labels only flag documents, `escalation` grades them: a flagged document
+    starts at 1 and rises by one at each of these numbers of abusive terms. Without any grade above 0, the
+    model finds nothing toxic.
     """
-    sample = labelled_sample(documents, labels, max_documents)
-    sample = materialize_as_table(sample.withColumn("label", F.greatest("label", F.lit(0))))
-    terms = _telling_terms(sample, max_terms)
+    sample = materialize_as_table(
+        labelled_sample(documents, labels, max_documents)
+        .groupBy("text")
+        .agg(F.min("draw").alias("draw"), F.greatest(F.max("label"), F.lit(0)).alias("label"))
+    )
+    terms = _telling_terms(sample)
 
     def count_slice(texts: Texts) -> pa.Array:
         found = count_terms(texts, terms)
@@ -182,7 +185,7 @@ def _terms(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     return owners(starts, texts.bounds).repeat(2), np.column_stack([words, ~stems]).ravel().view(np.int64)
 
 
-def _telling_terms(sample: DataFrame, max_terms: int) -> np.ndarray:
+def _telling_terms(sample: DataFrame) -> np.ndarray:
     """The terms whose presence goes with higher grades, by the chi-square test for trend."""
 
     def list_slice(texts: Texts) -> pa.Array:
@@ -204,8 +207,7 @@ def _telling_terms(sample: DataFrame, max_terms: int) -> np.ndarray:
         .groupBy("term")
         .agg(F.count("*").alias("holders"), F.sum("label").alias("grades"))
         .filter((holders > 1) & (excess > 0) & (statistic >= _SIGNIFICANT))
-        .orderBy(statistic.desc(), "term")
-        .limit(max_terms)
+        .select("term")
     )
     return np.sort(chosen.toArrow()["term"].to_numpy())
 
