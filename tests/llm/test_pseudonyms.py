@@ -98,6 +98,20 @@ def test_values_are_found_at_the_end_of_a_long_text_and_restored(spark, pseudony
     assert replaced(spark, hidden, inverse=True) == [text(VALUES)]
 
 
+def test_numbers_after_plus_one_that_cannot_be_dialled_are_permuted_among_themselves(spark):
+    layouts = {
+        "+1 (017) 555-0113": r"\+1 \([01]\d\d\) [2-9]\d\d-\d{4}",
+        "+10175550113": r"\+1[01]\d\d[2-9]\d{6}",
+        "+1 212 155 0123": r"\+1 [2-9]\d\d [01]\d\d \d{4}",
+        "+1-132-055-0152": r"\+1-[01]\d\d-[01]\d\d-\d{4}",
+    }
+    hidden = replaced(spark, list(layouts))
+    for (value, layout), new in zip(layouts.items(), hidden):
+        assert new != value and re.fullmatch(layout, new)
+    assert digits(hidden[0]) == digits(hidden[1])
+    assert replaced(spark, hidden, inverse=True) == list(layouts)
+
+
 def test_another_key_gives_other_pseudonyms(spark, pseudonym):
     assert not set(replaced(spark, VALUES, "another test key")) & set(pseudonym.values())
 

@@ -146,25 +146,41 @@ IBAN = Format(
     _write_iban,
 )
 
-# The least value of each digit of a North American number: no area code or exchange begins with 0 or 1.
-_PHONE_FLOORS = [2, 0, 0, 2, 0, 0, 0, 0, 0, 0]
+def _can_be_dialled(value: Column) -> Column:
+    """Whether neither the area code nor the exchange of a North American number begins with 0 or 1."""
+    return _bare(value).rlike(r"[2-9]\d\d[2-9]\d{6}$")
+
+
+def _phone_radices(value: Column) -> Column:
+    """The first digits of area code and exchange stay within 2 to 9, or else within 0 and 1."""
+
+    def radix(digit: Column, place: Column) -> Column:
+        return F.when(~place.isin(0, 3), 10).when(digit >= 2, 8).otherwise(2)
+
+    return F.transform(F.slice(_digits(value), -10, 10), radix)
+
+
+def _phone_floors(value: Column) -> Column:
+    return F.transform(_phone_radices(value), lambda radix: F.when(radix == 8, 2).otherwise(0))
 
 
 def _read_phone(value: Column) -> Column:
-    floors = F.lit(_PHONE_FLOORS)
+    floors, radices = _phone_floors(value), _phone_radices(value)
     digits = F.zip_with(F.slice(_digits(value), -10, 10), floors, lambda digit, floor: digit - floor)
-    return _number(digits, F.lit([10 - floor for floor in _PHONE_FLOORS]))
+    domain = F.when(_can_be_dialled(value), "").otherwise(F.array_join(radices.cast("array<string>"), ","))
+    return _number(digits, radices, domain)
 
 
 def _write_phone(value: Column, digits: Column) -> Column:
-    raised = F.zip_with(digits, F.lit(_PHONE_FLOORS), lambda digit, floor: digit + floor)
+    raised = F.zip_with(digits, _phone_floors(value), lambda digit, floor: digit + floor)
     return _with_last_digits(value, raised)
 
 
+# After +1 stands a phone number even if it cannot be dialled. Such numbers are permuted among themselves.
 NORTH_AMERICAN_PHONE = Format(
     "north_american_phone",
     r"(?:\+1\d{10}|(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4})(?!\w)",
-    lambda value: _bare(value).rlike(r"[2-9]\d\d[2-9]\d{6}$"),
+    lambda value: value.startswith("+1") | _can_be_dialled(value),
     _read_phone,
     _write_phone,
 )
