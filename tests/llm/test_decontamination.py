@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -147,9 +148,33 @@ def test_odd_rows_and_items(spark):
     rows = documents(spark, odd_rows() + leaky)
     leaks = spark.createDataFrame(find_leaks(rows, items).toArrow())
     flagged = [tuple(row) for row in flag_contaminated(rows, leaks).collect()]
-    assert flagged[: -len(leaky)] == [(row[0], False, [], 0) for row in odd_rows()]
-    assert flagged[-len(leaky) :] == [(1, True, [1, 2], 1), (None, True, [1, 2], 1), *[(2, True, [], 1)] * 2]
-    assert drop_contaminated(rows, leaks).collect() == documents(spark, odd_rows()).collect()
+    # Item 5 is one word, which some of the texts hold.
+    short = [[5] * ("ba" in re.findall(r"\w+", (row[1] or "").lower())) for row in odd_rows() + leaky]
+    odd = list(zip(odd_rows(), short))
+    assert flagged[: -len(leaky)] == [(row[0], bool(ids), ids, len(ids)) for row, ids in odd]
+    held = zip(leaky, [[1, 2], [1, 2], [], []], short[-len(leaky) :])
+    assert flagged[-len(leaky) :] == [(row[0], True, long + ids, 1) for row, long, ids in held]
+    clean = [row for row, ids in odd if not ids]
+    assert drop_contaminated(rows, leaks).collect() == documents(spark, clean).collect()
+    long_leaks = leaks.filter("n_words > 1")
+    assert drop_contaminated(rows, long_leaks).collect() == documents(spark, odd_rows()).collect()
+
+
+def test_short_items_and_ideographs_are_found(spark):
+    # The items and the texts around them are made up for the test.
+    items = ["Quonk", "blarg yorx", "Ba de fi?", "go hu ka le", "哪一口井的产量最高，为什么？", "井戸", "?!"]
+    texts = [
+        "mi QUONK, quonk",
+        "Blarg; yorx",
+        "mi no ba de fi",
+        "go hu ka le mi",
+        "他问哪一口井的产量最高，为什么呢",
+        "この井戸は深い",
+        "quonks yorx blarg ba de mi fi go hu ka ?! 戸井",
+    ]
+    leaks = find_leaks(documents(spark, list(enumerate(texts))), benchmark(spark, list(enumerate(items))))
+    passages = enumerate([(1, 1), (0, 2), (2, 3), (0, 4), (2, 12), (2, 2)])
+    assert sorted(map(tuple, leaks.drop("key").collect())) == [(n, n, 1.0, *at) for n, at in passages]
 
 
 def test_empty_tables_have_no_leaks(spark):

@@ -9,7 +9,7 @@
    weighted shingles.
 
 So every passage that reaches the similarity is found, however it was edited. Case, spacing and punctuation
-do not count.
+do not count. An item shorter than a shingle is found where all its words stand in a row, by their hash.
 """
 
 from collections.abc import Iterator
@@ -56,12 +56,12 @@ def find_leaks(
     `BLOCKS`. It is broadcast in parts of about `rows_per_pass` rows, each for one pass over the documents, so
     no window is shuffled. Only a part that measures over `broadcast_limit` bytes is joined by a shuffle.
 
-    Whole texts are read. Null texts, and texts or items of fewer words than a shingle, match nothing.
+    Whole texts are read. Null texts, and texts or items without a word, match nothing.
     Null ids are reported as null, repeated rows count once, and other columns are ignored.
     """
-    named = benchmark.select("item_id", words("text").alias("words"))
-    named = named.filter(F.size("words") >= SHINGLE_WORDS).withColumn("item", F.xxhash64("words"))
-    vectors = _item_vectors(named.select("item", "words").dropDuplicates(["item"]))
+    named = benchmark.select("item_id", words("text").alias("words")).withColumn("item", F.xxhash64("words"))
+    unique = named.select("item", "words").dropDuplicates(["item"])
+    vectors = _item_vectors(unique.filter(F.size("words") >= SHINGLE_WORDS))
     items = materialize_as_table(vectors.withColumn("width", _intact_width(min_similarity)))
     max_width = items.select(F.max("width")).first()[0] or min(WIDTHS)
     index = materialize_as_table(_block_index(items, max_width, radius))
@@ -73,6 +73,10 @@ def find_leaks(
     )
     suspects = sized_join(texts, candidates, ["key"])
     best = _best_passages(suspects, items).filter(F.col("similarity") >= min_similarity)
+    short = unique.select("item", F.size("words").alias("n_words"))
+    short = short.filter(F.col("n_words").between(1, SHINGLE_WORDS - 1))
+    if lengths := [row.n_words for row in short.select("n_words").distinct().collect()]:
+        best = best.unionByName(_exact_copies(texts, short, lengths, broadcast_limit))
     leaks = sized_join(best, named.select("item", "item_id").distinct(), ["item"])
     return leaks.select("key", "doc_id", "item_id", "similarity", "first_word", "n_words")
 
@@ -98,6 +102,23 @@ def drop_contaminated(documents: DataFrame, leaks: DataFrame) -> DataFrame:
     return sized_join(documents.withColumn(key, document_key()), found, [key], "left_anti").drop(key)
 
 
+def _exact_copies(texts: DataFrame, items: DataFrame, lengths: list[int], broadcast_limit: int) -> DataFrame:
+    """The first passage of each document that has the hash of an `item`, whose `n_words` are in `lengths`."""
+    split = texts.select("key", "doc_id", words("text").alias("words"))
+    last = F.size("words") - F.col("n_words")
+    passages = (
+        split.withColumn("n_words", F.explode(F.lit(lengths)))
+        .withColumn("first_word", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))
+        .withColumn("item", F.xxhash64(F.slice("words", F.col("first_word") + 1, F.col("n_words"))))
+        .drop("words")
+    )
+    return (
+        sized_join(passages, items, ["item", "n_words"], broadcast_limit=broadcast_limit)
+        .groupBy("key", "doc_id", "item", "n_words")
+        .agg(F.lit(1.0).alias("similarity"), F.min("first_word").alias("first_word"))
+    )
+
+
 def _intact_width(min_similarity: float) -> Column:
     """The greatest width at which each passage of that similarity to an item holds one of its windows.
 
@@ -252,4 +273,5 @@ def _best_passages(suspects: DataFrame, items: DataFrame) -> DataFrame:
         .groupBy("key", "doc_id", "item")
         .agg(F.min(standing).alias("best"))
         .select("key", "doc_id", "item", F.abs("best.cost").alias("similarity"), "best.*")
+        .drop("cost")
     )

@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 
 BITS = 64
 
+# Letters from U+3000 on, whose scripts mostly go without spaces, count as words of their own.
+_WORD = r"[[\p{LD}&&[\x00-\x{2FFF}]]\p{M}]+|\p{LD}\p{M}*"
+
 
 def words(text: Column | str) -> Column:
-    """The lower-cased runs of letters and digits of a text; null for null."""
-    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{LD}\p{M}]+"), 0)
+    """The lower-cased runs of letters and digits of a text, and its single ideographs; null for null."""
+    return F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0)
 
 
 def pair_hashes(words_column: str) -> Column:
