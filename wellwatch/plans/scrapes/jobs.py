@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wellwatch.operators.series import TARGET
+from wellwatch.operators.sizing import gather
 from wellwatch.plans.samples.source import read_samples
-from wellwatch.plans.samples.store import series_table
+from wellwatch.plans.samples.store import series_table, settling_period
 from wellwatch.plans.scrapes import export, ingest
 from wellwatch.sources.inputs import input_path, read_input
 from wellwatch.sources.tables import Table, with_day
@@ -33,5 +35,5 @@ def export_metric_snapshots(spark: SparkSession, source: str, output: str | None
     samples = read_samples(spark, source)
     if "received_at" not in samples.columns:
         samples = samples.withColumn("received_at", samples["ts"])
-    snapshots = export.export_snapshots(samples)
+    snapshots = export.export_snapshots(gather(samples, *TARGET, settling_period()))
     return Table(input_path(output_folder(spark, output), "scrapes")).replace(snapshots).drop("received_at")
