@@ -8,7 +8,7 @@ from wellwatch.functions.numbers import is_finite
 from wellwatch.operators.frames import union_all
 from wellwatch.operators.grid import Grid
 from wellwatch.operators.quantiles import exact_percentiles
-from wellwatch.operators.series import TARGET
+from wellwatch.operators.series import TARGET, by_hour
 from wellwatch.operators.vectors import annotate, sum_by
 from wellwatch.plans import metrics
 from wellwatch.plans.dashboard import panels
@@ -26,7 +26,8 @@ def container_usage(samples: DataFrame, grid: Grid) -> DataFrame:
     usage = union_all(
         annotate(panel(samples, grid), resource=name) for name, panel in RESOURCES.items()
     )
-    return sum_by(usage.filter(is_finite("value")), *CONTAINER, "resource")
+    hours = by_hour(usage.filter(is_finite("value")), CONTAINER)
+    return sum_by(hours, *CONTAINER, "resource", "hour").drop("hour")
 
 
 def container_sizing(samples: DataFrame, grid: Grid) -> DataFrame:
