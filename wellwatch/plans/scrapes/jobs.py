@@ -18,7 +18,10 @@ def ingest_scrapes(spark: SparkSession, source: str, output: str | None = None)
     Writes `samples` and `malformed_lines`. Returns the samples.
     """
     output = output_folder(spark, output)
-    ingested = ingest.ingest_scrapes(ingest.distinct_scrapes(read_input(spark, source, "scrapes")))
+    landed = read_input(spark, source, "scrapes")
+    n_lines = ingest.estimated_lines(landed)
+    scrapes = ingest.distinct_scrapes(gather(landed, *ingest.SCRAPE_KEY, n_rows=n_lines))
+    ingested = ingest.ingest_scrapes(scrapes, n_lines=n_lines)
     samples, _ = concurrently(
         spark,
         lambda: series_table(f"{output}/samples").replace(with_day(ingested.samples, "ts")),
