@@ -9,7 +9,7 @@ from wellwatch.plans.samples.source import read_for_grid, read_grid, read_histor
 
 def total_requests(spark: SparkSession, source: str, job: str | None = None) -> DataFrame:
     """The sum of each deployment's raw request counters at every tick."""
-    return panels.total_requests(*read_history(spark, source, job))
+    return panels.total_requests(*read_history(spark, source, job, sliced=True))
 
 
 def error_ratio(spark: SparkSession, source: str, job: str | None = None) -> DataFrame:
@@ -24,7 +24,7 @@ def latency_p95(spark: SparkSession, source: str, job: str | None = None) -> Dat
 
 def api_status(spark: SparkSession, source: str, job: str | None = None) -> DataFrame:
     """Every target as UP or DOWN at each tick."""
-    return panels.api_status(*read_history(spark, source, job))
+    return panels.api_status(*read_history(spark, source, job, sliced=True))
 
 
 def request_rate_by_handler(spark: SparkSession, source: str, job: str | None = None) -> DataFrame:
@@ -49,7 +49,7 @@ def container_cpu(spark: SparkSession, source: str, job: str | None = None) -> D
 
 def container_memory(spark: SparkSession, source: str, job: str | None = None) -> DataFrame:
     """The memory use of every container at each tick, with its short id."""
-    return panels.container_memory(*read_history(spark, source, job))
+    return panels.container_memory(*read_history(spark, source, job, sliced=True))
 
 
 def network_io(spark: SparkSession, source: str, job: str | None = None) -> DataFrame:

@@ -17,7 +17,7 @@ def select_series(spark: SparkSession, source: str) -> DataFrame:
 
 def instant_values(spark: SparkSession, source: str) -> DataFrame:
     """All series aligned on the grid, by each one's latest sample of the last five minutes."""
-    return series.instant_values(*read_history(spark, source))
+    return series.instant_values(*read_history(spark, source, sliced=True))
 
 
 def counter_rate(spark: SparkSession, source: str) -> DataFrame:
@@ -38,7 +38,7 @@ def mean_latency(spark: SparkSession, source: str) -> DataFrame:
 
 def recent_downtime(spark: SparkSession, source: str) -> DataFrame:
     """Whether a target was down within the last 30 minutes, at every tick."""
-    return reading.recent_downtime(*read_history(spark, source))
+    return reading.recent_downtime(*read_history(spark, source, sliced=True))
 
 
 def last_not_null(spark: SparkSession, source: str) -> DataFrame:
@@ -54,7 +54,7 @@ def counter_resets(spark: SparkSession, source: str) -> DataFrame:
 
 def target_availability(spark: SparkSession, source: str) -> DataFrame:
     """Each deployment's hourly availability, with partial and total outages told apart."""
-    return availability.hourly_availability(*read_history(spark, source))
+    return availability.hourly_availability(*read_history(spark, source, sliced=True))
 
 
 def series_cardinality(spark: SparkSession, source: str) -> DataFrame:
