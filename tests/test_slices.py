@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.support.tables import assert_same_rows, at, stated_result, write_input
 from wellwatch import commands
 from wellwatch.functions.clock import MINUTE
-from wellwatch.operators import series
+from wellwatch.operators import series, sizing
 from wellwatch.operators.slices import unsliced
 from wellwatch.plans.samples import summaries
 from wellwatch.plans.samples.source import read_history, read_samples
@@ -24,6 +24,7 @@ READERS = [
     "total_requests",
     "api_status",
     "container_memory",
+    "downsample_samples",
 ]
 
 
@@ -51,7 +52,7 @@ def kept(monkeypatch):
 
         return record
 
-    for owner, name in [(summaries, "materialize"), (Table, "replace")]:
+    for owner, name in [(summaries, "materialize"), (summaries, "materialize_as_table"), (Table, "replace")]:
         monkeypatch.setattr(owner, name, recording(getattr(owner, name)))
     return frames
 
@@ -84,3 +85,11 @@ def test_sliced_samples_serve_any_range_and_grid(spark, source, read, minutes):
     sliced, whole = read_history(spark, source, sliced=True)
     grid, reach = whole.last(88 * MINUTE), minutes * MINUTE
     assert_same_rows(read(sliced, grid, reach), read(read_samples(spark, source), grid, reach))
+
+
+def test_summaries_are_linked_in_tasks_sized_by_their_number(spark, source, monkeypatch):
+    samples = read_samples(spark, source, sliced=True)
+    monkeypatch.setattr(sizing, "DEFAULT_TASK_ROWS", 2)
+    periods = summaries.downsample(samples)
+    assert periods.rdd.getNumPartitions() == sizing.task_count(periods) == 15
+    assert_same_rows(periods, stated_result("downsample_samples", source))
