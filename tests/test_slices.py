@@ -25,6 +25,7 @@ READERS = [
     "api_status",
     "container_memory",
     "downsample_samples",
+    "restart_impact",
 ]
 
 
