@@ -26,6 +26,11 @@ READERS = [
     "container_memory",
     "downsample_samples",
     "restart_impact",
+    "counter_rate",
+    "histogram_quantiles",
+    "mean_latency",
+    "container_cpu",
+    "network_io",
 ]
 
 
@@ -94,3 +99,9 @@ def test_summaries_are_linked_in_tasks_sized_by_their_number(spark, source, monk
     periods = summaries.downsample(samples)
     assert periods.rdd.getNumPartitions() == sizing.task_count(periods) == 15
     assert_same_rows(periods, stated_result("downsample_samples", source))
+
+
+def test_slices_of_a_very_large_input_leave_room_for_their_aggregates(spark):
+    rows = spark.range(1).selectExpr(*[f"string(id) AS {key}" for key in series.SERIES], "now() AS ts")
+    plan = plan_of(series.SAMPLE_SLICES.prepare(rows, n_rows=10**9))
+    assert re.findall(r"(\d+)\), REPARTITION_BY_NUM", plan) == ["2000"]

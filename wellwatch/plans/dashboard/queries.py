@@ -44,7 +44,7 @@ def error_rates_by_handler(spark: SparkSession, source: str, job: str | None = N
 
 def container_cpu(spark: SparkSession, source: str, job: str | None = None) -> DataFrame:
     """CPU seconds per second of every container, with its short id."""
-    return panels.container_cpu(*read_history(spark, source, job))
+    return panels.container_cpu(*read_history(spark, source, job, sliced=True))
 
 
 def container_memory(spark: SparkSession, source: str, job: str | None = None) -> DataFrame:
@@ -54,7 +54,7 @@ def container_memory(spark: SparkSession, source: str, job: str | None = None) -
 
 def network_io(spark: SparkSession, source: str, job: str | None = None) -> DataFrame:
     """Bytes received and sent per second on each host interface, except loopback and dummies."""
-    return panels.network_io(*read_history(spark, source, job))
+    return panels.network_io(*read_history(spark, source, job, sliced=True))
 
 
 def forecast_latency_quantiles(spark: SparkSession, source: str, job: str | None = None) -> DataFrame:
@@ -70,7 +70,7 @@ def dashboard_headlines(spark: SparkSession, source: str, job: str | None = None
 
 def container_sizing(spark: SparkSession, source: str, job: str | None = None) -> DataFrame:
     """Each container's CPU and memory use over its life, as a basis for resource limits."""
-    return capacity.container_sizing(*read_history(spark, source, job))
+    return capacity.container_sizing(*read_history(spark, source, job, sliced=True))
 
 
 def memory_growth_trend(spark: SparkSession, source: str, job: str | None = None) -> DataFrame:

@@ -22,18 +22,18 @@ def instant_values(spark: SparkSession, source: str) -> DataFrame:
 
 def counter_rate(spark: SparkSession, source: str) -> DataFrame:
     """Each counter's growth per second over five minutes, at every tick."""
-    samples, grid = read_history(spark, source)
+    samples, grid = read_history(spark, source, sliced=True)
     return series.rate(samples.filter(is_counter()), grid)
 
 
 def histogram_quantiles(spark: SparkSession, source: str) -> DataFrame:
     """P50, P95 and P99 latency of every single histogram, from its bucket rates."""
-    return reading.histogram_quantiles(*read_history(spark, source))
+    return reading.histogram_quantiles(*read_history(spark, source, sliced=True))
 
 
 def mean_latency(spark: SparkSession, source: str) -> DataFrame:
     """Each histogram's duration rate divided by its request rate."""
-    return reading.mean_latency(*read_history(spark, source))
+    return reading.mean_latency(*read_history(spark, source, sliced=True))
 
 
 def recent_downtime(spark: SparkSession, source: str) -> DataFrame:
