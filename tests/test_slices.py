@@ -31,6 +31,7 @@ READERS = [
     "mean_latency",
     "container_cpu",
     "network_io",
+    "counter_resets",
 ]
 
 

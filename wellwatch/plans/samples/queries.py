@@ -48,7 +48,7 @@ def last_not_null(spark: SparkSession, source: str) -> DataFrame:
 
 def counter_resets(spark: SparkSession, source: str) -> DataFrame:
     """Process restarts: the moments at which a target's counters fell."""
-    samples, _ = read_history(spark, source)
+    samples, _ = read_history(spark, source, sliced=True)
     return summaries.counter_resets(samples)
 
 
