@@ -32,6 +32,8 @@ READERS = [
     "container_cpu",
     "network_io",
     "counter_resets",
+    "request_rate_by_handler",
+    "error_rates_by_handler",
 ]
 
 

@@ -29,7 +29,7 @@ def api_status(spark: SparkSession, source: str, job: str | None = None) -> Data
 
 def request_rate_by_handler(spark: SparkSession, source: str, job: str | None = None) -> DataFrame:
     """Requests per second for each endpoint of each deployment."""
-    return panels.request_rate_by_handler(request_rates(*read_history(spark, source, job)))
+    return panels.request_rate_by_handler(request_rates(*read_history(spark, source, job, sliced=True)))
 
 
 def latency_p95_by_handler(spark: SparkSession, source: str, job: str | None = None) -> DataFrame:
@@ -39,7 +39,7 @@ def latency_p95_by_handler(spark: SparkSession, source: str, job: str | None = N
 
 def error_rates_by_handler(spark: SparkSession, source: str, job: str | None = None) -> DataFrame:
     """Client and server errors per second for each endpoint of each deployment."""
-    return panels.error_rates_by_handler(request_rates(*read_history(spark, source, job)))
+    return panels.error_rates_by_handler(request_rates(*read_history(spark, source, job, sliced=True)))
 
 
 def container_cpu(spark: SparkSession, source: str, job: str | None = None) -> DataFrame:
