@@ -34,6 +34,10 @@ READERS = [
     "counter_resets",
     "request_rate_by_handler",
     "error_rates_by_handler",
+    "alert_high_error_rate",
+    "alert_high_latency",
+    "alert_api_down",
+    "alert_api_recovered",
 ]
 
 
