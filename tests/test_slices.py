@@ -38,6 +38,10 @@ READERS = [
     "alert_high_latency",
     "alert_api_down",
     "alert_api_recovered",
+    "error_ratio",
+    "latency_p95",
+    "latency_p95_by_handler",
+    "forecast_latency_quantiles",
 ]
 
 

@@ -14,12 +14,12 @@ def total_requests(spark: SparkSession, source: str, job: str | None = None) ->
 
 def error_ratio(spark: SparkSession, source: str, job: str | None = None) -> DataFrame:
     """The share of each deployment's requests that fail with 5xx, with its colour."""
-    return panels.error_ratio(request_rates(*read_history(spark, source, job)))
+    return panels.error_ratio(request_rates(*read_history(spark, source, job, sliced=True)))
 
 
 def latency_p95(spark: SparkSession, source: str, job: str | None = None) -> DataFrame:
     """Each deployment's overall P95 latency, with its colour."""
-    return panels.latency_p95(bucket_rates(*read_history(spark, source, job)))
+    return panels.latency_p95(bucket_rates(*read_history(spark, source, job, sliced=True)))
 
 
 def api_status(spark: SparkSession, source: str, job: str | None = None) -> DataFrame:
@@ -34,7 +34,7 @@ def request_rate_by_handler(spark: SparkSession, source: str, job: str | None =
 
 def latency_p95_by_handler(spark: SparkSession, source: str, job: str | None = None) -> DataFrame:
     """P95 latency for each endpoint of each deployment."""
-    return panels.latency_p95_by_handler(bucket_rates(*read_history(spark, source, job)))
+    return panels.latency_p95_by_handler(bucket_rates(*read_history(spark, source, job, sliced=True)))
 
 
 def error_rates_by_handler(spark: SparkSession, source: str, job: str | None = None) -> DataFrame:
@@ -59,7 +59,7 @@ def network_io(spark: SparkSession, source: str, job: str | None = None) -> Data
 
 def forecast_latency_quantiles(spark: SparkSession, source: str, job: str | None = None) -> DataFrame:
     """P50, P95 and P99 latency of each deployment's forecast endpoint."""
-    return panels.forecast_latency_quantiles(bucket_rates(*read_history(spark, source, job)))
+    return panels.forecast_latency_quantiles(bucket_rates(*read_history(spark, source, job, sliced=True)))
 
 
 def dashboard_headlines(spark: SparkSession, source: str, job: str | None = None) -> DataFrame:
