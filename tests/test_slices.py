@@ -116,3 +116,11 @@ def test_slices_of_a_very_large_input_leave_room_for_their_aggregates(spark):
     rows = spark.range(1).selectExpr(*[f"string(id) AS {key}" for key in series.SERIES], "now() AS ts")
     plan = plan_of(series.SAMPLE_SLICES.prepare(rows, n_rows=10**9))
     assert re.findall(r"(\d+)\), REPARTITION_BY_NUM", plan) == ["2000"]
+
+
+def test_last_values_are_reduced_by_the_hour_and_shuffle_no_copies(spark, source):
+    last = ALL["last_not_null"](spark, source)
+    shuffle, _, sender = plan_of(last).rpartition("Exchange ")[2].partition("\n")
+    assert "_slice" in shuffle
+    assert re.search(r"Filter .* >= _slice", sender)
+    assert_same_rows(last, stated_result("last_not_null", source))

@@ -43,7 +43,7 @@ def recent_downtime(spark: SparkSession, source: str) -> DataFrame:
 
 def last_not_null(spark: SparkSession, source: str) -> DataFrame:
     """Every series' latest real value, and whether the series has ended."""
-    return summaries.last_values(read_samples(spark, source))
+    return summaries.last_values(read_samples(spark, source, sliced=True))
 
 
 def counter_resets(spark: SparkSession, source: str) -> DataFrame:
