@@ -64,7 +64,7 @@ def one_hot_key(spark):
 def test_reading_series_takes_one_shuffle_and_raw_samples_one_more(spark, small_tables, store, query):
     plan = plan_of(query(spark, store))
     assert (plan.count("Exchange "), plan.count("Sort [")) == (1, 1)
-    assert plan_of(query(spark, small_tables)).count("Exchange ") == 2
+    assert plan_of(query(spark, small_tables)).count("Exchange ") == 1
 
 
 def test_building_a_panel_runs_one_job_and_its_deployment_reaches_the_scan(spark, small_tables):

@@ -2,15 +2,17 @@
 
 import math
 import re
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support.tables import assert_same_rows, at, stated_result, write_input
+from tests.support.tables import assert_same_rows, at, rows_of, stated_result, write_input
 from wellwatch import commands
 from wellwatch.functions.clock import MINUTE
 from wellwatch.operators import series, sizing
 from wellwatch.operators.slices import unsliced
+from wellwatch.plans.alerts.rules import HIGH_ERROR_RATE
 from wellwatch.plans.samples import summaries
 from wellwatch.plans.samples.source import read_history, read_samples
 from wellwatch.sources.tables import Table
@@ -42,6 +44,7 @@ READERS = [
     "latency_p95",
     "latency_p95_by_handler",
     "forecast_latency_quantiles",
+    "evaluate_alert_rules",
 ]
 
 
@@ -124,3 +127,11 @@ def test_last_values_are_reduced_by_the_hour_and_shuffle_no_copies(spark, source
     assert "_slice" in shuffle
     assert re.search(r"Filter .* >= _slice", sender)
     assert_same_rows(last, stated_result("last_not_null", source))
+
+
+def test_a_callers_own_signal_sees_each_sample_once(spark, source):
+    def samples_per_tick(samples, _):
+        return samples.groupBy("job", F.col("ts").alias("tick")).agg(F.sum(F.lit(1.0)).alias("value"))
+
+    rule = replace(HIGH_ERROR_RATE, signal=samples_per_tick)
+    assert rows_of(ALL["evaluate_alert_rules"](spark, source, rules=[rule]), "value") == [(1.0,)] * 150
